@@ -33,7 +33,7 @@ def parse_epoch_date(raw: Column) -> Column:
     +-MAX_EPOCH_MILLIS.  Empty text, ``NaN``, ISO dates, decimals, scientific
     notation and out-of-range values give null instead of failing the job.
     """
-    millis = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("long"))
+    millis = F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast("long"))
     millis = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), millis)
     return F.timestamp_add("MILLISECOND", millis, _epoch())
 

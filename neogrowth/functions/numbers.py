@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 SHEET_NULL_SENTINEL = "#NULL!"
 
 # A decimal number: optional sign, digits, optional point and digits, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 DAYS_PER_WEEK = 7
 

@@ -199,8 +199,8 @@ def curve_lookup_long(banded: DataFrame) -> DataFrame:
         for name in MEASURES.values()
     ])
     exploded = banded.select("Paciente_ID", "Semana", "AC_EG_Dias", "standard", "sex", F.explode(rows).alias("c"))
-    return exploded.select("Paciente_ID", "Semana", "AC_EG_Dias", "standard", "sex",
-                           F.col("c.measure").alias("measure"), *[F.col(f"c.{line}").alias(line) for line in CURVE_LINES])
+    return exploded.select("Paciente_ID", "Semana", "AC_EG_Dias", "sex", F.col("c.measure").alias("measure"),
+                           "standard", *[F.col(f"c.{line}").alias(line) for line in CURVE_LINES])
 
 
 def classify_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: DataFrame) -> DataFrame:
