@@ -1,6 +1,12 @@
 """Column builders: scalar expressions that stay inside whole-stage code generation."""
 
-from neogrowth.functions.dates import age_in_days, epoch_millis_text, parse_epoch_date
+from neogrowth.functions.dates import (
+    age_in_days,
+    epoch_millis,
+    epoch_millis_text,
+    millis_to_timestamp,
+    parse_epoch_date,
+)
 from neogrowth.functions.missing import is_missing, first_missing
 from neogrowth.functions.numbers import (
     grams_to_kg,
@@ -19,7 +25,9 @@ from neogrowth.functions.bands import (
 
 __all__ = [
     "age_in_days",
+    "epoch_millis",
     "epoch_millis_text",
+    "millis_to_timestamp",
     "parse_epoch_date",
     "is_missing",
     "first_missing",

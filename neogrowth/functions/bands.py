@@ -53,35 +53,62 @@ OUTLIER_FENCE_SD = 5
 BAND_TYPE = "struct<color:string,band_min:string,band_max:string>"
 
 
-def _band(color: str | None, low: str | None, high: str | None) -> Column:
-    return F.struct(
-        F.lit(color).cast("string").alias("color"),
-        F.lit(low).cast("string").alias("band_min"),
-        F.lit(high).cast("string").alias("band_max"),
-    )
+def band_position(value: Column, curve: Column, standard: Column) -> Column:
+    """Index of the first band line strictly above ``value`` (0 is below the first line).
 
+    Equals the number of lines for points at or over the last line and for a
+    missing curve row (every comparison is unknown).  Null for a standard
+    other than 'fenton' or 'who'.  Kept as a small integer so that a plan can
+    compute it once and look up labels and colours from it.
+    """
+    result = None
+    for name, lines in BAND_THRESHOLDS.items():
+        chain = None
+        for i, line in enumerate(lines):
+            test = value < curve.getField(line)
+            chain = F.when(test, F.lit(i)) if chain is None else chain.when(test, F.lit(i))
+        chain = chain.otherwise(F.lit(len(lines)))
+        result = (F.when(standard == F.lit(name), chain) if result is None
+                  else result.when(standard == F.lit(name), chain))
+    return result
+
+
+def _labels(standard: str) -> tuple[list, list, list]:
+    lines, palette = BAND_THRESHOLDS[standard], BAND_PALETTE[standard]
+    lows = ["outlier_neg"] + lines[:-1] + [None]
+    highs = [None] + lines[1:] + ["outlier_pos"]
+    colors = ([palette["outlier_neg"]] + [palette[f"{lo}_{hi}"] for lo, hi in zip(lines, lines[1:])]
+              + [palette["outlier_pos"]])
+    return colors, lows, highs
+
+
+def _lookup(position: Column, standard: Column, which: int) -> Column:
+    result = None
+    for name in BAND_THRESHOLDS:
+        table = F.array(*[F.lit(v).cast("string") for v in _labels(name)[which]])
+        branch = F.get(table, position)
+        result = (F.when(standard == F.lit(name), branch) if result is None
+                  else result.when(standard == F.lit(name), branch))
+    return result
 
-def _standard_band(value: Column, curve: Column, standard: str, lines: list[str]) -> Column:
-    palette = BAND_PALETTE[standard]
-    chain = F.when(value < curve.getField(lines[0]), _band(palette["outlier_neg"], "outlier_neg", None))
-    for low, high in zip(lines, lines[1:]):
-        chain = chain.when(value < curve.getField(high), _band(palette[f"{low}_{high}"], low, high))
-    return chain.otherwise(_band(palette["outlier_pos"], None, "outlier_pos"))
+
+def band_labels(position: Column, standard: Column) -> Column:
+    """``struct(color, band_min, band_max)`` of a band position under a standard."""
+    return F.struct(_lookup(position, standard, 0).alias("color"),
+                    _lookup(position, standard, 1).alias("band_min"),
+                    _lookup(position, standard, 2).alias("band_max"))
 
 
 def band_struct(value: Column, curve: Column, standard: Column) -> Column:
     """Band of ``value`` against the curve row ``curve`` (a struct with the line columns).
 
     Returns ``struct(color, band_min, band_max)`` for the standard named by
-    ``standard`` ('fenton' or 'who'); null for any other standard.  A null
-    curve row makes every comparison unknown, so the point is ``outlier_pos``.
+    ``standard`` ('fenton' or 'who'); null fields for any other standard.  A
+    null curve row makes every comparison unknown, so the point is
+    ``outlier_pos``.  For wide projections prefer computing ``band_position``
+    once in its own column and applying ``band_labels`` to it.
     """
-    result = None
-    for name, lines in BAND_THRESHOLDS.items():
-        branch = _standard_band(value, curve, name, lines)
-        result = (F.when(standard == F.lit(name), branch) if result is None
-                  else result.when(standard == F.lit(name), branch))
-    return result.otherwise(F.lit(None).cast(BAND_TYPE))
+    return band_labels(band_position(value, curve, standard), standard)
 
 
 def outlier_fences(median: Column, plus_one_sd: Column) -> tuple[Column, Column]:

@@ -1,7 +1,9 @@
 """Document dates and corrected ages.
 
 Document stores export dates as ``{"$date": {"$numberLong": "<epoch ms>"}}``.
-The text is parsed JVM-side; nothing here depends on the session time zone.
+Dates are kept as epoch milliseconds for arithmetic (cheap, exact, and free of
+any time zone) and turned into UTC wall-clock ``timestamp_ntz`` values only
+for output.  Nothing here depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ MAX_EPOCH_MILLIS = 9_223_372_036_854
 MILLIS_PER_DAY = 86_400_000
 
 
-
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -26,23 +27,34 @@ def epoch_millis_text(date_doc: Column) -> Column:
     return date_doc.getField("$date").getField("$numberLong")
 
 
-def parse_epoch_date(raw: Column) -> Column:
-    """Epoch-millisecond text to a UTC wall-clock ``timestamp_ntz``.
+def epoch_millis(raw: Column) -> Column:
+    """Epoch-millisecond text to a long.
 
     Only an optional ``-`` followed by digits is accepted, within
     +-MAX_EPOCH_MILLIS.  Empty text, ``NaN``, ISO dates, decimals, scientific
     notation and out-of-range values give null instead of failing the job.
     """
     millis = F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast("long"))
-    millis = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), millis)
+    return F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), millis)
+
+
+def millis_to_timestamp(millis: Column) -> Column:
+    """Epoch milliseconds as a UTC wall-clock ``timestamp_ntz``."""
     return F.timestamp_add("MILLISECOND", millis, _epoch())
 
 
-def age_in_days(event_ts: Column, birth_ts: Column, gestational_days: Column) -> Column:
+def parse_epoch_date(raw: Column) -> Column:
+    """Epoch-millisecond text to a UTC wall-clock ``timestamp_ntz`` (null when malformed or out of range)."""
+    return millis_to_timestamp(epoch_millis(raw))
+
+
+def age_in_days(event_millis: Column, birth_millis: Column, gestational_days: Column) -> Column:
     """Corrected age: whole 24-hour periods from birth to the event, floored, plus gestational age.
 
-    Flooring goes toward minus infinity, so 12 hours before birth counts as -1
-    and 23:00 to 01:00 the next day counts as 0 (not a calendar-date difference).
+    Both instants are epoch milliseconds.  Flooring goes toward minus infinity,
+    so 12 hours before birth counts as -1 and 23:00 to 01:00 the next day
+    counts as 0 (not a calendar-date difference).  The millisecond difference
+    is below 2^53, so the division is exact enough that flooring never errs.
     """
-    elapsed_ms = F.timestamp_diff("MILLISECOND", birth_ts, event_ts)
-    return (F.floor(elapsed_ms / F.lit(MILLIS_PER_DAY)) + gestational_days).cast("long")
+    elapsed = event_millis - birth_millis
+    return (F.floor(elapsed / F.lit(MILLIS_PER_DAY)) + gestational_days).cast("long")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neogrowth.functions.bands import BAND_THRESHOLDS, band_struct
+from neogrowth.functions.bands import BAND_THRESHOLDS, band_labels, band_position
 from neogrowth.functions.numbers import grams_to_kg, week_bucket, week_start_day
 from neogrowth.operators.dimension import join_dimension
 from neogrowth.operators.timeseries import gap_fill, period_mean
@@ -162,15 +162,28 @@ def banded_series(series: DataFrame, catalogue: DataFrame) -> DataFrame:
     return with_curves(routed, catalogue, F.col("standard"), F.col("sex"), F.col("AC_EG_Dias"))
 
 
+def with_band_positions(banded: DataFrame, measures=BANDED_MEASURES) -> DataFrame:
+    """Add ``_pos_<measure>``: the band position of each measure (null when no curve applies).
+
+    Computed in its own projection so that the colour and both labels are
+    looked up from one small integer instead of re-running the comparisons.
+    """
+    return banded.withColumns({
+        f"_pos_{m}": F.when(F.col("sex").isNotNull(),
+                            band_position(F.col(m), F.col(MEASURES[m]), F.col("standard")))
+        for m in measures
+    })
+
+
 def _band(measure_col: str) -> Column:
-    curve = F.col(MEASURES[measure_col])
-    return F.when(F.col("sex").isNotNull(), band_struct(F.col(measure_col), curve, F.col("standard")))
+    return band_labels(F.col(f"_pos_{measure_col}"), F.col("standard"))
 
 
 def attach_bands(banded: DataFrame) -> DataFrame:
     """The wide weekly-bands table: the series and ``_color, _min, _max`` for weight, length and head size."""
+    positioned = with_band_positions(banded)
     bands = {m: _band(m) for m in BANDED_MEASURES}
-    return banded.select(
+    return positioned.select(
         "Paciente_ID", "Semana", "AC_Peso", "AC_PC", "AC_Talla", "AC_EG_Dias", "AC_Num",
         *[bands[m].getField(f).alias(f"{m}_{suffix}")
           for m in BANDED_MEASURES for f, suffix in (("color", "color"), ("band_min", "min"), ("band_max", "max"))],
@@ -179,15 +192,17 @@ def attach_bands(banded: DataFrame) -> DataFrame:
 
 def annotate_bands_long(banded: DataFrame) -> DataFrame:
     """One row per weekly point and measure: ``Paciente_ID, Semana, measure, standard, value, color, band_min, band_max``."""
+    positioned = with_band_positions(banded)
     points = F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), _band(m).alias("band"))
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_pos_{m}").alias("pos"))
         for m in BANDED_MEASURES
     ])
-    exploded = banded.select("Paciente_ID", "Semana", "standard", F.explode(points).alias("p"))
+    exploded = positioned.select("Paciente_ID", "Semana", "standard", F.explode(points).alias("p"))
+    band = band_labels(F.col("p.pos"), F.col("standard"))
     return exploded.select(
         "Paciente_ID", "Semana", F.col("p.measure").alias("measure"), "standard",
-        F.col("p.value").alias("value"), F.col("p.band.color").alias("color"),
-        F.col("p.band.band_min").alias("band_min"), F.col("p.band.band_max").alias("band_max"),
+        F.col("p.value").alias("value"), band.getField("color").alias("color"),
+        band.getField("band_min").alias("band_min"), band.getField("band_max").alias("band_max"),
     )
 
 
@@ -213,17 +228,17 @@ def classify_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: Dat
         "AC_Peso": grams_to_kg(F.col("AC_Peso")),
         "standard": curve_standard(F.col("AC_EG_Dias")),
     })
-    joined = with_curves(rows, catalogue, F.col("standard"), F.col("sex"), F.col("AC_EG_Dias"))
+    joined = with_band_positions(with_curves(rows, catalogue, F.col("standard"), F.col("sex"), F.col("AC_EG_Dias")))
     points = F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"),
-                 band_struct(F.col(m), F.col(MEASURES[m]), F.col("standard")).alias("band"))
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_pos_{m}").alias("pos"))
         for m in BANDED_MEASURES
     ])
     exploded = joined.select("Paciente_ID", "AC_Num", "AC_EG_Dias", "standard", F.explode(points).alias("p"))
+    band = band_labels(F.col("p.pos"), F.col("standard"))
     return exploded.select(
         "Paciente_ID", "AC_Num", "AC_EG_Dias", F.col("p.measure").alias("measure"), "standard",
-        F.col("p.value").alias("value"), F.col("p.band.band_min").alias("band_min"),
-        F.col("p.band.band_max").alias("band_max"),
+        F.col("p.value").alias("value"), band.getField("band_min").alias("band_min"),
+        band.getField("band_max").alias("band_max"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from neogrowth.functions.dates import age_in_days, epoch_millis_text, parse_epoch_date
+from neogrowth.functions.dates import age_in_days, epoch_millis, epoch_millis_text, millis_to_timestamp, parse_epoch_date
 from neogrowth.functions.missing import first_missing, is_missing
 from neogrowth.operators.audit import drop_nulls_audited
 from neogrowth.operators.keys import drop_ambiguous_keys
@@ -50,7 +50,7 @@ def _double(c: Column) -> Column:
 def document_fields(docs: DataFrame) -> DataFrame:
     """Flat per-document fields, with the first missing field of each extraction (null when complete).
 
-    Columns: ``Paciente_ID``, identity fields (birth time parsed), newborn exam,
+    Columns: ``Paciente_ID``, identity fields (birth time as epoch ms ``birth_ms``), newborn exam,
     hospital days, gestational age (raw double) and method, the visit list,
     and ``identity_missing``, ``newborn_missing``, ``hospital_missing``,
     ``gestation_missing``.
@@ -60,7 +60,7 @@ def document_fields(docs: DataFrame) -> DataFrame:
     ga = F.col("Pediatria").getField("ExamenInicialPediatria").getField("EIP_EdadGestacionalAlNacer")
     flat = docs.select(
         "Paciente_ID",
-        parse_epoch_date(epoch_millis_text(ident.getField("Iden_FechaParto"))).alias("Iden_FechaParto"),
+        epoch_millis(epoch_millis_text(ident.getField("Iden_FechaParto"))).alias("birth_ms"),
         ident.getField("Iden_PesoParto").alias("Iden_PesoParto"),
         ident.getField("Iden_Sexo").alias("Iden_Sexo"),
         ident.getField("Iden_Sede").alias("Iden_Sede"),
@@ -72,9 +72,11 @@ def document_fields(docs: DataFrame) -> DataFrame:
         "Antropometria",
     )
     doubles = {"Iden_PesoParto", "ERN_Talla", "ERN_PC", "EIP_EG_DiasTotales"}
+    _stored = {"Iden_FechaParto": "birth_ms"}
 
     def blame(required: list[str]) -> Column:
-        return first_missing([(c, _double(F.col(c)) if c in doubles else F.col(c).isNull()) for c in required])
+        return first_missing([(c, _double(F.col(c)) if c in doubles else F.col(_stored.get(c, c)).isNull())
+                              for c in required])
 
     return flat.withColumns({
         "identity_missing": blame(IDENTITY[1]),
@@ -158,57 +160,73 @@ def extract_visits(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- measurements
 
-def _visit_complete(v: Column, ts: Column) -> Column:
-    return (v.getField("V_id").isNotNull() & ts.isNotNull()
+def _visit_complete(v: Column, millis: Column) -> Column:
+    return (v.getField("V_id").isNotNull() & millis.isNotNull()
             & ~_double(v.getField("AN_Talla")) & ~_double(v.getField("AN_Peso")) & ~_double(v.getField("AN_PC")))
 
 
-def join_visit_context(docs: DataFrame) -> DataFrame:
-    """Complete visits with the birth time and whole-day gestational age of their document.
+def _visit_millis(v: Column) -> Column:
+    return epoch_millis(epoch_millis_text(v.getField("AN_timestamp")))
 
-    Each is null when that document failed its identity or gestational-age
-    check.  Both come from the visit's own document, so no join is needed.
-    """
+
+def _visit_context(docs: DataFrame) -> DataFrame:
+    """Complete visits with epoch-ms time, and the birth time and gestational age of their document."""
     fields = document_fields(docs)
-    ts_text = epoch_millis_text(F.col("visit").getField("AN_timestamp"))
     visits = fields.select(
         "Paciente_ID",
-        F.when(F.col("identity_missing").isNull(), F.col("Iden_FechaParto")).alias("Iden_FechaParto"),
+        F.when(F.col("identity_missing").isNull(), F.col("birth_ms")).alias("birth_ms"),
         F.when(F.col("gestation_missing").isNull(), _whole_days(F.col("EIP_EG_DiasTotales")))
         .alias("EIP_EG_DiasTotales"),
         F.explode("Antropometria").alias("visit"),
-    ).withColumn("AN_timestamp", parse_epoch_date(ts_text))
+    ).withColumn("visit_ms", _visit_millis(F.col("visit")))
     v = F.col("visit")
-    return visits.filter(_visit_complete(v, F.col("AN_timestamp"))).select(
+    return visits.filter(_visit_complete(v, F.col("visit_ms"))).select(
         "Paciente_ID",
         v.getField("V_id").alias("V_id"),
-        "AN_timestamp",
+        "visit_ms",
         v.getField("AN_Talla").alias("AN_Talla"),
         v.getField("AN_Peso").alias("AN_Peso"),
         v.getField("AN_PC").alias("AN_PC"),
-        "Iden_FechaParto",
+        "birth_ms",
         "EIP_EG_DiasTotales",
     )
 
 
+def join_visit_context(docs: DataFrame) -> DataFrame:
+    """Complete visits with the birth time and whole-day gestational age of their document.
+
+    Each is null when that document failed its identity or gestational-age
+    check.  Both come from the visit's own document, so no join is needed.
+    """
+    ctx = _visit_context(docs)
+    return ctx.select(
+        "Paciente_ID", "V_id", millis_to_timestamp(F.col("visit_ms")).alias("AN_timestamp"),
+        "AN_Talla", "AN_Peso", "AN_PC",
+        millis_to_timestamp(F.col("birth_ms")).alias("Iden_FechaParto"), "EIP_EG_DiasTotales",
+    )
+
+
+def _visit_age(ctx: DataFrame) -> Column:
+    return age_in_days(F.col("visit_ms"), F.col("birth_ms"), F.col("EIP_EG_DiasTotales"))
+
+
 def visit_ages(docs: DataFrame) -> DataFrame:
     """Corrected age of each complete visit: whole days since birth, floored, plus gestational age."""
-    ctx = join_visit_context(docs)
-    return ctx.select("Paciente_ID", "V_id", "AN_timestamp",
-                      age_in_days(F.col("AN_timestamp"), F.col("Iden_FechaParto"),
-                                  F.col("EIP_EG_DiasTotales")).alias("AC_EG_Dias"))
+    ctx = _visit_context(docs)
+    return ctx.select("Paciente_ID", "V_id", millis_to_timestamp(F.col("visit_ms")).alias("AN_timestamp"),
+                      _visit_age(ctx).alias("AC_EG_Dias"))
 
 
 def visit_measurements(docs: DataFrame) -> DataFrame:
     """Measurement rows of the complete visits, renamed to the curated names, with corrected age."""
-    ctx = join_visit_context(docs)
+    ctx = _visit_context(docs)
     return ctx.select(
         "Paciente_ID",
         F.col("V_id").alias("AC_Num"),
         F.col("AN_Talla").alias("AC_Talla"),
         F.col("AN_Peso").alias("AC_Peso"),
         F.col("AN_PC").alias("AC_PC"),
-        age_in_days(F.col("AN_timestamp"), F.col("Iden_FechaParto"), F.col("EIP_EG_DiasTotales")).alias("AC_EG_Dias"),
+        _visit_age(ctx).alias("AC_EG_Dias"),
     )
 
 
@@ -242,8 +260,10 @@ def build_measurements(docs: DataFrame) -> DataFrame:
 
     Computed in one pass over the documents: the birth slot is put in front of
     the visit list and the combined list is exploded once, so the documents
-    are scanned once and no union or join is planned.  Repeated visits and
-    repeated visit numbers stay; nothing is range-checked.
+    are scanned once and no union or join is planned.  Ages are plain
+    epoch-millisecond arithmetic, cheap enough that the optimizer may repeat
+    them in pushed-down filters.  Repeated visits and repeated visit numbers
+    stay; nothing is range-checked.
     """
     f = document_fields(docs)
     slots = F.concat(F.array(F.lit(None).cast(VISIT)),
@@ -251,18 +271,17 @@ def build_measurements(docs: DataFrame) -> DataFrame:
     ga = F.when(F.col("gestation_missing").isNull(), _whole_days(F.col("EIP_EG_DiasTotales")))
     identified = F.col("identity_missing").isNull()
     exploded = f.select(
-        "Paciente_ID", "Iden_FechaParto", "Iden_PesoParto", "ERN_Talla", "ERN_PC",
+        "Paciente_ID", "Iden_PesoParto", "ERN_Talla", "ERN_PC",
+        F.when(identified, F.col("birth_ms")).alias("_birth_ms"),
         identified.alias("_identified"),
         F.col("newborn_missing").isNull().alias("_newborn_ok"),
         ga.alias("_ga"),
         F.posexplode(slots).alias("_slot", "visit"),
     )
     v = F.col("visit")
-    ts = parse_epoch_date(epoch_millis_text(v.getField("AN_timestamp")))
     is_birth = F.col("_slot") == 0
-    rows = exploded.withColumn("_ts", ts).filter(
-        F.when(is_birth, F.col("_identified")).otherwise(_visit_complete(v, F.col("_ts"))))
-    birth_ts = F.when(F.col("_identified"), F.col("Iden_FechaParto"))
+    rows = exploded.withColumn("_ms", _visit_millis(v)).filter(
+        F.when(is_birth, F.col("_identified")).otherwise(_visit_complete(v, F.col("_ms"))))
     return rows.select(
         "Paciente_ID",
         F.when(is_birth, F.lit(0).cast("long")).otherwise(v.getField("V_id")).alias("AC_Num"),
@@ -271,7 +290,7 @@ def build_measurements(docs: DataFrame) -> DataFrame:
         F.when(is_birth, F.col("Iden_PesoParto")).otherwise(v.getField("AN_Peso")).alias("AC_Peso"),
         F.when(is_birth, F.when(F.col("_newborn_ok"), F.col("ERN_PC"))).otherwise(v.getField("AN_PC"))
         .alias("AC_PC"),
-        F.when(is_birth, F.col("_ga")).otherwise(age_in_days(F.col("_ts"), birth_ts, F.col("_ga")))
+        F.when(is_birth, F.col("_ga")).otherwise(age_in_days(F.col("_ms"), F.col("_birth_ms"), F.col("_ga")))
         .alias("AC_EG_Dias"),
     )
 
@@ -370,10 +389,9 @@ def document_null_audit(docs: DataFrame, with_hospital: bool = True) -> DataFram
     doc_entries = F.array(*[F.when(F.col(c).isNotNull(), _audit_entry(t, F.col(c))) for t, c in per_doc])
 
     def visit_entry(v: Column) -> Column:
-        ts = parse_epoch_date(epoch_millis_text(v.getField("AN_timestamp")))
         reason = first_missing([
             ("V_id", v.getField("V_id").isNull()),
-            ("AN_timestamp", ts.isNull()),
+            ("AN_timestamp", _visit_millis(v).isNull()),
             ("AN_Talla", _double(v.getField("AN_Talla"))),
             ("AN_Peso", _double(v.getField("AN_Peso"))),
             ("AN_PC", _double(v.getField("AN_PC"))),

@@ -88,7 +88,7 @@ def test_band_without_curve_row_is_outlier_pos(spark):
     df = spark.createDataFrame([(1.0, "fenton", None), (1.0, "who", None), (1.0, "other", None)],
                                f"v double, s string, c {LINES}")
     got = [tuple(r.b) if r.b else None for r in df.select(band_struct(F.col("v"), F.col("c"), F.col("s")).alias("b")).collect()]
-    assert got == [("#ff7402", None, "outlier_pos"), ("#bd8f5d", None, "outlier_pos"), None]
+    assert got == [("#ff7402", None, "outlier_pos"), ("#bd8f5d", None, "outlier_pos"), (None, None, None)]
 
 
 def test_outlier_fences(spark):
