@@ -36,13 +36,13 @@ def test_parsing_ignores_session_time_zone(spark):
 
 
 def test_age_counts_whole_24_hour_periods(spark):
-    birth = dt.datetime(2021, 1, 1, 23, 0)
-    rows = [(birth, dt.datetime(2021, 1, 2, 1, 0), 200),       # 2 hours later, next calendar day: 0
-            (birth, dt.datetime(2021, 1, 1, 11, 0), 200),      # 12 hours before birth: -1
-            (birth, dt.datetime(2021, 1, 4, 22, 59), 200),     # 2 days 23:59: 2
+    hour = 3_600_000
+    birth = 1_609_542_000_000                            # 2021-01-01 23:00 UTC
+    rows = [(birth, birth + 2 * hour, 200),              # 01:00 the next calendar day: still 0 days
+            (birth, birth - 12 * hour, 200),             # 12 hours before birth: -1
+            (birth, birth + 72 * hour - 60_000, 200),    # 2 days 23:59: 2
             (birth, None, 200), (birth, birth, None)]
-    got = _one(spark, age_in_days(F.col("v"), F.col("b"), F.col("ga")), rows,
-               "b timestamp_ntz, v timestamp_ntz, ga long")
+    got = _one(spark, age_in_days(F.col("v"), F.col("b"), F.col("ga")), rows, "b long, v long, ga long")
     assert got == [200, 199, 202, None, None]
 
 

@@ -34,4 +34,6 @@ def test_scans_read_only_needed_fields(pipeline):
 
 def test_measurements_scan_documents_once(pipeline):
     plan = _plan(pipeline.measurements)
-    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    # One scan; the only exchange allowed spreads a one-file export over the cores.
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") <= 1
