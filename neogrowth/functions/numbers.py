@@ -19,8 +19,12 @@ def sentinel_to_null(cell: Column) -> Column:
     return F.when(cell != F.lit(SHEET_NULL_SENTINEL), cell)
 
 
+# Characters removed around a cell before parsing: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def _clean(cell: Column) -> Column:
-    return F.regexp_replace(cell, r"^\s+|\s+$", "")
+    return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
 def parse_decimal(cell: Column) -> Column:

@@ -13,20 +13,17 @@ from pyspark.sql import functions as F
 DEFAULT_SALT_BUCKETS = 32
 
 
-def drop_ambiguous_keys(df: DataFrame, keys: Sequence[str],
-                        salt_buckets: int = DEFAULT_SALT_BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into rows whose key occurs once and rows whose key repeats.
-
-    Every row of a repeated key is dropped (no copy is kept).  Null key parts
-    equal each other, as in grouping.  Returns ``(kept, dropped)`` with the
-    columns of ``df``.
-
-    Key counts are aggregated with map-side partial aggregation, so a hot key
-    costs one row per task in the count.  Only repeated keys are matched back,
-    on the key plus a salt taken from a hash of the whole row: each repeated
-    key is copied ``salt_buckets`` times on the small side, and the rows of a
-    hot key spread over that many tasks on the large side.  The salt is a pure
-    function of the row, so recomputing a lost task gives the same split.
+def mark_ambiguous_keys(df: DataFrame, keys: Sequence[str], flag: str = "ambiguous",
+                        salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """``df`` with a boolean column ``flag``: true when the row's key occurs on two or more rows.
+
+    Null key parts equal each other, as in grouping.  Key counts are
+    aggregated with map-side partial aggregation, so a hot key costs one row
+    per task in the count.  Only repeated keys are matched back, on the key
+    plus a salt taken from a hash of the whole row: each repeated key is copied
+    ``salt_buckets`` times on the small side, and the rows of a hot key spread
+    over that many tasks on the large side.  The salt is a pure function of the
+    row, so recomputing a lost task gives the same split.
     """
     repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
                 .filter(F.col("_rows") > 1)
@@ -37,9 +34,19 @@ def drop_ambiguous_keys(df: DataFrame, keys: Sequence[str],
     condition = [salted[k].eqNullSafe(repeated[f"_rk_{k}"]) for k in keys]
     condition.append(salted["_salt"] == repeated["_rk_salt"])
     marked = salted.join(repeated, condition, "left")
-    columns = [F.col(c) for c in df.columns]
-    kept = marked.filter(F.col("_repeated").isNull()).select(*columns)
-    dropped = marked.filter(F.col("_repeated")).select(*columns)
+    return marked.select(*[F.col(c) for c in df.columns], F.col("_repeated").isNotNull().alias(flag))
+
+
+def drop_ambiguous_keys(df: DataFrame, keys: Sequence[str],
+                        salt_buckets: int = DEFAULT_SALT_BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows whose key occurs once and rows whose key repeats (see ``mark_ambiguous_keys``).
+
+    Every row of a repeated key is dropped (no copy is kept).  Returns
+    ``(kept, dropped)`` with the columns of ``df``.
+    """
+    marked = mark_ambiguous_keys(df, keys, "_ambiguous", salt_buckets)
+    kept = marked.filter(~F.col("_ambiguous")).drop("_ambiguous")
+    dropped = marked.filter(F.col("_ambiguous")).drop("_ambiguous")
     return kept, dropped
 
 

@@ -14,25 +14,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neogrowth.plans import annotate, validate
+from neogrowth.operators.keys import mark_ambiguous_keys
+from neogrowth.plans import annotate, normalise, validate
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.sources.staging import read_stage_tables, stage_path, write_stage_tables
 
-STAGE1_TABLES = ("measurements", "patients", "patients_enriched", "cleaning_audit")
+STAGE1_TABLES = ("measurements", "patient_key_check", "patients", "enrich_key_check", "patients_enriched",
+                 "cleaning_audit")
 STAGE2_TABLES = ("patient_flags", "validation_audit", "rule_counts", "weekly_bands")
 
 SERIES_ORDER = ["Paciente_ID", "AC_EG_Dias"]
 
 
 def run_normalise_stage(spark: SparkSession, tables_folder: str, out_folder: str) -> dict[str, str]:
-    """Stage 1: read the raw tables of ``tables_folder`` and write the four stage-1 tables under ``out_folder``."""
+    """Stage 1: read the raw tables of ``tables_folder`` and write the four stage-1 tables under ``out_folder``.
+
+    The key-checked patient rows (``patient_key_check``, with an ``ambiguous``
+    flag) and the sheet-joined patients (``enrich_key_check``, with the number
+    of sheet rows per key) are written once and read back by both the tables
+    and the audit, so the documents are scanned three times in all
+    (measurements, patients, null audit) and the sheet once.
+    """
     p = Pipeline(spark, tables_folder)
-    return write_stage_tables({
-        "measurements": p.measurements,
-        "patients": p.patients,
-        "patients_enriched": p.patients_enriched,
-        "cleaning_audit": p.cleaning_audit,
-    }, out_folder)
+    paths = write_stage_tables({"measurements": p.measurements}, out_folder)
+    checked = mark_ambiguous_keys(normalise.patient_rows(p.docs, p.code_docs), normalise.BUSINESS_KEY)
+    paths |= write_stage_tables({"patient_key_check": checked}, out_folder)
+    checked = spark.read.parquet(paths["patient_key_check"])
+    paths |= write_stage_tables(
+        {"patients": checked.filter(~F.col("ambiguous")).drop("ambiguous")}, out_folder)
+    patients = spark.read.parquet(paths["patients"])
+    first_pass = normalise.PatientTables(patients, checked.filter(F.col("ambiguous")).drop("ambiguous"))
+    paths |= write_stage_tables({"enrich_key_check": normalise.join_sheet(patients, p.sheet)}, out_folder)
+    enriched = normalise.split_sheet_join(spark.read.parquet(paths["enrich_key_check"]))
+    paths |= write_stage_tables({"patients_enriched": enriched.patients}, out_folder)
+    audit = normalise.cleaning_audit(p.docs, p.code_docs, normalise.dropped_for_keys(first_pass, enriched))
+    paths |= write_stage_tables({"cleaning_audit": audit}, out_folder)
+    return paths
 
 
 def run_annotate_stage(spark: SparkSession, stage_folder: str, catalogue: DataFrame,

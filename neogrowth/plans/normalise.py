@@ -305,12 +305,12 @@ class PatientTables:
     dropped: DataFrame
 
 
-def build_patients(docs: DataFrame, code_docs: DataFrame) -> PatientTables:
-    """Sex and hospital days per identified patient, with code and site of record from the code documents.
+def patient_rows(docs: DataFrame, code_docs: DataFrame) -> DataFrame:
+    """Sex and hospital days per identified patient, with code and site of record, before the key check.
 
-    Every row whose ``(Iden_Sede, Iden_Codigo)`` occurs more than once (nulls
-    equal) is dropped: the same code at two sites keeps both, the same site and
-    code drops both, and two or more patients without a code all go.
+    Hospital days are null when that extraction dropped the document; code
+    and site are null without a complete code document.  Both tables have
+    unique ids, so the join never multiplies rows.
     """
     f = document_fields(docs).filter(F.col("identity_missing").isNull())
     identity = f.select(
@@ -318,8 +318,16 @@ def build_patients(docs: DataFrame, code_docs: DataFrame) -> PatientTables:
         F.when(F.col("hospital_missing").isNull(), F.col("HD_TotalDiasHospital")).alias("HD_TotalDiasHospital"),
     )
     codes, _ = extract_identity_codes(code_docs)
-    joined = identity.join(codes, "Paciente_ID", "left").select(*PATIENT_COLUMNS)
-    kept, dropped = drop_ambiguous_keys(joined, BUSINESS_KEY)
+    return identity.join(codes, "Paciente_ID", "left").select(*PATIENT_COLUMNS)
+
+
+def build_patients(docs: DataFrame, code_docs: DataFrame) -> PatientTables:
+    """Patient rows with every row of a repeated ``(Iden_Sede, Iden_Codigo)`` dropped (nulls equal).
+
+    The same code at two sites keeps both, the same site and code drops both,
+    and two or more patients without a code all go.
+    """
+    kept, dropped = drop_ambiguous_keys(patient_rows(docs, code_docs), BUSINESS_KEY)
     return PatientTables(kept, dropped)
 
 
@@ -331,34 +339,46 @@ class EnrichedTables:
     dropped: DataFrame
 
 
-def enrich_patients(patients: DataFrame, sheet: DataFrame) -> EnrichedTables:
-    """Join the nine weaning and feeding variables onto patients by site and code.
-
-    ``patients`` must have unique business keys, as ``build_patients`` leaves
-    them; ``sheet`` is the typed sheet.  A key on several sheet rows would give
-    its patient that many joined rows, so the patient is dropped (whether the
-    rows agree or not) and audited once per joined row.  A null key matches
-    nothing and keeps null variables.
+def join_sheet(patients: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Patients left-joined to the sheet row of their key, with ``sheet_rows``: how many sheet rows carry the key.
 
     The sheet is reduced to one row per key, with its row count, before the
     join, so the join never multiplies rows and a repeated key cannot skew it.
+    A null key matches nothing (``sheet_rows`` 0, variables null).
     """
     per_key = (sheet.filter(F.col("Iden_Codigo").isNotNull() & F.col("Iden_Sede").isNotNull())
                .groupBy(*SHEET_KEYS)
                .agg(F.count(F.lit(1)).alias("_sheet_rows"),
                     F.any_value(F.struct(*SHEET_VARIABLES)).alias("_vars")))
     joined = patients.join(per_key, SHEET_KEYS, "left")
-    rows = F.coalesce(F.col("_sheet_rows"), F.lit(1))
-    kept = joined.filter(rows == 1).select(*[
+    return joined.select(*[
         F.col("_vars").getField(c).alias(c) if c in SHEET_VARIABLES else F.col(c) for c in ENRICHED_COLUMNS
-    ])
-    dropped = joined.filter(rows > 1).select(
+    ], F.coalesce(F.col("_sheet_rows"), F.lit(0)).alias("sheet_rows"))
+
+
+def split_sheet_join(joined: DataFrame) -> EnrichedTables:
+    """Second key pass over ``join_sheet`` rows: a patient whose key is on several sheet rows would appear
+    that many times, so it is dropped and audited once per such joined row."""
+    kept = joined.filter(F.col("sheet_rows") <= 1).select(*ENRICHED_COLUMNS)
+    dropped = joined.filter(F.col("sheet_rows") > 1).select(
         "Paciente_ID", "Iden_Sede", "Iden_Codigo",
-        F.explode(F.sequence(F.lit(1), rows)).alias("_copy"),
+        F.explode(F.sequence(F.lit(1), F.col("sheet_rows"))).alias("_copy"),
     ).drop("_copy")
     return EnrichedTables(kept, dropped)
 
 
+def enrich_patients(patients: DataFrame, sheet: DataFrame) -> EnrichedTables:
+    """Join the nine weaning and feeding variables onto patients by site and code.
+
+    ``patients`` must have unique business keys, as ``build_patients`` leaves
+    them; ``sheet`` is the typed sheet.  A key on several sheet rows would give
+    its patient that many joined rows, so the patient is dropped (whether the
+    rows agree or not) and audited once per joined row.  A null key matches
+    nothing and keeps null variables.
+    """
+    return split_sheet_join(join_sheet(patients, sheet))
+
+
 def dropped_for_keys(patient_tables: PatientTables, enriched: EnrichedTables) -> DataFrame:
     """Rows removed by both business-key passes: ``source_table, Paciente_ID, Iden_Sede, Iden_Codigo``."""
     first = patient_tables.dropped.select(F.lit(PATIENTS_KEY_PASS).alias("source_table"),

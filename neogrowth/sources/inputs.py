@@ -30,33 +30,36 @@ def _table(folder: str, name: str) -> str:
     return with_suffix
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` by ``key`` when its scan yields fewer partitions than the cluster has cores.
 
     A document export held in one file (or one row group) is read by a single
     task, which would then do all per-document work alone.  Large exports come
     in many files and are left as scanned, so no shuffle is added at scale.
-    The key is the unique document id, so the spread is even and repeatable.
+    The keys identify a row (document id, or workbook and row), so the spread
+    is even and repeatable.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
 
 
 def load_inputs(spark: SparkSession, folder: str, spread: bool = True) -> Inputs:
     """Read ``patient_docs``, ``code_docs``, ``feeding_sheet``, ``curve_zscores`` and ``curve_percentiles``.
 
     Each table is a Parquet file or folder named after it inside ``folder``.
-    With ``spread``, document tables scanned as too few partitions are spread
+    With ``spread``, document and sheet tables scanned as too few partitions are spread
     over the cluster first (see ``spread_small_scan``).
     """
     docs = read_patient_docs(spark, _table(folder, "patient_docs"))
     codes = read_code_docs(spark, _table(folder, "code_docs"))
+    sheet = spark.read.schema(SHEET_CELLS).parquet(_table(folder, "feeding_sheet"))
     if spread:
         docs, codes = spread_small_scan(docs, "Paciente_ID"), spread_small_scan(codes, "Paciente_ID")
+        sheet = spread_small_scan(sheet, "workbook", "sheet_row")
     return Inputs(
         patient_docs=docs,
         code_docs=codes,
-        feeding_sheet=spark.read.schema(SHEET_CELLS).parquet(_table(folder, "feeding_sheet")),
+        feeding_sheet=sheet,
         curve_zscores=spark.read.schema(CURVE_ZSCORES).parquet(_table(folder, "curve_zscores")),
         curve_percentiles=spark.read.schema(CURVE_PERCENTILES).parquet(_table(folder, "curve_percentiles")),
     )

@@ -21,7 +21,11 @@ def write_stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str
     paths = {}
     for name, df in tables.items():
         path = stage_path(folder, name)
-        df.write.mode("overwrite").parquet(path)
+        df.sparkSession.sparkContext.setJobDescription(f"write {name}")
+        try:
+            df.write.mode("overwrite").parquet(path)
+        finally:
+            df.sparkSession.sparkContext.setJobDescription(None)
         paths[name] = path
     return paths
 
