@@ -162,26 +162,37 @@ def banded_series(series: DataFrame, catalogue: DataFrame) -> DataFrame:
     return with_curves(routed, catalogue, F.col("standard"), F.col("sex"), F.col("AC_EG_Dias"))
 
 
-def with_band_positions(banded: DataFrame, measures=BANDED_MEASURES) -> DataFrame:
+# What a point with no curve row for its day is labelled: 'outlier_pos' (every
+# comparison with a missing line fails) or 'null' (no band at all).
+MISSING_CURVE_CHOICES = ("outlier_pos", "null")
+
+
+def with_band_positions(banded: DataFrame, measures=BANDED_MEASURES, missing_curve: str = "outlier_pos") -> DataFrame:
     """Add ``_pos_<measure>``: the band position of each measure (null when no curve applies).
 
     Computed in its own projection so that the colour and both labels are
     looked up from one small integer instead of re-running the comparisons.
+    With ``missing_curve='null'`` a point without a curve row gets no band
+    rather than ``outlier_pos``.
     """
-    return banded.withColumns({
-        f"_pos_{m}": F.when(F.col("sex").isNotNull(),
-                            band_position(F.col(m), F.col(MEASURES[m]), F.col("standard")))
-        for m in measures
-    })
+    if missing_curve not in MISSING_CURVE_CHOICES:
+        raise ValueError(f"missing_curve must be one of {MISSING_CURVE_CHOICES}")
+
+    def position(m: str) -> Column:
+        curve = F.col(MEASURES[m])
+        pos = F.when(F.col("sex").isNotNull(), band_position(F.col(m), curve, F.col("standard")))
+        return F.when(curve.isNotNull(), pos) if missing_curve == "null" else pos
+
+    return banded.withColumns({f"_pos_{m}": position(m) for m in measures})
 
 
 def _band(measure_col: str) -> Column:
     return band_labels(F.col(f"_pos_{measure_col}"), F.col("standard"))
 
 
-def attach_bands(banded: DataFrame) -> DataFrame:
+def attach_bands(banded: DataFrame, missing_curve: str = "outlier_pos") -> DataFrame:
     """The wide weekly-bands table: the series and ``_color, _min, _max`` for weight, length and head size."""
-    positioned = with_band_positions(banded)
+    positioned = with_band_positions(banded, missing_curve=missing_curve)
     bands = {m: _band(m) for m in BANDED_MEASURES}
     return positioned.select(
         "Paciente_ID", "Semana", "AC_Peso", "AC_PC", "AC_Talla", "AC_EG_Dias", "AC_Num",
@@ -190,9 +201,9 @@ def attach_bands(banded: DataFrame) -> DataFrame:
     )
 
 
-def annotate_bands_long(banded: DataFrame) -> DataFrame:
+def annotate_bands_long(banded: DataFrame, missing_curve: str = "outlier_pos") -> DataFrame:
     """One row per weekly point and measure: ``Paciente_ID, Semana, measure, standard, value, color, band_min, band_max``."""
-    positioned = with_band_positions(banded)
+    positioned = with_band_positions(banded, missing_curve=missing_curve)
     points = F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_pos_{m}").alias("pos"))
         for m in BANDED_MEASURES

@@ -21,7 +21,7 @@ from neogrowth.sources.staging import read_stage_tables, stage_path, write_stage
 
 STAGE1_TABLES = ("measurements", "patient_key_check", "patients", "enrich_key_check", "patients_enriched",
                  "cleaning_audit")
-STAGE2_TABLES = ("patient_flags", "validation_audit", "rule_counts", "weekly_bands")
+STAGE2_TABLES = ("curve_catalogue", "patient_flags", "validation_audit", "rule_counts", "weekly_bands")
 
 SERIES_ORDER = ["Paciente_ID", "AC_EG_Dias"]
 
@@ -61,11 +61,14 @@ def run_annotate_stage(spark: SparkSession, stage_folder: str, catalogue: DataFr
     """
     staged = read_stage_tables(spark, stage_folder, ["measurements", "patients_enriched"])
     measurements, patients = staged["measurements"], staged["patients_enriched"]
+    # The catalogue is small and used by every banding and flag join: write it once and read it back.
+    paths = write_stage_tables({"curve_catalogue": catalogue}, out_folder)
+    catalogue = spark.read.parquet(paths["curve_catalogue"])
     valid = validate.filter_valid_measurements(measurements)
     eligible = validate.filter_eligible_patients(patients, valid)
     cohort = validate.cohort_measurements(valid, eligible)
 
-    paths = write_stage_tables({"patient_flags": annotate.patient_flags(cohort, eligible, catalogue)}, out_folder)
+    paths |= write_stage_tables({"patient_flags": annotate.patient_flags(cohort, eligible, catalogue)}, out_folder)
     flagged = spark.read.parquet(paths["patient_flags"])
     eligible_read = flagged.select(*patients.columns)
 

@@ -55,3 +55,12 @@ def test_restriction_flags(pipeline):
     row = pipeline.patient_flags.collect()[0].asDict()
     assert row["RCIU_Peso"] is True and row["RCEU_Peso"] is True
     assert not any(row[c] for c in ("RCIU_Talla", "RCIU_PC", "RCEU_Talla", "RCEU_PC"))
+
+
+def test_missing_curve_can_leave_bands_empty(pipeline):
+    from neogrowth.plans.annotate import attach_bands
+
+    rows = attach_bands(pipeline.banded, missing_curve="null").select(
+        "AC_Talla_color", "AC_Talla_min", "AC_Talla_max", "AC_Peso_min").collect()
+    assert all(r.AC_Talla_color is None and r.AC_Talla_min is None and r.AC_Talla_max is None for r in rows)
+    assert all(r.AC_Peso_min is not None for r in rows)
