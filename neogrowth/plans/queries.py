@@ -9,6 +9,8 @@ return what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +59,13 @@ def stage_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurement rows appended by the streaming job over the patient-document exports of ``folder``."""
-    out = job_folder(spark, "stream_measurements", folder)
+    """Measurement rows appended by the streaming job over the patient-document exports of ``folder``.
+
+    Each call streams into a fresh run folder, so its result never mixes with
+    rows a previous version of the job appended; resuming a stopped stream is
+    done by calling ``run_measurement_stream`` again on the same folders.
+    """
+    out = f"{job_folder(spark, 'stream_measurements', folder)}/{uuid.uuid4().hex}"
     run_measurement_stream(spark, folder, f"{out}/sink", f"{out}/checkpoints", glob="patient_docs*.parquet")
     return spark.read.parquet(f"{out}/sink/measurements")
 
