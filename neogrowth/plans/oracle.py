@@ -84,6 +84,7 @@ ORACLE_FILES: dict[str, tuple[tuple[str, ...], str]] = {
     "lookup_curve": (LOOKUP, "lookup_curve"),
     "missing_curve_days": (LOOKUP, "missing_curve_days"),
     "patient_growth_summary": (STAGE_TWO, "patient_growth_summary"),
+    "weekly_growth_velocity": (STAGE_TWO, "weekly_growth_velocity"),
 }
 
 

@@ -369,6 +369,11 @@ def sheet_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sheet_duplicate_keys(p.sheet, p.patients)
 
 
+def weekly_growth_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight (g/kg/day), length and head (cm/week) velocity between consecutive weeks of each patient."""
+    return reports.weekly_growth_velocity(_p(spark, folder).weekly_series)
+
+
 def orphan_code_docs(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     return reports.orphan_code_docs(inputs.code_docs, inputs.patient_docs)

@@ -4,7 +4,7 @@ each task reduces its rows per group before the shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from neogrowth.plans.annotate import BANDED_MEASURES, FLAG_COLUMNS
@@ -139,3 +139,23 @@ def orphan_code_docs(code_docs: DataFrame, docs: DataFrame) -> DataFrame:
     ident = F.col("Identificacion")
     return orphans.select("Paciente_ID", ident.getField("Iden_Codigo").alias("Iden_Codigo"),
                           ident.getField("Iden_Sede").alias("Iden_Sede"))
+
+
+def weekly_growth_velocity(series: DataFrame) -> DataFrame:
+    """Growth velocity between consecutive weeks of each patient's weekly series.
+
+    Weight velocity follows the exponential model, in g/kg/day:
+    ``1000 * ln(W / W_prev) / (days - days_prev)`` with weights in grams;
+    length and head velocities are cm per week.  The first week of a patient
+    has no previous week and gives nulls.  The window holds one patient's
+    weeks, which the gap-free series bounds by the follow-up span.
+    """
+    by_age = Window.partitionBy("Paciente_ID").orderBy("Semana")
+    prev = {c: F.lag(c).over(by_age) for c in ("AC_Peso", "AC_Talla", "AC_PC", "AC_EG_Dias")}
+    days = F.col("AC_EG_Dias") - prev["AC_EG_Dias"]
+    return series.select(
+        "Paciente_ID", "Semana", "AC_EG_Dias", F.col("AC_Peso").alias("weight_g"),
+        (F.lit(1000.0) * F.log(F.col("AC_Peso") / prev["AC_Peso"]) / days).alias("weight_g_kg_day"),
+        ((F.col("AC_Talla") - prev["AC_Talla"]) * F.lit(7.0) / days).alias("length_cm_week"),
+        ((F.col("AC_PC") - prev["AC_PC"]) * F.lit(7.0) / days).alias("head_cm_week"),
+    )

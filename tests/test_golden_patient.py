@@ -64,3 +64,14 @@ def test_missing_curve_can_leave_bands_empty(pipeline):
         "AC_Talla_color", "AC_Talla_min", "AC_Talla_max", "AC_Peso_min").collect()
     assert all(r.AC_Talla_color is None and r.AC_Talla_min is None and r.AC_Talla_max is None for r in rows)
     assert all(r.AC_Peso_min is not None for r in rows)
+
+
+def test_weekly_growth_velocity(pipeline):
+    import math
+
+    from neogrowth.plans.reports import weekly_growth_velocity
+
+    rows = {r.Semana: r for r in weekly_growth_velocity(pipeline.weekly_series).collect()}
+    assert rows[30].weight_g_kg_day is None
+    assert rows[31].weight_g_kg_day == pytest.approx(1000 * math.log(1250 / 1050) / 7)
+    assert rows[33].length_cm_week == pytest.approx(1.5) and rows[33].head_cm_week == pytest.approx(1.0)

@@ -3,7 +3,6 @@
 import os
 import zipfile
 
-from pyspark.sql import functions as F
 
 from builders import code, make_inputs, patient, visit
 from neogrowth.sources.curves import curve_catalogue, read_curve_csv_folder

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from builders import DAY_MS, patient, visit
 from neogrowth.plans.normalise import build_measurements, document_null_audit
