@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neogrowth.functions.bands import BAND_THRESHOLDS, band_labels, band_position
+from neogrowth.functions.bands import band_labels, band_position
 from neogrowth.functions.numbers import grams_to_kg, week_bucket, week_start_day
 from neogrowth.operators.dimension import join_dimension
 from neogrowth.operators.timeseries import gap_fill, period_mean
@@ -251,8 +251,3 @@ def classify_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: Dat
         F.col("p.value").alias("value"), band.getField("band_min").alias("band_min"),
         band.getField("band_max").alias("band_max"),
     )
-
-
-def thresholds_of(standard: str) -> list[str]:
-    """Band lines used for a standard, lowest first."""
-    return BAND_THRESHOLDS[standard]

@@ -86,8 +86,3 @@ def run_annotate_stage(spark: SparkSession, stage_folder: str, catalogue: DataFr
 def read_weekly_bands(spark: SparkSession, out_folder: str) -> DataFrame:
     """The written weekly bands, in patient and age order."""
     return spark.read.parquet(stage_path(out_folder, "weekly_bands")).orderBy(*SERIES_ORDER)
-
-
-def order_series(df: DataFrame) -> DataFrame:
-    """Order a weekly table by patient (binary text order), then age."""
-    return df.orderBy(F.col("Paciente_ID").asc(), F.col("AC_EG_Dias").asc())

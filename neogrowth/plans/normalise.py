@@ -206,7 +206,7 @@ def join_visit_context(docs: DataFrame) -> DataFrame:
     )
 
 
-def _visit_age(ctx: DataFrame) -> Column:
+def _visit_age() -> Column:
     return age_in_days(F.col("visit_ms"), F.col("birth_ms"), F.col("EIP_EG_DiasTotales"))
 
 
@@ -214,7 +214,7 @@ def visit_ages(docs: DataFrame) -> DataFrame:
     """Corrected age of each complete visit: whole days since birth, floored, plus gestational age."""
     ctx = _visit_context(docs)
     return ctx.select("Paciente_ID", "V_id", millis_to_timestamp(F.col("visit_ms")).alias("AN_timestamp"),
-                      _visit_age(ctx).alias("AC_EG_Dias"))
+                      _visit_age().alias("AC_EG_Dias"))
 
 
 def visit_measurements(docs: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def visit_measurements(docs: DataFrame) -> DataFrame:
         F.col("AN_Talla").alias("AC_Talla"),
         F.col("AN_Peso").alias("AC_Peso"),
         F.col("AN_PC").alias("AC_PC"),
-        _visit_age(ctx).alias("AC_EG_Dias"),
+        _visit_age().alias("AC_EG_Dias"),
     )
 
 
