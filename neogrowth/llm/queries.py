@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neogrowth.llm import chat, decontaminate, exact_dedup, html_text, packing, pseudonyms, quality, sharding, simhash
+from neogrowth.llm import chat, decontaminate, exact_dedup, html_text, packing, pseudonyms, quality, repeats, sharding, simhash
 from neogrowth.llm.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -76,3 +76,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     digest = F.sha2(F.array_join("items", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without the 100-byte strings that start earlier in the corpus."""
+    cut = repeats.cut_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
