@@ -7,10 +7,12 @@ have equal anchors wherever they stand, so
 
 * a run whose whole text occurs earlier with the same anchor is a copy and goes at once;
 * a run whose anchor occurs nowhere else is unique;
-* what remains are the edges of repeated passages.  Only their windows are sorted byte by byte.
+* what remains are the edges of repeated passages.  They meet by anchor, and their windows are sorted
+  byte by byte to find those that occur earlier.
 
-The sort runs inside each task and leaves one row for each distinct window, so a passage that
-very many documents share does not gather in one place.
+The edges of a passage that very many documents share would all meet in one task.  Each task sorts
+the windows of such a crowded anchor by itself first, and only the earliest of equal ones travels on,
+by a hash of its own bytes.
 """
 
 from __future__ import annotations
@@ -23,10 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from neogrowth.llm.suffixes import sort_positions
-from neogrowth.llm.tables import cut
+from neogrowth.llm.tables import written
 
 WIDTH = 100
 # An anchor is the smallest of ANCHORS gram hashes inside a window.
@@ -34,6 +36,8 @@ ANCHORS = 64
 # Windows whose anchors are found at once; longer texts are cut there.
 SEGMENT = 1 << 20
 OPEN, EDGE, COPY = 0, 1, 2
+# Edges at one anchor above which it counts as crowded, and edges that one task sorts.
+CROWDED, EDGES_PER_SORT = 1_000, 50_000
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 
 
@@ -102,8 +106,15 @@ def _settle(doc: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.nd
     return head, np.add.reduceat(count, head), state[head], key[head], many[head]
 
 
+def _corpus_order(ids: pa.Array, marks: np.ndarray) -> np.ndarray:
+    """The rank of each row by id (nulls first) and mark."""
+    ids, rank = ids.to_pylist(), np.empty(len(ids), np.int64)
+    rank[sorted(range(len(ids)), key=lambda i: (ids[i] is not None, ids[i] or 0, marks[i]))] = np.arange(len(ids))
+    return rank
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``(id, at, count, state)`` of the runs of ``docs (id, text)`` that are copies or edges.
+    """``(id, at, count, state, anchor)`` of the runs of ``docs (id, text)`` that are copies or edges.
 
     ``at`` holds a checksum of the text in its upper half, which tells documents with equal ids apart,
     and the first start in its lower half.
@@ -118,9 +129,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             doc = np.repeat(np.arange(len(texts)), [len(r[0]) for r in runs])
             if not len(doc):
                 continue
-            ids = batch.column(0).to_pylist()
-            rank = np.empty(len(ids), np.int64)
-            rank[sorted(range(len(ids)), key=lambda i: (ids[i] is not None, ids[i] or 0, marks[i]))] = np.arange(len(ids))
+            rank = _corpus_order(batch.column(0), marks)
             first, count, anchor, covered = (np.concatenate(x) for x in zip(*runs))
             head, count, state, key, many = _settle(rank[doc], first, count, anchor, covered)
             columns = [
@@ -131,10 +140,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                 pa.array(key),
                 pa.array(covered[head]),
                 pa.array(many),
+                pa.array(anchor[head], mask=(state != EDGE) | many),  # for the others the key says it
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "at", "count", "state", "key", "covered", "several"])
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "at", "count", "state", "key", "covered", "several", "anchor"])
 
-    schema = f"id {id_type}, at long, count int, state byte, key long, covered long, several boolean"
+    schema = f"id {id_type}, at long, count int, state byte, key long, covered long, several boolean, anchor long"
     same_anchor, same_text = Window.partitionBy("key"), Window.partitionBy("key", "covered")
     place = F.struct("id", "at")
     met = (
@@ -143,7 +153,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         .withColumn("earliest", F.min(place).over(same_text))
     )
     state = F.when(F.col("state") != OPEN, F.col("state")).when(place > F.col("earliest"), COPY).when(F.col("several"), EDGE)
-    return met.select("id", "at", "count", state.cast("byte").alias("state")).filter("state IS NOT NULL")
+    return met.select("id", "at", "count", state.cast("byte").alias("state"), F.coalesce("anchor", "key").alias("anchor")).filter("state IS NOT NULL")
 
 
 def _mark() -> F.Column:
@@ -156,50 +166,95 @@ def _per_document(ranges: DataFrame, *fields: str) -> DataFrame:
     return named.groupBy("key_id", "mark").agg(F.collect_list("range").alias("ranges"))
 
 
-def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+def _with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """All ``docs`` with their ranges, or null; joined alike each time, so that Spark shuffles the texts only once."""
     same = F.col("id").eqNullSafe(F.col("key_id")) & (_mark() == F.col("mark"))
-    return docs.join(ranges, same, how).select("id", "text", "ranges")
+    return docs.join(ranges, same, "left").select("id", "text", "ranges")
+
 
+def _later_windows(place: np.ndarray, text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For windows at ``starts`` of ``text``: which of them equal one with a smaller ``place``, as (later, others)."""
+    by = np.argsort(place, kind="stable")
+    order, new = sort_positions(np.frombuffer(text, np.uint8), starts[by], WIDTH)
+    earliest = np.minimum.reduceat(order, np.flatnonzero(new))
+    later = order != earliest[np.cumsum(new) - 1]
+    return by[order[later]], by[order[~later]]
 
-def edge_windows(docs: DataFrame, edges: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``(id, at)`` of the windows in ``edges`` that start somewhere earlier too.
 
-    Each task sorts the windows of its documents and hands on the earliest of equal ones.
+def edge_contexts(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, at, count, meet, context)``: the bytes around each edge, to be sorted with those of equal ``meet``.
+
+    Windows of crowded anchors that this task finds earlier itself come without context.
     """
     id_type = docs.schema["id"].dataType.simpleString()
+    names = ["id", "at", "count", "meet", "context"]
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py() for t in batch.column(1).cast(pa.binary())]
-            ids, marks = batch.column(0).to_pylist(), np.array([crc32(t) >> 1 for t in texts], np.int64)
-            begins = np.cumsum([0, *map(len, texts)])
-            docs_of, starts = [], []
-            for i, ranges in enumerate(batch.column(2).to_pylist()):
-                for r in ranges:
-                    starts.append(np.arange(r["first"], r["first"] + r["count"]))
-                    docs_of.append(np.full(r["count"], i))
-            if not starts:
-                continue
-            doc, start = np.concatenate(docs_of), np.concatenate(starts)
-            rank = np.empty(len(ids), np.int64)
-            rank[sorted(range(len(ids)), key=lambda i: (ids[i] is not None, ids[i] or 0, marks[i]))] = np.arange(len(ids))
-            by = np.lexsort((start, rank[doc]))
-            doc, start = doc[by], start[by]
-            text = b"".join(texts)
-            order, new = sort_positions(np.frombuffer(text, np.uint8), begins[doc] + start, width)
-            group = np.cumsum(new) - 1
-            earliest = np.minimum.reduceat(order, np.flatnonzero(new))
-            later = order != earliest[group]
-            doc, start = doc[order], start[order]
-            digests = [None if gone else xxh3_128_digest(text[p : p + width]) for p, gone in zip((begins[doc] + start).tolist(), later.tolist())]
-            columns = [batch.column(0).take(pa.array(doc)), pa.array((marks[doc] << 32) + start), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "at", "window"])
-
-    sorted_ = _with_ranges(docs, _per_document(edges, "first", "count"), "inner").mapInArrow(sort, f"id {id_type}, at long, window binary")
-    sorted_ = cut(sorted_)
-    same = Window.partitionBy("window")
-    met = sorted_.filter("window IS NOT NULL").withColumn("earliest", F.min(F.struct("id", "at")).over(same))
-    return met.filter(F.struct("id", "at") > F.col("earliest")).select("id", "at").union(sorted_.filter("window IS NULL").select("id", "at"))
+            docs_of, at, count, meet, context, crowd, marks = [], [], [], [], [], [], []
+            for i, (text, ranges) in enumerate(zip(batch.column(1).cast(pa.binary()), batch.column(2).to_pylist())):
+                data = text.as_py() if ranges else b""
+                marks.append(crc32(data) >> 1)
+                for r in ranges or ():
+                    said = data[r["first"] : r["first"] + r["count"] - 1 + WIDTH]
+                    if r["crowded"]:
+                        crowd += [(i, (marks[i] << 32) + r["first"] + k, said[k : k + WIDTH]) for k in range(r["count"])]
+                    else:
+                        for column, value in zip((docs_of, at, count, meet, context), (i, (marks[i] << 32) + r["first"], r["count"], r["anchor"], said)):
+                            column.append(value)
+            if crowd:
+                rank = _corpus_order(batch.column(0), np.array(marks))
+                place = np.array([(rank[i] << 32) + (p & 0xFFFFFFFF) for i, p, _ in crowd])
+                later, others = _later_windows(place, b"".join(w for *_, w in crowd), np.arange(len(crowd)) * WIDTH)
+                for group, settled in ((later, True), (others, False)):
+                    for i, p, window in (crowd[k] for k in group.tolist()):
+                        docs_of.append(i)
+                        at.append(p)
+                        count.append(1)
+                        meet.append(p if settled else xxh3_64_intdigest(window) - (1 << 63))
+                        context.append(None if settled else window)
+            types = pa.int64(), pa.int32(), pa.int64(), pa.binary()
+            columns = [batch.column(0).take(pa.array(docs_of, pa.int64())), *map(pa.array, (at, count, meet, context), types)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    crowded = edges.groupBy("anchor").agg(F.count("*").alias("edges")).filter(F.col("edges") > CROWDED)
+    marked = edges.join(crowded, "anchor", "left").withColumn("crowded", F.col("edges").isNotNull())
+    ranges = _per_document(marked, "first", "count", "anchor", "crowded")
+    return _with_ranges(docs, ranges).mapInArrow(gather, f"id {id_type}, at long, count int, meet long, context binary")
+
+
+def earlier_windows(contexts: DataFrame, tasks: int) -> DataFrame:
+    """``(id, at, count)`` of the windows in ``contexts`` that start somewhere earlier too."""
+    id_type = contexts.schema["id"].dataType.simpleString()
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if len(b)]
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows).combine_chunks()
+        at, count = table["at"].to_numpy(), table["count"].to_numpy().astype(np.int64)
+        texts = table["context"].to_pylist()
+        ids = table["id"].combine_chunks()
+        rank = _corpus_order(ids, at)
+        open_ = np.flatnonzero([t is not None for t in texts])
+        later = np.zeros((0, 2), np.int64)
+        if len(open_):
+            row = np.repeat(open_, count[open_])
+            step = np.arange(len(row)) - np.repeat(np.cumsum(count[open_]) - count[open_], count[open_])
+            begins = np.cumsum([0, *(len(texts[i]) for i in open_[:-1])])
+            starts = np.repeat(begins, count[open_]) + step
+            found, _ = _later_windows((rank[row] << 22) + step, b"".join(texts[i] for i in open_), starts)
+            found.sort()
+            later = np.column_stack([row[found], step[found]])
+        settled = np.flatnonzero([t is None for t in texts])
+        later = np.concatenate([later, np.column_stack([settled, np.zeros_like(settled)])])
+        if len(later):
+            head = np.flatnonzero(np.append(True, (later[1:, 0] != later[:-1, 0]) | (later[1:, 1] != later[:-1, 1] + 1)))
+            row, step = later[head].T
+            size = np.diff(np.append(head, len(later)))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(at[row] + step), pa.array(size, pa.int32())], names=["id", "at", "count"])
+
+    return contexts.repartition(tasks, "meet").mapInArrow(sort, f"id {id_type}, at long, count int")
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,9 +266,10 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     first = F.col("at").bitwiseAND((1 << 32) - 1)
-    runs = cut(repeated_runs(texts)).withColumn("first", first)
-    windows = edge_windows(texts, runs.filter(F.col("state") == EDGE))
-    gone = runs.filter(F.col("state") == COPY).select("id", "at", "first", "count").union(windows.select("id", "at", first, F.lit(1)))
+    runs = written(repeated_runs(texts)).withColumn("first", first)
+    edges = runs.filter(F.col("state") == EDGE)
+    windows = earlier_windows(edge_contexts(texts, edges), edges.count() // EDGES_PER_SORT + 1)
+    gone = runs.filter(F.col("state") == COPY).select("id", "at", "first", "count").union(windows.select("id", "at", first, "count"))
     id_type = texts.schema["id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,4 +292,4 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             yield pa.RecordBatch.from_arrays(columns, names=[id_col, "n_bytes", "spans", "kept"])
 
     schema = f"`{id_col}` {id_type}, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-    return _with_ranges(texts, _per_document(gone, "first", "count"), "left").mapInArrow(remove, schema)
+    return _with_ranges(texts, _per_document(gone, "first", "count")).mapInArrow(remove, schema)
