@@ -35,7 +35,7 @@ def epoch_millis(raw: Column) -> Column:
     notation and out-of-range values give null instead of failing the job.
     """
     millis = F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast("long"))
-    return F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), millis)
+    return F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
 
 
 def millis_to_timestamp(millis: Column) -> Column:

@@ -47,8 +47,8 @@ def gap_fill(observed: DataFrame, id_col: str, step_col: str, value_cols: Sequen
 
     def filled(v: str) -> Column:
         v0, v1 = F.col(f"_v0_{v}"), F.col(f"_v1_{v}")
-        slope = (v1 - v0) / (F.col("_s1") - F.col("_s0")).cast("double")
-        return F.when(is_observed, v0).otherwise(slope * (F.col(step_col) - F.col("_s0")).cast("double") + v0)
+        passed, apart = F.col(step_col) - F.col("_s0"), F.col("_s1") - F.col("_s0")
+        return F.when(is_observed, v0).otherwise(v0 + (v1 - v0) * passed / apart)
 
     return grid.select(id_col, step_col, is_observed.alias("observed"), "first_step",
                        *[filled(v).alias(v) for v in value_cols], *carry)

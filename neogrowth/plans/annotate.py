@@ -39,9 +39,6 @@ FLAG_VISITS = {"RCIU": BIRTH_VISIT, "RCEU": ADMISSION_VISIT}
 FLAG_MEASURES = {"Peso": "AC_Peso", "Talla": "AC_Talla", "PC": "AC_PC"}
 FLAG_COLUMNS = [f"{prefix}_{suffix}" for prefix in FLAG_VISITS for suffix in FLAG_MEASURES]
 
-WEEKLY_BANDS_COLUMNS = (["Paciente_ID", "Semana", "AC_Peso", "AC_PC", "AC_Talla", "AC_EG_Dias", "AC_Num"]
-                        + [f"{m}_{part}" for m in BANDED_MEASURES for part in ("color", "min", "max")])
-
 
 def curve_sex(sex: Column) -> Column:
     """The patient's sex code when curves exist for it, else null (no curve applies)."""
@@ -68,40 +65,30 @@ def with_curves(df: DataFrame, catalogue: DataFrame, standard: Column, sex: Colu
 
 # ---------------------------------------------------------------- flags
 
-def growth_flags(cohort: DataFrame, eligible: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One row per eligible patient: ``Paciente_ID`` and the six restriction flags, never null.
+def patient_flags(valid: DataFrame, eligible: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Eligible patients with their columns followed by the six restriction flags, never null.
 
-    ``RCIU_*`` (birth) and ``RCEU_*`` (admission) are true when some cohort
+    ``RCIU_*`` (birth) and ``RCEU_*`` (admission) are true when some valid
     measurement at that visit is strictly below the Fenton 10th percentile for
     the patient's sex and that exact day, whatever the age.  Weight is compared
-    in kg.  No curve row, or a sex without curves, gives false.
+    in kg.  No curve row, or a sex without curves, gives false.  Every eligible
+    patient has valid measurements at both visits, so the inner join keeps all.
     """
-    visits = list(FLAG_VISITS.values())
     # "Some row below p10 on that day" equals "the day's minimum is below p10".
-    lowest = (cohort.filter(F.col("AC_Num").isin(*visits))
+    lowest = (valid.filter(F.col("AC_Num").isin(*FLAG_VISITS.values()))
               .groupBy("Paciente_ID", "AC_Num", "AC_EG_Dias")
               .agg(*[F.min(c).alias(c) for c in FLAG_MEASURES.values()]))
-    sexes = eligible.select("Paciente_ID", curve_sex(F.col("Iden_Sexo")).alias("_sex"))
-    rows = with_curves(lowest.join(sexes, "Paciente_ID"), catalogue,
-                       F.lit("fenton"), F.col("_sex"), F.col("AC_EG_Dias"))
+    rows = with_curves(lowest.join(eligible, "Paciente_ID"), catalogue,
+                       F.lit("fenton"), curve_sex(F.col("Iden_Sexo")), F.col("AC_EG_Dias"))
 
     def below_p10(measure_col: str) -> Column:
         value = grams_to_kg(F.col(measure_col)) if measure_col == "AC_Peso" else F.col(measure_col)
         return value < F.col(MEASURES[measure_col]).getField("p10")
 
-    per_patient = rows.groupBy("Paciente_ID").agg(*[
-        F.bool_or(F.coalesce((F.col("AC_Num") == F.lit(visit)) & below_p10(col), F.lit(False)))
-        .alias(f"{prefix}_{suffix}")
-        for prefix, visit in FLAG_VISITS.items() for suffix, col in FLAG_MEASURES.items()
-    ])
-    joined = eligible.select("Paciente_ID").join(per_patient, "Paciente_ID", "left")
-    return joined.select("Paciente_ID", *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in FLAG_COLUMNS])
-
-
-def patient_flags(cohort: DataFrame, eligible: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Eligible patients with their columns followed by the six restriction flags."""
-    return eligible.join(growth_flags(cohort, eligible, catalogue), "Paciente_ID", "left").select(
-        *eligible.columns, *FLAG_COLUMNS)
+    about = F.first(F.struct(*eligible.columns)).alias("about")  # the same on all rows of a patient
+    flags = [F.bool_or(F.coalesce((F.col("AC_Num") == F.lit(visit)) & below_p10(col), F.lit(False))).alias(f"{prefix}_{suffix}")
+             for prefix, visit in FLAG_VISITS.items() for suffix, col in FLAG_MEASURES.items()]
+    return rows.groupBy("Paciente_ID").agg(about, *flags).select("about.*", *FLAG_COLUMNS)
 
 
 # ---------------------------------------------------------------- weekly series
@@ -181,7 +168,7 @@ def with_band_positions(banded: DataFrame, measures=BANDED_MEASURES, missing_cur
     def position(m: str) -> Column:
         curve = F.col(MEASURES[m])
         pos = F.when(F.col("sex").isNotNull(), band_position(F.col(m), curve, F.col("standard")))
-        return F.when(curve.isNotNull(), pos) if missing_curve == "null" else pos
+        return F.when(curve.getField("des_0").isNotNull(), pos) if missing_curve == "null" else pos
 
     return banded.withColumns({f"_pos_{m}": position(m) for m in measures})
 
@@ -251,3 +238,35 @@ def classify_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: Dat
         F.col("p.value").alias("value"), band.getField("band_min").alias("band_min"),
         band.getField("band_max").alias("band_max"),
     )
+
+
+# ---------------------------------------------------------------- z-scores
+
+def _zscore(value: Column, curve: Column) -> Column:
+    """The z-score of ``value`` between the standard-deviation lines of ``curve``.
+
+    It is linear between neighbouring lines, and the outermost slopes go on beyond them.  Missing
+    lines are left out; without two lines, or with lines that do not ascend, the result is null.
+    """
+    lines = F.filter(F.array(*[F.struct(F.lit(float(i - 3)).alias("z"), curve.getField(line).alias("at"))
+                               for i, line in enumerate(CURVE_LINES)]), lambda p: p["at"].isNotNull())
+    pairs = F.arrays_zip(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))).alias("low"),
+                         F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("high"))
+    ascending = F.forall(pairs, lambda p: p["low"]["at"] < p["high"]["at"])
+    reached = F.size(F.filter(pairs, lambda p: p["low"]["at"] <= value))
+    pair = F.get(pairs, F.greatest(reached, F.lit(1)) - 1)
+    low, high = pair["low"], pair["high"]
+    z = low["z"] + (high["z"] - low["z"]) * (value - low["at"]) / (high["at"] - low["at"])
+    return F.when(value.isNotNull() & ~F.isnan(value) & ascending, z)
+
+
+def zscores_at_birth(births: DataFrame, sexes: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each birth row's weight, length and head size as z-scores on the Fenton lines of its exact day.
+
+    ``sexes`` holds ``Paciente_ID`` and ``Iden_Sexo``.  A score is null without the value, the age, a sex with
+    curves or a curve row for the day.
+    """
+    rows = with_curves(births.join(sexes, "Paciente_ID"), catalogue, F.lit("fenton"), curve_sex(F.col("Iden_Sexo")), F.col("AC_EG_Dias"))
+    value = {"AC_Peso": grams_to_kg(F.col("AC_Peso"))}
+    return rows.select("Paciente_ID", "AC_EG_Dias", *[
+        _zscore(value.get(m, F.col(m)), F.col(MEASURES[m])).alias(f"Z_{name}") for name, m in FLAG_MEASURES.items()])

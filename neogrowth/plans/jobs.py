@@ -17,17 +17,14 @@ from pyspark.sql import functions as F
 from neogrowth.operators.keys import mark_ambiguous_keys
 from neogrowth.plans import annotate, normalise, validate
 from neogrowth.plans.pipeline import Pipeline
+from neogrowth.sources.inputs import Inputs
 from neogrowth.sources.staging import read_stage_tables, stage_path, write_stage_tables
 
-STAGE1_TABLES = ("measurements", "patient_key_check", "patients", "enrich_key_check", "patients_enriched",
-                 "cleaning_audit")
-STAGE2_TABLES = ("curve_catalogue", "patient_flags", "validation_audit", "rule_counts", "weekly_bands")
-
 SERIES_ORDER = ["Paciente_ID", "AC_EG_Dias"]
 
 
-def run_normalise_stage(spark: SparkSession, tables_folder: str, out_folder: str) -> dict[str, str]:
-    """Stage 1: read the raw tables of ``tables_folder`` and write the four stage-1 tables under ``out_folder``.
+def run_normalise_stage(spark: SparkSession, tables: str | Inputs, out_folder: str) -> dict[str, str]:
+    """Stage 1: read the raw ``tables`` (their folder, or loaded inputs) and write the four stage-1 tables under ``out_folder``.
 
     The key-checked patient rows (``patient_key_check``, with an ``ambiguous``
     flag) and the sheet-joined patients (``enrich_key_check``, with the number
@@ -35,7 +32,7 @@ def run_normalise_stage(spark: SparkSession, tables_folder: str, out_folder: str
     and the audit, so the documents are scanned three times in all
     (measurements, patients, null audit) and the sheet once.
     """
-    p = Pipeline(spark, tables_folder)
+    p = Pipeline(spark, "", tables) if isinstance(tables, Inputs) else Pipeline(spark, tables)
     paths = write_stage_tables({"measurements": p.measurements}, out_folder)
     checked = mark_ambiguous_keys(normalise.patient_rows(p.docs, p.code_docs), normalise.BUSINESS_KEY)
     paths |= write_stage_tables({"patient_key_check": checked}, out_folder)
@@ -66,9 +63,8 @@ def run_annotate_stage(spark: SparkSession, stage_folder: str, catalogue: DataFr
     catalogue = spark.read.parquet(paths["curve_catalogue"])
     valid = validate.filter_valid_measurements(measurements)
     eligible = validate.filter_eligible_patients(patients, valid)
-    cohort = validate.cohort_measurements(valid, eligible)
 
-    paths |= write_stage_tables({"patient_flags": annotate.patient_flags(cohort, eligible, catalogue)}, out_folder)
+    paths |= write_stage_tables({"patient_flags": annotate.patient_flags(valid, eligible, catalogue)}, out_folder)
     flagged = spark.read.parquet(paths["patient_flags"])
     eligible_read = flagged.select(*patients.columns)
 

@@ -1,8 +1,8 @@
 """The two stages assembled over one input folder as lazy DataFrames.
 
 ``Pipeline`` builds each intermediate once per instance and hands out the
-DataFrames that the stage jobs write and the reports read.  Nothing is
-computed until an action runs.
+DataFrames that the stage jobs write and the reports read.  Only the enriched
+patients are computed at once; all else waits for an action.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from neogrowth.operators.timeseries import gap_fill
 from neogrowth.plans import annotate, normalise, validate
+from neogrowth.session import shared_folder
 from neogrowth.sources.curves import curve_catalogue
 from neogrowth.sources.inputs import Inputs, load_inputs
 from neogrowth.sources.workbooks import typed_sheet
@@ -65,9 +66,11 @@ class Pipeline:
     def patients(self) -> DataFrame:
         return self.patient_tables.patients
 
-    @property
+    @cached_property
     def patients_enriched(self) -> DataFrame:
-        return self.enriched_tables.patients
+        """The enriched patients, computed once and kept in the shared folder: most of stage 2 joins them several times."""
+        shared_folder(self.spark)
+        return self.enriched_tables.patients.checkpoint()
 
     @cached_property
     def key_drops(self) -> DataFrame:
@@ -96,7 +99,7 @@ class Pipeline:
 
     @cached_property
     def patient_flags(self) -> DataFrame:
-        return annotate.patient_flags(self.cohort, self.eligible, self.catalogue)
+        return annotate.patient_flags(self.valid, self.eligible, self.catalogue)
 
     @cached_property
     def weekly_grid(self) -> DataFrame:

@@ -23,7 +23,7 @@ from neogrowth.plans.jobs import read_weekly_bands, run_annotate_stage, run_norm
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.session import job_folder
 from neogrowth.sources.curves import curve_catalogue
-from neogrowth.sources.inputs import load_inputs
+from neogrowth.sources.inputs import file_status, load_inputs, table_path
 from neogrowth.sources.staging import read_stage_tables, write_stage_tables
 from neogrowth.sources.workbooks import sheet_without_sentinels, typed_keys, typed_sheet
 from neogrowth.streaming.measurements import run_measurement_stream
@@ -53,9 +53,8 @@ def scan_curves(spark: SparkSession, folder: str) -> DataFrame:
 def stage_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write measurements and enriched patients to Parquet folders and return the reloaded measurements."""
     p = _p(spark, folder)
-    out = job_folder(spark, "stage_tables", folder)
-    write_stage_tables({"measurements": p.measurements, "patients_enriched": p.patients_enriched}, out)
-    return read_stage_tables(spark, out, ["measurements"])["measurements"]
+    reloaded = _saved(spark, "stage_tables", folder, measurements=p.measurements, patients_enriched=p.patients_enriched)
+    return reloaded["measurements"]
 
 
 def stream_measurements(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +65,10 @@ def stream_measurements(spark: SparkSession, folder: str) -> DataFrame:
     done by calling ``run_measurement_stream`` again on the same folders.
     """
     out = f"{job_folder(spark, 'stream_measurements', folder)}/{uuid.uuid4().hex}"
-    run_measurement_stream(spark, folder, f"{out}/sink", f"{out}/checkpoints", glob="patient_docs*.parquet")
+    source, glob = table_path(spark, folder, "patient_docs"), "*.parquet"
+    if file_status(spark, source) == "file":  # a stream watches a folder
+        source, _, glob = source.rpartition("/")
+    run_measurement_stream(spark, source, f"{out}/sink", f"{out}/checkpoints", glob)
     return spark.read.parquet(f"{out}/sink/measurements")
 
 
@@ -116,32 +118,42 @@ def parse_epoch_date(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("ts", parse_date(F.col("raw")))
 
 
-def _kept(pair: tuple[DataFrame, DataFrame]) -> DataFrame:
-    return pair[0]
+def _saved(spark: SparkSession, job: str, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``tables`` written to the job's own folder and read back."""
+    out = job_folder(spark, job, folder)
+    write_stage_tables(tables, out)
+    return read_stage_tables(spark, out, tables)
+
+
+def _audited(spark: SparkSession, job: str, folder: str, pair: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The complete records; the dropped ones are written to the job's cleaning audit."""
+    kept, dropped = pair
+    _saved(spark, job, folder, cleaning_audit=dropped)
+    return kept
 
 
 def extract_newborn_exam(spark: SparkSession, folder: str) -> DataFrame:
-    return _kept(normalise.extract_newborn_exam(load_inputs(spark, folder).patient_docs))
+    return _audited(spark, "extract_newborn_exam", folder, normalise.extract_newborn_exam(load_inputs(spark, folder).patient_docs))
 
 
 def extract_hospital_stay(spark: SparkSession, folder: str) -> DataFrame:
-    return _kept(normalise.extract_hospital_stay(load_inputs(spark, folder).patient_docs))
+    return _audited(spark, "extract_hospital_stay", folder, normalise.extract_hospital_stay(load_inputs(spark, folder).patient_docs))
 
 
 def extract_visits(spark: SparkSession, folder: str) -> DataFrame:
-    return _kept(normalise.extract_visits(load_inputs(spark, folder).patient_docs))
+    return _audited(spark, "extract_visits", folder, normalise.extract_visits(load_inputs(spark, folder).patient_docs))
 
 
 def extract_gestational_age(spark: SparkSession, folder: str) -> DataFrame:
-    return _kept(normalise.extract_gestational_age(load_inputs(spark, folder).patient_docs))
+    return _audited(spark, "extract_gestational_age", folder, normalise.extract_gestational_age(load_inputs(spark, folder).patient_docs))
 
 
 def extract_identity(spark: SparkSession, folder: str) -> DataFrame:
-    return _kept(normalise.extract_identity(load_inputs(spark, folder).patient_docs))
+    return _audited(spark, "extract_identity", folder, normalise.extract_identity(load_inputs(spark, folder).patient_docs))
 
 
 def extract_identity_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return _kept(normalise.extract_identity_codes(load_inputs(spark, folder).code_docs))
+    return _audited(spark, "extract_identity_codes", folder, normalise.extract_identity_codes(load_inputs(spark, folder).code_docs))
 
 
 # ---------------------------------------------------------------- sheet cells
@@ -196,7 +208,7 @@ def drop_ambiguous_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).cleaning_audit
+    return _saved(spark, "audit_cleaning", folder, cleaning_audit=_p(spark, folder).cleaning_audit)["cleaning_audit"]
 
 
 def normalise_stage(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,15 +239,20 @@ def drop_orphan_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).cohort
+    """Valid measurements of eligible patients; the patients, the audit and the rule counts are written beside them."""
+    p = _p(spark, folder)
+    audit = _saved(spark, "validate_cohort", folder, validation_audit=p.validation_audit)["validation_audit"]
+    tables = {"measurements": p.cohort, "patients": p.eligible, "rule_counts": validate.rule_counts(audit)}
+    return _saved(spark, "validate_cohort", folder, **tables)["measurements"]
 
 
 def audit_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).validation_audit
+    return _saved(spark, "audit_validation", folder, validation_audit=_p(spark, folder).validation_audit)["validation_audit"]
 
 
 def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.rule_counts(_p(spark, folder).validation_audit)
+    counts = validate.rule_counts(_p(spark, folder).validation_audit)
+    return _saved(spark, "rejection_counts", folder, rule_counts=counts)["rule_counts"]
 
 
 def flag_rciu(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +264,7 @@ def flag_rceu(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).patient_flags
+    return _saved(spark, "patient_flags", folder, patient_flags=_p(spark, folder).patient_flags)["patient_flags"]
 
 
 def week_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +334,7 @@ def sort_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def annotate_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Run both stages (writing all tables) and return the written weekly bands in order."""
-    stage1 = job_folder(spark, "normalise_stage", folder)
+    stage1 = job_folder(spark, "annotate_stage_inputs", folder)
     run_normalise_stage(spark, folder, stage1)
     inputs = load_inputs(spark, folder)
     catalogue = curve_catalogue(inputs.curve_zscores, inputs.curve_percentiles)
@@ -381,3 +398,10 @@ def orphan_code_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])
            and getattr(globals()[name], "__module__", None) == __name__]
+
+
+def zscore_at_birth(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth weight, length and head size of every patient as z-scores."""
+    p = _p(spark, folder)
+    sexes = p.docs.select("Paciente_ID", F.col("Identificacion.Iden_Sexo").alias("Iden_Sexo"))
+    return annotate.zscores_at_birth(normalise.birth_measurements(p.docs), sexes, p.catalogue)

@@ -39,11 +39,11 @@ week_both AS (
 weekly_grid AS (
     SELECT Paciente_ID, Semana, first_week, w0 = Semana AS observed,
         CASE WHEN w0 = Semana THEN peso0
-             ELSE (peso1 - peso0) / CAST(w1 - w0 AS DOUBLE) * CAST(Semana - w0 AS DOUBLE) + peso0 END AS AC_Peso,
+             ELSE peso0 + (peso1 - peso0) * CAST(Semana - w0 AS DOUBLE) / CAST(w1 - w0 AS DOUBLE) END AS AC_Peso,
         CASE WHEN w0 = Semana THEN pc0
-             ELSE (pc1 - pc0) / CAST(w1 - w0 AS DOUBLE) * CAST(Semana - w0 AS DOUBLE) + pc0 END AS AC_PC,
+             ELSE pc0 + (pc1 - pc0) * CAST(Semana - w0 AS DOUBLE) / CAST(w1 - w0 AS DOUBLE) END AS AC_PC,
         CASE WHEN w0 = Semana THEN talla0
-             ELSE (talla1 - talla0) / CAST(w1 - w0 AS DOUBLE) * CAST(Semana - w0 AS DOUBLE) + talla0 END AS AC_Talla
+             ELSE talla0 + (talla1 - talla0) * CAST(Semana - w0 AS DOUBLE) / CAST(w1 - w0 AS DOUBLE) END AS AC_Talla
     FROM week_both
 ),
 weekly_series AS (

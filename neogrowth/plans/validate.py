@@ -5,8 +5,6 @@ One pass, not a fixed point: removing measurements never re-tests patients.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,9 +95,9 @@ def patient_rule_failures() -> list[tuple[str, Column]]:
 
 def filter_eligible_patients(patients: DataFrame, valid: DataFrame) -> DataFrame:
     """Patients whose sex is not 3 (null and other codes pass) with both a valid birth and a valid admission measurement."""
-    flagged = patients.join(existence_flags(patients, valid), "Paciente_ID", "left")
-    eligible = ~F.col("Iden_Sexo").eqNullSafe(F.lit(3)) & F.col("has_valid_birth") & F.col("has_valid_admission")
-    return flagged.filter(eligible).select(*patients.columns)
+    visits = valid.filter(F.col("AC_Num").isin(BIRTH_VISIT, ADMISSION_VISIT)).groupBy("Paciente_ID")
+    both = visits.agg(F.min("AC_Num").alias("first"), F.max("AC_Num").alias("last")).filter("first < last")
+    return patients.filter(~F.col("Iden_Sexo").eqNullSafe(F.lit(3))).join(both, "Paciente_ID", "left_semi").select(*patients.columns)
 
 
 def drop_orphan_measurements(valid: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -142,21 +140,3 @@ def rule_counts(audit: DataFrame) -> DataFrame:
     counts = audit.agg(*[F.count_if(F.col("rule") == F.lit(rule)).alias(rule) for _, rule in ALL_RULES])
     stacked = ", ".join(f"'{src}', '{rule}', `{rule}`" for src, rule in ALL_RULES)
     return counts.selectExpr(f"stack({len(ALL_RULES)}, {stacked}) as (source_table, rule, failed)")
-
-
-@dataclass(frozen=True)
-class Cohort:
-    """Stage-2 validation results."""
-
-    measurements: DataFrame
-    patients: DataFrame
-    audit: DataFrame
-    counts: DataFrame
-
-
-def validate_cohort(measurements: DataFrame, patients: DataFrame) -> Cohort:
-    """Valid measurements of eligible patients, with the eligible patients, the audit and the rule counts."""
-    valid = filter_valid_measurements(measurements)
-    eligible = filter_eligible_patients(patients, valid)
-    audit = validation_audit(measurements, patients, eligible)
-    return Cohort(cohort_measurements(valid, eligible), eligible, audit, rule_counts(audit))

@@ -34,12 +34,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: the session's ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run) is a fresh local folder
-    created and set as the checkpoint folder.
+    Only when a local session names none is a fresh local folder created and set
+    as the checkpoint folder; on a cluster each machine would write to its own disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not folder:
         folder = tempfile.mkdtemp(prefix="neogrowth-")
         spark.sparkContext.setCheckpointDir(folder)
@@ -48,5 +50,6 @@ def shared_folder(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder under the shared folder for one job's outputs from one input folder."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source if ":/" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/neogrowth/{job}/{digest}"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,53 +12,46 @@ from neogrowth.sources.schemas import CURVE_PERCENTILES, CURVE_ZSCORES, SHEET_CE
 
 @dataclass(frozen=True)
 class Inputs:
-    """Raw inputs: patient documents, code documents, feeding-sheet cells and the two curve tables."""
+    """Raw inputs: patient documents, code documents, feeding-sheet cells and, for stage 2, the two curve tables."""
 
     patient_docs: DataFrame
     code_docs: DataFrame
     feeding_sheet: DataFrame
-    curve_zscores: DataFrame
-    curve_percentiles: DataFrame
+    curve_zscores: DataFrame | None = None
+    curve_percentiles: DataFrame | None = None
 
 
-def _table(folder: str, name: str) -> str:
-    plain = os.path.join(folder, name)
-    with_suffix = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" not in folder and not os.path.exists(with_suffix) and os.path.exists(plain):
-        return plain
-    return with_suffix
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the table ``name`` of ``folder`` lies: ``name.parquet``, or ``name`` where only that exists.
 
+    Either may be a file or a folder of part files, on any file system that Spark knows.
+    """
+    paths = [f"{folder.rstrip('/')}/{name}{suffix}" for suffix in (".parquet", "")]
+    found = [p for p in paths if file_status(spark, p)]
+    return (found or paths)[0]
 
-def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when its scan yields fewer partitions than the cluster has cores.
 
-    A document export held in one file (or one row group) is read by a single
-    task, which would then do all per-document work alone.  Large exports come
-    in many files and are left as scanned, so no shuffle is added at scale.
-    The keys identify a row (document id, or workbook and row), so the spread
-    is even and repeatable.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+def file_status(spark: SparkSession, path: str) -> str | None:
+    """``"folder"``, ``"file"`` or None for what lies at ``path``."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return None
+    return "folder" if files.getFileStatus(where).isDirectory() else "file"
 
 
-def load_inputs(spark: SparkSession, folder: str, spread: bool = True) -> Inputs:
+def load_inputs(spark: SparkSession, folder: str) -> Inputs:
     """Read ``patient_docs``, ``code_docs``, ``feeding_sheet``, ``curve_zscores`` and ``curve_percentiles``.
 
     Each table is a Parquet file or folder named after it inside ``folder``.
-    With ``spread``, document and sheet tables scanned as too few partitions are spread
-    over the cluster first (see ``spread_small_scan``).
     """
-    docs = read_patient_docs(spark, _table(folder, "patient_docs"))
-    codes = read_code_docs(spark, _table(folder, "code_docs"))
-    sheet = spark.read.schema(SHEET_CELLS).parquet(_table(folder, "feeding_sheet"))
-    if spread:
-        docs, codes = spread_small_scan(docs, "Paciente_ID"), spread_small_scan(codes, "Paciente_ID")
-        sheet = spread_small_scan(sheet, "workbook", "sheet_row")
+    docs = read_patient_docs(spark, table_path(spark, folder, "patient_docs"))
+    codes = read_code_docs(spark, table_path(spark, folder, "code_docs"))
+    sheet = spark.read.schema(SHEET_CELLS).parquet(table_path(spark, folder, "feeding_sheet"))
     return Inputs(
         patient_docs=docs,
         code_docs=codes,
         feeding_sheet=sheet,
-        curve_zscores=spark.read.schema(CURVE_ZSCORES).parquet(_table(folder, "curve_zscores")),
-        curve_percentiles=spark.read.schema(CURVE_PERCENTILES).parquet(_table(folder, "curve_percentiles")),
+        curve_zscores=spark.read.schema(CURVE_ZSCORES).parquet(table_path(spark, folder, "curve_zscores")),
+        curve_percentiles=spark.read.schema(CURVE_PERCENTILES).parquet(table_path(spark, folder, "curve_percentiles")),
     )

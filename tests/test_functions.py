@@ -16,13 +16,13 @@ def _one(spark, expr, rows, schema):
 
 def test_epoch_text_parsing(spark):
     raws = ["1613148710000", "-1", "", "NaN", "2021-02-12T16:51:50Z", "1.6131487e+12", "1613148710000.0",
-            "9223372036854", "9223372036855", "-9223372036855", "99999999999999999999", None, " 1", "+1"]
+            "9223372036854", "9223372036855", "-9223372036855", "99999999999999999999", None, " 1", "+1", "-9223372036854775808"]
     got = _one(spark, parse_epoch_date(F.col("raw")), [(r,) for r in raws], "raw string")
     assert got[0] == dt.datetime(2021, 2, 12, 16, 51, 50)
     assert got[1] == dt.datetime(1969, 12, 31, 23, 59, 59, 999000)
     assert got[2:7] == [None] * 5
     assert got[7] is not None
-    assert got[8:] == [None] * 6
+    assert got[8:] == [None] * 7
 
 
 def test_parsing_ignores_session_time_zone(spark):

@@ -34,6 +34,10 @@ def test_scans_read_only_needed_fields(pipeline):
 
 def test_measurements_scan_documents_once(pipeline):
     plan = _plan(pipeline.measurements)
-    # One scan; the only exchange allowed spreads a one-file export over the cores.
     assert plan.count("FileScan") == 1
-    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") <= 1
+    assert "Exchange" not in plan
+
+
+def test_flags_scan_documents_few_times(pipeline):
+    plan = pipeline.patient_flags._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<_id:struct<$oid:string>,Identificacion") <= 3
