@@ -9,9 +9,13 @@ points with no curve row, are ``outlier_pos``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Thresholds = Mapping[str, list[str]]
+
 # Band lines of each growth standard, lowest first: Fenton curves give -3..+3
 # standard deviations, WHO curves -2..+2.
 BAND_THRESHOLDS: dict[str, list[str]] = {
@@ -19,9 +23,11 @@ BAND_THRESHOLDS: dict[str, list[str]] = {
     "who": ["des_2Neg", "des_1Neg", "des_0", "des_1", "des_2"],
 }
 
+# The same lines between the outlier fences, which set outliers apart from extreme but possible values.
+FENCED_THRESHOLDS = {name: ["outlier_neg", *lines, "outlier_pos"] for name, lines in BAND_THRESHOLDS.items()}
+
 # Chart colour of each band, keyed by "<lower line>_<upper line>", and of the
-# two outlier ends.  Some keys are never produced by the default lines; they
-# apply when the outlier fences are added to the line list.
+# two outlier ends.  WHO curves have no colours for the bands next to the fences.
 BAND_PALETTE: dict[str, dict[str, str]] = {
     "fenton": {
         "outlier_neg": "#ff7402",
@@ -38,12 +44,10 @@ BAND_PALETTE: dict[str, dict[str, str]] = {
     "who": {
         "outlier_neg": "#bd8f5d",
         "outlier_pos": "#bd8f5d",
-        "des_3Neg_des_2Neg": "#bd5d79",
         "des_2Neg_des_1Neg": "#749eb8",
         "des_1Neg_des_0": "#73bc90",
         "des_0_des_1": "#73bc90",
         "des_1_des_2": "#749eb8",
-        "des_2_des_3": "#bd5d79",
     },
 }
 
@@ -53,7 +57,12 @@ OUTLIER_FENCE_SD = 5
 BAND_TYPE = "struct<color:string,band_min:string,band_max:string>"
 
 
-def band_position(value: Column, curve: Column, standard: Column) -> Column:
+def _line(curve: Column, name: str) -> Column:
+    low, high = outlier_fences(curve.getField("des_0"), curve.getField("des_1"))
+    return {"outlier_neg": low, "outlier_pos": high}.get(name, curve.getField(name))
+
+
+def band_position(value: Column, curve: Column, standard: Column, thresholds: Thresholds = BAND_THRESHOLDS) -> Column:
     """Index of the first band line strictly above ``value`` (0 is below the first line).
 
     Equals the number of lines for points at or over the last line and for a
@@ -62,10 +71,10 @@ def band_position(value: Column, curve: Column, standard: Column) -> Column:
     compute it once and look up labels and colours from it.
     """
     result = None
-    for name, lines in BAND_THRESHOLDS.items():
+    for name, lines in thresholds.items():
         chain = None
         for i, line in enumerate(lines):
-            test = value < curve.getField(line)
+            test = value < _line(curve, line)
             chain = F.when(test, F.lit(i)) if chain is None else chain.when(test, F.lit(i))
         chain = chain.otherwise(F.lit(len(lines)))
         result = (F.when(standard == F.lit(name), chain) if result is None
@@ -73,30 +82,30 @@ def band_position(value: Column, curve: Column, standard: Column) -> Column:
     return result
 
 
-def _labels(standard: str) -> tuple[list, list, list]:
-    lines, palette = BAND_THRESHOLDS[standard], BAND_PALETTE[standard]
+def _labels(standard: str, lines: list[str]) -> tuple[list, list, list]:
+    palette = BAND_PALETTE[standard]
     lows = ["outlier_neg"] + lines[:-1] + [None]
     highs = [None] + lines[1:] + ["outlier_pos"]
-    colors = ([palette["outlier_neg"]] + [palette[f"{lo}_{hi}"] for lo, hi in zip(lines, lines[1:])]
+    colors = ([palette["outlier_neg"]] + [palette.get(f"{lo}_{hi}") for lo, hi in zip(lines, lines[1:])]
               + [palette["outlier_pos"]])
     return colors, lows, highs
 
 
-def _lookup(position: Column, standard: Column, which: int) -> Column:
+def _lookup(position: Column, standard: Column, thresholds: Thresholds, which: int) -> Column:
     result = None
-    for name in BAND_THRESHOLDS:
-        table = F.array(*[F.lit(v).cast("string") for v in _labels(name)[which]])
+    for name, lines in thresholds.items():
+        table = F.array(*[F.lit(v).cast("string") for v in _labels(name, lines)[which]])
         branch = F.get(table, position)
         result = (F.when(standard == F.lit(name), branch) if result is None
                   else result.when(standard == F.lit(name), branch))
     return result
 
 
-def band_labels(position: Column, standard: Column) -> Column:
-    """``struct(color, band_min, band_max)`` of a band position under a standard."""
-    return F.struct(_lookup(position, standard, 0).alias("color"),
-                    _lookup(position, standard, 1).alias("band_min"),
-                    _lookup(position, standard, 2).alias("band_max"))
+def band_labels(position: Column, standard: Column, thresholds: Thresholds = BAND_THRESHOLDS) -> Column:
+    """``struct(color, band_min, band_max)`` of a band position found with the same ``thresholds``."""
+    return F.struct(_lookup(position, standard, thresholds, 0).alias("color"),
+                    _lookup(position, standard, thresholds, 1).alias("band_min"),
+                    _lookup(position, standard, thresholds, 2).alias("band_max"))
 
 
 def band_struct(value: Column, curve: Column, standard: Column) -> Column:

@@ -51,8 +51,8 @@ def drop_ambiguous_keys(df: DataFrame, keys: Sequence[str],
 
 
 def flag_by_existence(entities: DataFrame, facts: DataFrame, id_col: str,
-                      flags: dict[str, Column]) -> DataFrame:
-    """One row per ``entities`` row: ``id_col`` and, per flag, whether any fact row of that id satisfies its predicate.
+                      flags: dict[str, Column], carry: Sequence[str] = ()) -> DataFrame:
+    """One row per ``entities`` row: ``id_col``, the columns ``carry`` and, per flag, whether any fact row of that id satisfies its predicate.
 
     Facts are reduced per id with partial aggregation before the join, so a
     busy id costs one row per task.  Flags are never null: no fact row, or
@@ -61,5 +61,5 @@ def flag_by_existence(entities: DataFrame, facts: DataFrame, id_col: str,
     per_id = facts.groupBy(id_col).agg(*[
         F.bool_or(F.coalesce(predicate, F.lit(False))).alias(name) for name, predicate in flags.items()
     ])
-    joined = entities.select(id_col).join(per_id, id_col, "left")
-    return joined.select(id_col, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in flags])
+    joined = entities.select(id_col, *carry).join(per_id, id_col, "left")
+    return joined.select(id_col, *carry, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in flags])

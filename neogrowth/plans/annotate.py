@@ -11,10 +11,12 @@ joined once for all three measures, broadcast behind a row-count check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neogrowth.functions.bands import band_labels, band_position
+from neogrowth.functions.bands import BAND_THRESHOLDS, Thresholds, band_labels, band_position, outlier_fences
 from neogrowth.functions.numbers import grams_to_kg, week_bucket, week_start_day
 from neogrowth.operators.dimension import join_dimension
 from neogrowth.operators.timeseries import gap_fill, period_mean
@@ -154,7 +156,8 @@ def banded_series(series: DataFrame, catalogue: DataFrame) -> DataFrame:
 MISSING_CURVE_CHOICES = ("outlier_pos", "null")
 
 
-def with_band_positions(banded: DataFrame, measures=BANDED_MEASURES, missing_curve: str = "outlier_pos") -> DataFrame:
+def with_band_positions(banded: DataFrame, measures=BANDED_MEASURES, missing_curve: str = "outlier_pos",
+                        thresholds: Thresholds = BAND_THRESHOLDS) -> DataFrame:
     """Add ``_pos_<measure>``: the band position of each measure (null when no curve applies).
 
     Computed in its own projection so that the colour and both labels are
@@ -167,7 +170,7 @@ def with_band_positions(banded: DataFrame, measures=BANDED_MEASURES, missing_cur
 
     def position(m: str) -> Column:
         curve = F.col(MEASURES[m])
-        pos = F.when(F.col("sex").isNotNull(), band_position(F.col(m), curve, F.col("standard")))
+        pos = F.when(F.col("sex").isNotNull(), band_position(F.col(m), curve, F.col("standard"), thresholds))
         return F.when(curve.getField("des_0").isNotNull(), pos) if missing_curve == "null" else pos
 
     return banded.withColumns({f"_pos_{m}": position(m) for m in measures})
@@ -188,19 +191,24 @@ def attach_bands(banded: DataFrame, missing_curve: str = "outlier_pos") -> DataF
     )
 
 
-def annotate_bands_long(banded: DataFrame, missing_curve: str = "outlier_pos") -> DataFrame:
-    """One row per weekly point and measure: ``Paciente_ID, Semana, measure, standard, value, color, band_min, band_max``."""
-    positioned = with_band_positions(banded, missing_curve=missing_curve)
+def annotate_bands_long(banded: DataFrame, missing_curve: str = "outlier_pos",
+                        thresholds: Thresholds = BAND_THRESHOLDS, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per weekly point and measure: ``Paciente_ID, Semana, measure, standard, value, color, band_min, band_max``.
+
+    The columns ``carry`` of ``banded`` follow.
+    ``thresholds`` names the band lines of each standard; ``FENCED_THRESHOLDS`` adds the outlier fences.
+    """
+    positioned = with_band_positions(banded, missing_curve=missing_curve, thresholds=thresholds)
     points = F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_pos_{m}").alias("pos"))
         for m in BANDED_MEASURES
     ])
-    exploded = positioned.select("Paciente_ID", "Semana", "standard", F.explode(points).alias("p"))
-    band = band_labels(F.col("p.pos"), F.col("standard"))
+    exploded = positioned.select("Paciente_ID", "Semana", "standard", *carry, F.explode(points).alias("p"))
+    band = band_labels(F.col("p.pos"), F.col("standard"), thresholds)
     return exploded.select(
         "Paciente_ID", "Semana", F.col("p.measure").alias("measure"), "standard",
         F.col("p.value").alias("value"), band.getField("color").alias("color"),
-        band.getField("band_min").alias("band_min"), band.getField("band_max").alias("band_max"),
+        band.getField("band_min").alias("band_min"), band.getField("band_max").alias("band_max"), *carry,
     )
 
 
@@ -270,3 +278,38 @@ def zscores_at_birth(births: DataFrame, sexes: DataFrame, catalogue: DataFrame)
     value = {"AC_Peso": grams_to_kg(F.col("AC_Peso"))}
     return rows.select("Paciente_ID", "AC_EG_Dias", *[
         _zscore(value.get(m, F.col(m)), F.col(MEASURES[m])).alias(f"Z_{name}") for name, m in FLAG_MEASURES.items()])
+
+
+def zscore_change(banded: DataFrame, birth_scores: DataFrame) -> DataFrame:
+    """``Paciente_ID, measure, z_birth, z_term, change`` for the weekly points of ``banded`` (one week per patient).
+
+    ``birth_scores`` comes from ``zscores_at_birth``.  Where either score is null, so is the change.
+    """
+    scores = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"Z_{name}").alias("z_birth"),
+                                _zscore(F.col(m), F.col(MEASURES[m])).alias("z_term")) for name, m in FLAG_MEASURES.items()])
+    rows = banded.join(birth_scores.drop("AC_EG_Dias"), "Paciente_ID", "left").select("Paciente_ID", F.inline(scores))
+    return rows.withColumn("change", F.col("z_term") - F.col("z_birth"))
+
+
+# ---------------------------------------------------------------- implausible measurements
+
+def screen_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``cohort`` with ``reason``: why a measurement is implausible on its own day, or null.
+
+    ``beyond_curves``: older than the last day of the WHO curves, as after a mistyped year.
+    ``outside_fences``: weight, length or head size lies beyond an outlier fence of that day.  Without a
+    curve row for the day or the patient's sex, a value passes.
+    """
+    last_day = catalogue.filter("standard = 'who'").agg(F.max("days")).first()[0]
+    sexes = eligible.select("Paciente_ID", curve_sex(F.col("Iden_Sexo")).alias("_sex"))
+    day = F.col("AC_EG_Dias")
+    rows = with_curves(cohort.join(sexes, "Paciente_ID"), catalogue, curve_standard(day), F.col("_sex"), day)
+
+    def outside(m: str) -> Column:
+        value = grams_to_kg(F.col(m)) if m == "AC_Peso" else F.col(m)
+        low, high = outlier_fences(F.col(MEASURES[m]).getField("des_0"), F.col(MEASURES[m]).getField("des_1"))
+        return F.coalesce((value < low) | (value >= high), F.lit(False))
+
+    any_outside = outside("AC_Peso") | outside("AC_Talla") | outside("AC_PC")
+    reason = F.when(day > F.lit(last_day), "beyond_curves").when(any_outside, "outside_fences")
+    return rows.select(*cohort.columns, reason.alias("reason"))

@@ -3,8 +3,9 @@
 Stage 1 writes ``measurements``, ``patients``, ``patients_enriched`` and
 ``cleaning_audit``; stage 2 reads the first and third back and writes
 ``patient_flags``, ``validation_audit``, ``rule_counts`` and ``weekly_bands``.
-Every write replaces the folder's contents, so rerunning a stage on the same
-inputs gives the same tables and a stopped run can simply be started again.
+Every run writes new table folders and readers take the newest complete one, so
+rerunning a stage on the same inputs gives the same tables and a stopped run can
+simply be started again.
 Written tables are read back where later steps need them, which cuts lineage:
 a lost executor only costs recomputation back to the last written table.
 """
@@ -18,7 +19,7 @@ from neogrowth.operators.keys import mark_ambiguous_keys
 from neogrowth.plans import annotate, normalise, validate
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.sources.inputs import Inputs
-from neogrowth.sources.staging import read_stage_tables, stage_path, write_stage_tables
+from neogrowth.sources.staging import read_stage_tables, write_stage_tables
 
 SERIES_ORDER = ["Paciente_ID", "AC_EG_Dias"]
 
@@ -81,4 +82,4 @@ def run_annotate_stage(spark: SparkSession, stage_folder: str, catalogue: DataFr
 
 def read_weekly_bands(spark: SparkSession, out_folder: str) -> DataFrame:
     """The written weekly bands, in patient and age order."""
-    return spark.read.parquet(stage_path(out_folder, "weekly_bands")).orderBy(*SERIES_ORDER)
+    return read_stage_tables(spark, out_folder, ["weekly_bands"])["weekly_bands"].orderBy(*SERIES_ORDER)

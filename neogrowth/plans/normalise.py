@@ -20,7 +20,6 @@ from neogrowth.functions.missing import first_missing, is_missing
 from neogrowth.operators.audit import drop_nulls_audited
 from neogrowth.operators.keys import drop_ambiguous_keys
 from neogrowth.sources.schemas import SHEET_KEYS, SHEET_VARIABLES, VISIT
-from neogrowth.sources.workbooks import typed_sheet
 
 # Audit names of the extractions, and the columns each one requires, in blame order.
 NEWBORN = ("ExamenRecienNacido", ["ERN_Talla", "ERN_PC"])
@@ -439,27 +438,3 @@ def cleaning_audit(docs: DataFrame, code_docs: DataFrame, key_drops: DataFrame)
     dups = key_drops.select("source_table", F.lit("duplicate").alias("reason"),
                             F.lit(None).cast("string").alias("column_name"), "Paciente_ID")
     return nulls.unionByName(dups)
-
-
-# ---------------------------------------------------------------- stage
-
-@dataclass(frozen=True)
-class NormalisedTables:
-    """Lazily defined stage-1 outputs."""
-
-    measurements: DataFrame
-    patients: DataFrame
-    patients_enriched: DataFrame
-    cleaning_audit: DataFrame
-
-
-def normalise(docs: DataFrame, code_docs: DataFrame, sheet_cells: DataFrame) -> NormalisedTables:
-    """Stage 1 as one set of lazy DataFrames over the three raw inputs."""
-    patient_tables = build_patients(docs, code_docs)
-    enriched = enrich_patients(patient_tables.patients, typed_sheet(sheet_cells))
-    return NormalisedTables(
-        measurements=build_measurements(docs),
-        patients=patient_tables.patients,
-        patients_enriched=enriched.patients,
-        cleaning_audit=cleaning_audit(docs, code_docs, dropped_for_keys(patient_tables, enriched)),
-    )

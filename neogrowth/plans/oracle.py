@@ -85,6 +85,9 @@ ORACLE_FILES: dict[str, tuple[tuple[str, ...], str]] = {
     "missing_curve_days": (LOOKUP, "missing_curve_days"),
     "patient_growth_summary": (STAGE_TWO, "patient_growth_summary"),
     "weekly_growth_velocity": (STAGE_TWO, "weekly_growth_velocity"),
+    "patient_attrition": (STAGE_TWO, "patient_attrition"),
+    "bands_with_fences": (BANDS_LONG, "bands_with_fences"),
+    "screened_weekly_series": (STAGE_TWO, "screened_weekly_series"),
 }
 
 

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from neogrowth.functions.bands import FENCED_THRESHOLDS
 from neogrowth.functions.bands import outlier_fences as fences
 from neogrowth.functions.dates import epoch_millis_text, parse_epoch_date as parse_date
 from neogrowth.functions.numbers import grams_to_kg as to_kg
@@ -24,7 +25,7 @@ from neogrowth.plans.pipeline import Pipeline
 from neogrowth.session import job_folder
 from neogrowth.sources.curves import curve_catalogue
 from neogrowth.sources.inputs import file_status, load_inputs, table_path
-from neogrowth.sources.staging import read_stage_tables, write_stage_tables
+from neogrowth.sources.staging import write_stage_tables
 from neogrowth.sources.workbooks import sheet_without_sentinels, typed_keys, typed_sheet
 from neogrowth.streaming.measurements import run_measurement_stream
 
@@ -121,8 +122,7 @@ def parse_epoch_date(spark: SparkSession, folder: str) -> DataFrame:
 def _saved(spark: SparkSession, job: str, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """``tables`` written to the job's own folder and read back."""
     out = job_folder(spark, job, folder)
-    write_stage_tables(tables, out)
-    return read_stage_tables(spark, out, tables)
+    return {name: spark.read.parquet(path) for name, path in write_stage_tables(tables, out).items()}
 
 
 def _audited(spark: SparkSession, job: str, folder: str, pair: tuple[DataFrame, DataFrame]) -> DataFrame:
@@ -346,8 +346,7 @@ def annotate_stage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def band_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
-    return reports.band_distribution(p.bands_long, p.eligible)
+    return reports.band_distribution(annotate.annotate_bands_long(_p(spark, folder).banded, carry=["sex"]))
 
 
 def restriction_prevalence_by_site(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,8 +376,7 @@ def feeding_by_restriction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_percentile_curves(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
-    return reports.cohort_percentile_curves(p.weekly_bands, p.eligible)
+    return reports.cohort_percentile_curves(_p(spark, folder).banded)
 
 
 def sheet_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,12 +394,40 @@ def orphan_code_docs(spark: SparkSession, folder: str) -> DataFrame:
     return reports.orphan_code_docs(inputs.code_docs, inputs.patient_docs)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])
-           and getattr(globals()[name], "__module__", None) == __name__]
+def _birth_scores(p: Pipeline) -> DataFrame:
+    sexes = p.docs.select("Paciente_ID", F.col("Identificacion.Iden_Sexo").alias("Iden_Sexo"))
+    return annotate.zscores_at_birth(normalise.birth_measurements(p.docs), sexes, p.catalogue)
 
 
 def zscore_at_birth(spark: SparkSession, folder: str) -> DataFrame:
     """Birth weight, length and head size of every patient as z-scores."""
+    return _birth_scores(_p(spark, folder))
+
+
+def zscore_change_to_term(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each infant rose or fell against the Fenton curves between birth and week 40."""
     p = _p(spark, folder)
-    sexes = p.docs.select("Paciente_ID", F.col("Identificacion.Iden_Sexo").alias("Iden_Sexo"))
-    return annotate.zscores_at_birth(normalise.birth_measurements(p.docs), sexes, p.catalogue)
+    return annotate.zscore_change(p.banded.filter(F.col("Semana") == reports.TERM_WEEK), _birth_scores(p))
+
+
+def bands_with_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly bands in long form, with the outlier fences as outermost lines."""
+    return annotate.annotate_bands_long(_p(spark, folder).banded, thresholds=FENCED_THRESHOLDS)
+
+
+def patient_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every patient document leaves the study, or that it is eligible; counts per step are written beside it."""
+    p = _p(spark, folder)
+    rows = reports.patient_attrition(p.docs, p.patient_tables.dropped, p.enriched_tables.dropped, p.patients_enriched, p.valid)
+    written = _saved(spark, "patient_attrition", folder, patient_attrition=rows)["patient_attrition"]
+    _saved(spark, "patient_attrition", folder, step_counts=written.groupBy("step", "reason").agg(F.count("*").alias("patients")))
+    return written
+
+
+def screened_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly series without implausible measurements, which are written to a quarantine table with their reason."""
+    p = _p(spark, folder)
+    screened = annotate.screen_measurements(p.cohort, p.eligible, p.catalogue)
+    rows = _saved(spark, "screened_weekly_series", folder, screened_measurements=screened)["screened_measurements"]
+    _saved(spark, "screened_weekly_series", folder, quarantine=rows.filter("reason IS NOT NULL"))
+    return annotate.weekly_series(rows.filter("reason IS NULL"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from neogrowth.plans import normalise, validate
 from neogrowth.plans.annotate import BANDED_MEASURES, FLAG_COLUMNS
 from neogrowth.sources.schemas import CURVE_LINES, SHEET_VARIABLES
 
@@ -20,12 +21,13 @@ COHORT_QUANTILES = (0.1, 0.5, 0.9)
 PERCENTILE_ACCURACY = 10_000
 
 
-def band_distribution(bands_long: DataFrame, sexes: DataFrame) -> DataFrame:
-    """Weekly points per (standard, sex, measure, week, band) for patients with sex 1 or 2; null labels form groups."""
-    rows = bands_long.join(sexes.select("Paciente_ID", F.col("Iden_Sexo").alias("sex"))
-                           .filter(F.col("sex").isin(1, 2)), "Paciente_ID")
-    return (rows.groupBy("standard", "sex", "measure", "Semana", "band_min", "band_max")
-            .agg(F.count(F.lit(1)).alias("points"), F.count_distinct("Paciente_ID").alias("patients")))
+def band_distribution(bands_long: DataFrame) -> DataFrame:
+    """Weekly points per (standard, sex, measure, week, band) for patients with sex 1 or 2; null labels form groups.
+
+    ``bands_long`` carries ``sex``.  A patient has one point per week and measure, so points count patients too.
+    """
+    groups = bands_long.filter("sex IS NOT NULL").groupBy("standard", "sex", "measure", "Semana", "band_min", "band_max")
+    return groups.agg(F.count("*").alias("points")).withColumn("patients", F.col("points"))
 
 
 def restriction_prevalence_by_site(flags: DataFrame) -> DataFrame:
@@ -105,10 +107,9 @@ def feeding_by_restriction(flags: DataFrame) -> DataFrame:
     )
 
 
-def cohort_percentile_curves(banded_wide: DataFrame, sexes: DataFrame) -> DataFrame:
-    """Approximate 10th, 50th and 90th cohort percentiles per sex, measure and week (weight in kg)."""
-    rows = banded_wide.join(sexes.select("Paciente_ID", F.col("Iden_Sexo").alias("sex"))
-                            .filter(F.col("sex").isin(1, 2)), "Paciente_ID")
+def cohort_percentile_curves(banded: DataFrame) -> DataFrame:
+    """Approximate 10th, 50th and 90th cohort percentiles per sex (1 or 2), measure and week (weight in kg)."""
+    rows = banded.filter("sex IS NOT NULL")
     points = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in BANDED_MEASURES])
     long = rows.select("sex", "Semana", F.explode(points).alias("p")).select("sex", "Semana", "p.*")
     q = long.groupBy("sex", "measure", "Semana").agg(
@@ -159,3 +160,22 @@ def weekly_growth_velocity(series: DataFrame) -> DataFrame:
         ((F.col("AC_Talla") - prev["AC_Talla"]) * F.lit(7.0) / days).alias("length_cm_week"),
         ((F.col("AC_PC") - prev["AC_PC"]) * F.lit(7.0) / days).alias("head_cm_week"),
     )
+
+
+def patient_attrition(docs: DataFrame, first_pass: DataFrame, second_pass: DataFrame, patients: DataFrame,
+                      valid: DataFrame) -> DataFrame:
+    """For every patient document, the ``step`` at which it is lost and the ``reason``, or step ``eligible``.
+
+    A document without a complete identity names its first missing column.  ``first_pass`` and ``second_pass``
+    hold the patients dropped for a repeated business key, ``patients`` those that are left; each of them fails
+    a validation rule or is eligible.  The four groups share no patient, so they need no join.
+    """
+    nothing = F.lit(None).cast("string").alias("reason")
+    fields = normalise.document_fields(docs).filter(F.col("identity_missing").isNotNull())
+    unidentified = fields.select("Paciente_ID", F.lit(normalise.IDENTITY[0]).alias("step"), F.col("identity_missing").alias("reason"))
+    repeated = [rows.select("Paciente_ID", F.lit(name).alias("step"), nothing).distinct() for name, rows in (
+        (normalise.PATIENTS_KEY_PASS, first_pass), (normalise.ENRICHED_KEY_PASS, second_pass))]
+    failed = F.coalesce(*[F.when(condition, F.lit(rule)) for rule, condition in validate.patient_rule_failures()])
+    judged = validate.existence_flags(patients, valid, ["Iden_Sexo"]).select("Paciente_ID", failed.alias("reason"))
+    step = F.when(F.col("reason").isNull(), "eligible").otherwise("validation")
+    return unidentified.union(repeated[0]).union(repeated[1]).union(judged.select("Paciente_ID", step.alias("step"), "reason"))

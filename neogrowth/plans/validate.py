@@ -5,6 +5,8 @@ One pass, not a fixed point: removing measurements never re-tests patients.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,13 +77,13 @@ def filter_valid_measurements(measurements: DataFrame) -> DataFrame:
     return measurements.filter(is_valid_measurement())
 
 
-def existence_flags(patients: DataFrame, valid: DataFrame) -> DataFrame:
+def existence_flags(patients: DataFrame, valid: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per patient: whether some valid measurement exists at birth (visit 0) and at admission (visit 1)."""
     visits = valid.filter(F.col("AC_Num").isin(BIRTH_VISIT, ADMISSION_VISIT))
     return flag_by_existence(patients, visits, "Paciente_ID", {
         "has_valid_birth": F.col("AC_Num") == BIRTH_VISIT,
         "has_valid_admission": F.col("AC_Num") == ADMISSION_VISIT,
-    })
+    }, carry)
 
 
 def patient_rule_failures() -> list[tuple[str, Column]]:
@@ -116,8 +118,7 @@ def validation_audit(measurements: DataFrame, patients: DataFrame, eligible: Dat
     Rules are evaluated on the unfiltered inputs, so a row appears once per
     rule it fails and repeated rows repeat.
     """
-    flags = existence_flags(patients, filter_valid_measurements(measurements))
-    patient_rows = patients.select("Paciente_ID", "Iden_Sexo").join(flags, "Paciente_ID", "left")
+    patient_rows = existence_flags(patients, filter_valid_measurements(measurements), ["Iden_Sexo"])
     patient_fails = F.array_compact(F.array(*[
         F.when(_holds(cond), F.lit(name)) for name, cond in patient_rule_failures()]))
     by_patient = patient_rows.select(

@@ -75,3 +75,29 @@ def test_weekly_growth_velocity(pipeline):
     assert rows[30].weight_g_kg_day is None
     assert rows[31].weight_g_kg_day == pytest.approx(1000 * math.log(1250 / 1050) / 7)
     assert rows[33].length_cm_week == pytest.approx(1.5) and rows[33].head_cm_week == pytest.approx(1.0)
+
+
+def test_zscore_change(pipeline):
+    from neogrowth.plans import annotate, normalise
+
+    sexes = pipeline.docs.selectExpr("Paciente_ID", "Identificacion.Iden_Sexo")
+    birth = annotate.zscores_at_birth(normalise.birth_measurements(pipeline.docs), sexes, pipeline.catalogue)
+    rows = {r.measure: r for r in annotate.zscore_change(pipeline.banded.filter("Semana = 33"), birth).collect()}
+    # 1.0 kg lies 0.1 below the lowest line, where lines are 0.15 apart; 1.65 kg is halfway between +1 and +2.
+    assert rows["AC_Peso"].z_birth == pytest.approx(-3 - 0.1 / 0.15)
+    assert rows["AC_Peso"].z_term == pytest.approx(1.5)
+    assert rows["AC_Peso"].change == pytest.approx(4.5 + 0.1 / 0.15)
+    assert rows["AC_Talla"].change is None and rows["AC_PC"].change is None  # no curves for them
+
+
+def test_cohort_percentiles_are_exact_ranks_within_the_allowed_error(spark):
+    from neogrowth.plans.reports import PERCENTILE_ACCURACY, cohort_percentile_curves
+
+    n = 20_000
+    rows = spark.range(1, n + 1).selectExpr(
+        "1L AS sex", "40L AS Semana", "id / 1000D AS AC_Peso", "double(id) AS AC_Talla", "double(-id) AS AC_PC")
+    found = {r.measure: r for r in cohort_percentile_curves(rows.union(rows.selectExpr("NULL", "Semana", "9D", "9D", "9D"))).collect()}
+    error = n / PERCENTILE_ACCURACY + 1
+    assert {r.n for r in found.values()} == {n}
+    assert [found["AC_Talla"][q] for q in ("p10", "p50", "p90")] == pytest.approx([2_000, 10_000, 18_000], abs=error)
+    assert [found["AC_PC"][q] for q in ("p10", "p50", "p90")] == pytest.approx([-18_000, -10_000, -2_000], abs=error)

@@ -98,3 +98,11 @@ def test_stage_tables_round_trip_and_overwrite(spark, scratch):
     assert back.schema == m.schema
     norm = lambda rows: sorted(tuple("NaN" if isinstance(x, float) and x != x else x for x in r) for r in rows)
     assert norm(back.collect()) == norm(m.collect())
+
+
+def test_a_rerun_leaves_earlier_tables_readable_and_an_unfinished_one_does_not_count(spark, scratch):
+    write_stage_tables({"numbers": spark.range(3)}, scratch)
+    first = read_stage_tables(spark, scratch, ["numbers"])["numbers"]
+    write_stage_tables({"numbers": spark.range(5)}, scratch)
+    os.makedirs(os.path.join(scratch, "numbers", "run=99990101T000000000000-stopped"))
+    assert (first.count(), read_stage_tables(spark, scratch, ["numbers"])["numbers"].count()) == (3, 5)
