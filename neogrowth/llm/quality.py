@@ -9,7 +9,7 @@ are calibrated on held-out labels and combined into one.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import repeat
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,9 @@ from xxhash import xxh32_intdigest
 
 from neogrowth.llm.tables import free_name
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 21
+# Bytes of a word whose start counts as a feature too: inflected and compound words share it.
+STEMS = (4, 5, 6, 7)
 WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 # Documents a model is fitted on, at most: labelled ones, and unlabelled ones for the exchange.
 LABELLED_SAMPLE, POOL_SAMPLE = 10_000, 4_000
@@ -29,13 +31,21 @@ SURE = 0.98
 # Standard errors from the average at which a feature counts.
 TELLING = 5.0
 # Documents below this probability of being fit for training are rejected.
-KEEP_FROM = 0.3
+KEEP_FROM = 0.5
+
+# The buckets of the text's size in words, which always count: a short text has few words to speak for it.
+SIZES = [xxh32_intdigest(b"words=%d" % i) % BUCKETS for i in range(8)]
 
 
 def text_features(text: bytes) -> np.ndarray:
-    """Hash buckets of the distinct lower-cased words."""
-    words = set(text.lower().translate(WORD).split())
-    return np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)) % BUCKETS
+    """Hash buckets of the distinct lower-cased words, of their beginnings, and of how often a word repeats the one before."""
+    words = text.lower().translate(WORD).split()
+    found = set(words)
+    longer = [w for w in found if len(w) > STEMS[0]]
+    found.update(w[:n] + b"-" for n in STEMS for w in longer if len(w) > n)
+    found.add(b"repeats=%d" % (10 * sum(map(eq, words, words[1:])) // (len(words) + 1)))
+    found.add(b"words=%d" % min(7, len(words).bit_length()))
+    return np.fromiter(map(xxh32_intdigest, found), np.uint32, len(found)) % BUCKETS
 
 
 def page_features(text: bytes, lang: str | None, source: str | None) -> np.ndarray:
@@ -45,6 +55,8 @@ def page_features(text: bytes, lang: str | None, source: str | None) -> np.ndarr
     upper, lower, digits = letters[65:91].sum(), letters[97:123].sum(), letters[48:58].sum()
     marks = letters[33:48].sum() + letters[58:65].sum() + letters[91:97].sum() + letters[123:127].sum()
     spaces = letters[32] + 1
+    codes = np.frombuffer(text, np.uint8)
+    doubled = np.bincount(codes[1:][codes[1:] == codes[:-1]], minlength=256)[33:48].sum()
     figures = {
         "source": source,
         "lang": lang,
@@ -52,6 +64,7 @@ def page_features(text: bytes, lang: str | None, source: str | None) -> np.ndarr
         "upper": int(20 * upper / (upper + lower + 1)),
         "marks": int(40 * marks / size),
         "marks a word": int(4 * marks / spaces),
+        "doubled marks": int(20 * doubled / spaces),
         "digits": int(20 * digits / size),
         "word length": int(size / spaces),
         "lines": int(200 * letters[10] / size),
@@ -80,14 +93,18 @@ def fit(rows: list[np.ndarray], target: np.ndarray, steps: int = 120, ridge: flo
     count = np.bincount(ids, minlength=BUCKETS)
     excess = np.bincount(ids, target[row], minlength=BUCKETS) - share * count
     telling = np.abs(excess) > TELLING * np.sqrt(count * share * (1 - share) + 1)
-    ids, row = ids[telling[ids]], row[telling[ids]]
-    weights, seen = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
+    telling[SIZES] = True
+    used = np.flatnonzero(telling)
+    row, ids = row[telling[ids]], np.searchsorted(used, ids[telling[ids]])
+    weights, seen = np.zeros(len(used) + 1), np.full(len(used) + 1, 1e-8)
     for _ in range(steps):
         wrong = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[ids], minlength=len(rows)) + weights[-1], -30, 30))) - target
-        slope = np.append(np.bincount(ids, wrong[row], minlength=BUCKETS), wrong.sum()) / len(rows) + ridge * weights
+        slope = np.append(np.bincount(ids, wrong[row], minlength=len(used)), wrong.sum()) / len(rows) + ridge * weights
         seen += slope**2
         weights -= 0.3 * slope / np.sqrt(seen)
-    return weights
+    every = np.zeros(BUCKETS + 1)
+    every[np.append(used, BUCKETS)] = weights
+    return every
 
 
 def calibrate(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -149,7 +166,7 @@ def _features(docs: DataFrame, text_col: str) -> list:
 
 def _view_features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
     views = _views(texts, langs, sources)
-    packed = [pa.array((v.astype("<u2").tobytes() for v in view), pa.binary()) for view in views]
+    packed = [pa.array((v.astype("<u4").tobytes() for v in view), pa.binary()) for view in views]
     return pa.StructArray.from_arrays(packed, ["text", "page"])
 
 
@@ -181,7 +198,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "tex
     target = np.array([r[0] for r in rows], float)
     if {0.0, 1.0} - set(target):
         return None
-    text, page = ([np.frombuffer(r[1][i], "<u2").astype(np.uint32) for r in rows] for i in (0, 1))
+    text, page = ([np.frombuffer(r[1][i], "<u4") for r in rows] for i in (0, 1))
     order = np.random.default_rng(0).permutation(len(rows))
     return co_train([text[i] for i in order], [page[i] for i in order], target[order])
 
