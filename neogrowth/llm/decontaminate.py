@@ -71,10 +71,13 @@ def benchmark_windows(items: DataFrame, size: int = WINDOW_WORDS) -> tuple[DataF
 
 def possible_places(docs: DataFrame, keys: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with ``n_words`` and ``places`` for its last column, the text: where a looked-up shingle may stand, and the words around it."""
-    bits = np.zeros(MAP_BITS, bool)
-    bits[[r[0] for r in keys.select(F.pmod("shingle", F.lit(MAP_BITS))).distinct().collect()]] = True
+    slot = F.pmod("shingle", F.lit(MAP_BITS)) + 1  # Spark numbers the bits of its bitmaps from 1
+    maps = keys.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect()
+    bits = np.zeros((MAP_BITS // 32768, 4096), np.uint8)
+    for bucket, part in maps:
+        bits[bucket - 1] = np.frombuffer(part, np.uint8)
     sizes = [r[0] for r in keys.select("size").distinct().collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
     place = pa.struct([("shingle", pa.int64()), ("start", pa.int32()), ("before", pa.int32()), ("around", pa.string())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
