@@ -73,7 +73,7 @@ def page_features(text: bytes, lang: str | None, source: str | None) -> np.ndarr
 
 
 def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([*rows, np.zeros(0, np.uint32)]).astype(np.int64), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    return np.concatenate([*rows, np.zeros(0, np.uint32)]).view(np.int32), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
 
 
 def margins(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
