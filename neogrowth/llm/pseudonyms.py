@@ -21,8 +21,10 @@ PHONE = r"(?<![\w+])\+\d{1,3}[ -]\(?\d{3}\)?[ -]\d{3}[ -]\d{4}(?!\d)"
 CARD = r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w]|-\d)"
 DATE = r"(?<![\w/-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d)(?![\w/]|-\d)"
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
+PASSWORD = r"(?<!\w)password=\S+"
+ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 # CARD refers back to its separator, which is the first group of the whole pattern.
-ANY = "|".join((CARD, EMAIL, ADDRESS, PHONE, DATE, SECRET))
+ANY = "|".join((CARD, PASSWORD, EMAIL, ADDRESS, PHONE, DATE, SECRET, ACCESS_KEY))
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -116,15 +118,17 @@ def _date(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that matches ``ANY``; a value that fails its validation stays as it is.
 
-    Card numbers must pass the Luhn check and dates must exist.  E-mail addresses and long
-    hexadecimal secrets have no number to permute: a keyed hash in the same format replaces them.
+    Card numbers must pass the Luhn check and dates must exist.  E-mail addresses, passwords, access keys
+    and long hexadecimal secrets have no number to permute: a keyed hash in the same format replaces them.
     """
     hashed = F.sha2(F.concat(F.lit(f"{key}:"), F.lower(value)), 256)
     secret = F.left(hashed, F.length(value))
     return (
-        F.when(F.contains(value, F.lit("@")), F.concat(F.lit("user-"), F.left(hashed, F.lit(16)), F.lit("@example.com")))
+        F.when(F.startswith(value, F.lit("password=")), F.concat(F.lit("password="), F.left(hashed, F.length(value) - 9)))
+        .when(F.contains(value, F.lit("@")), F.concat(F.lit("user-"), F.left(hashed, F.lit(16)), F.lit("@example.com")))
         .when(F.startswith(value, F.lit("+")), _phone(value, key))
         .when(value.rlike(f"^(?:{SECRET})$"), F.when(value == F.upper(value), F.upper(secret)).otherwise(secret))
+        .when(F.startswith(value, F.lit("AKIA")), F.concat(F.lit("AKIA"), F.upper(F.left(hashed, F.lit(16)))))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(F.contains(value, F.lit(".")), _address(value, key))
         .otherwise(_card(value, key))
@@ -135,11 +139,11 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """``docs`` with the personal data in ``text_col`` replaced by pseudonyms; all else stays to the letter.
 
     Found are e-mail and IPv4 addresses, international phone numbers, valid card numbers,
-    dates from 1900 to 2099 and long hexadecimal secrets.  Null texts stay null.
+    dates from 1900 to 2099, ``password=`` settings, access keys and long hexadecimal secrets.  Null texts stay null.
     """
     text = F.col(text_col)
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     between = F.split(text, ANY, -1)
     new = F.concat(F.transform(found, lambda v: pseudonym(v, key)), F.array(F.lit("")))
     joined = F.concat_ws("", F.zip_with(between, new, lambda a, b: F.concat(a, b)))
-    return docs.withColumn(text_col, F.when(text.rlike("[0-9@]"), joined).otherwise(text))
+    return docs.withColumn(text_col, F.when(text.rlike("[0-9@=]|AKIA"), joined).otherwise(text))
