@@ -19,7 +19,7 @@ from xxhash import xxh32_intdigest
 
 from neogrowth.llm.tables import free_name
 
-BUCKETS = 1 << 21
+BUCKETS = 1 << 20
 # Bytes of a word whose start counts as a feature too: inflected and compound words share it.
 STEMS = (4, 5, 6, 7)
 WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -72,14 +72,9 @@ def page_features(text: bytes, lang: str | None, source: str | None) -> np.ndarr
     return np.array([xxh32_intdigest(f"{k}={v}".encode()) % BUCKETS for k, v in figures.items()], np.uint32)
 
 
-def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([*rows, np.zeros(0, np.uint32)]).view(np.int32), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
-
-
 def margins(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
     """The log-odds of each row of feature buckets; the last weight is the intercept."""
-    ids, row = _flat(rows)
-    return np.bincount(row, weights[ids], minlength=len(rows)) + weights[-1]
+    return np.array([weights[r].sum() for r in rows]) + weights[-1]
 
 
 def fit(rows: list[np.ndarray], target: np.ndarray, steps: int = 120, ridge: float = 1e-5) -> np.ndarray:
@@ -88,14 +83,16 @@ def fit(rows: list[np.ndarray], target: np.ndarray, steps: int = 120, ridge: flo
     Only buckets whose documents differ from the average by over ``TELLING`` standard errors take
     part; the many rare words would otherwise fit the sample's noise.
     """
-    ids, row = _flat(rows)
     share = np.clip(target.mean(), 1e-3, 1 - 1e-3)
-    count = np.bincount(ids, minlength=BUCKETS)
-    excess = np.bincount(ids, target[row], minlength=BUCKETS) - share * count
+    count, excess = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for features, label in zip(rows, target):  # one by one: all features at once would fill the driver
+        count[features] += 1
+        excess[features] += label - share
     telling = np.abs(excess) > TELLING * np.sqrt(count * share * (1 - share) + 1)
     telling[SIZES] = True
     used = np.flatnonzero(telling)
-    row, ids = row[telling[ids]], np.searchsorted(used, ids[telling[ids]])
+    found = [np.searchsorted(used, features[telling[features]]) for features in rows]
+    ids, row = np.concatenate(found), np.repeat(np.arange(len(rows)), [len(f) for f in found])
     weights, seen = np.zeros(len(used) + 1), np.full(len(used) + 1, 1e-8)
     for _ in range(steps):
         wrong = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[ids], minlength=len(rows)) + weights[-1], -30, 30))) - target
