@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from neogrowth.llm.tables import cut, free_name
+from neogrowth.llm.tables import cut, free_name, written
 
 # The split pattern and the special token that belong to the vocabulary file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -162,7 +162,7 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     kept = pieces.drop("sequence_id", "offset")
     row, rank, chunk, n, before, spot = (free_name(kept, c) for c in ("row", "rank", "chunk", "n", "before", "spot"))
-    rows = cut(kept.withColumn(row, F.monotonically_increasing_id()))
+    rows = written(kept.withColumn(row, F.monotonically_increasing_id()))
     sizes = cut(rows.groupBy("length").agg(F.count("*").alias(n)))  # a row for each length at most
     plan = sorted(plan_sequences({r[0]: r[1] for r in sizes.collect()}, capacity))
     lengths, ranks, firsts, offsets = np.array(plan, np.int64).reshape(-1, 4).T

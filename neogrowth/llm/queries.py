@@ -13,15 +13,15 @@ SHARDS = 40
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as pieces packed into sequences of 2048 tokens, with a checksum of each piece's tokens."""
-    return packed_pieces(read_table(spark, folder, "documents"))
+    """Where each piece of all documents lies in sequences of 2048 tokens, with a checksum of its tokens."""
+    packed = packed_pieces(read_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The packing of ``docs``; the token checksum is taken at once, so that tokens need not be kept."""
-    pieces = packing.tokenise(docs, SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
-    return packing.pack_sequences(digests, SEQUENCE_TOKENS)
+    """The pieces of ``docs`` with their tokens, a checksum of these, and their places in sequences of 2048 tokens."""
+    packed = packing.pack_sequences(packing.tokenise(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return packed.withColumn("ids_crc32", F.crc32("tokens"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
