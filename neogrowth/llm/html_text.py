@@ -7,7 +7,7 @@ or unclear block the label of the nearest decided block of its section.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -28,15 +28,25 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements whose content is never main text, and those whose content is not even text.
-FURNITURE = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template textarea title".split())
+FURNITURE = frozenset("aside button dialog footer form iframe menu nav noframes noscript object select svg template textarea title".split())
 SILENT = frozenset(["script", "style"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that mark page furniture.
+# Elements that an end tag of another kind inside them does not reach beyond.
+BOUNDS = BLOCKS | FURNITURE
+# Elements whose end tag may be missing: those that end where the next of a kind starts, unless a list or table lies between.
+ENDED_BY = {
+    "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
+    "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "tr": frozenset(["td", "th", "tr"]),
+}
+LISTS = frozenset("dl menu ol table ul".split())
+# Class names, ids and roles that mark page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notification "
     "pager pagination popup promo promotion related reply respond search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "subscribe toolbar widget "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav nav-menu "
+    "newsletter-signup page-footer related-articles related-posts share-buttons site-footer site-nav social-links social-share".split()
 )
 MAIN = frozenset(["article", "main"])
 PUNCTUATION = str.maketrans(dict.fromkeys(".,;:!?\"'()", " "))
@@ -53,14 +63,21 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page outside of its furniture."""
+    """Collects the blocks of a page outside of its furniture.
+
+    What looks like furniture is held back until it ends.  If an article or main element starts inside, it
+    is no furniture and its text counts like any other.  Only articles within articles, such as comments, do not prove that.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.links = self.articles = 0
-        self.skipped, self.depth = "", 0  # the furniture element that is open, and how deep its own kind is nested
+        self.open: list[str] = []
+        self.counts: Counter[str] = Counter()  # open elements of each kind
+        # Open furniture: its depth, the unfinished text before it with the linked part, and the blocks before it.
+        self.held: list[tuple[int, list[str], int, int]] = []
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers, which the base class counts here, are not needed
@@ -71,53 +88,100 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, self.linked, self.articles > 0))
         self.parts, self.linked = [], 0
 
+    def leave(self, depth: int) -> None:
+        """Ends the open elements from ``depth`` on, and drops those that are furniture."""
+        while len(self.open) > depth:
+            tag = self.open.pop()
+            self.counts[tag] -= 1
+            self.links -= tag == "a"
+            self.articles -= tag in MAIN
+            if self.held and self.held[-1][0] == len(self.open):
+                _, self.parts, self.linked, before = self.held.pop()
+                del self.blocks[before:]
+
+    def release(self) -> None:
+        """Keeps all open furniture, with the text before it as a block of its own."""
+        for _, parts, linked, before in reversed(self.held):
+            text = " ".join("".join(parts).split())
+            if text:
+                self.blocks.insert(before, Block(text, linked, self.articles > 0))
+        self.held.clear()
+
+    def end_unclosed(self, tag: str) -> None:
+        """Ends the paragraph, list item or table cell that cannot hold an element ``tag``."""
+        if self.counts["p"]:
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i] == "p":
+                    self.leave(i)
+                    break
+                if self.open[i] in BOUNDS:
+                    break
+        ended = ENDED_BY.get(tag, ())
+        if any(self.counts[t] for t in ended):
+            depth = len(self.open)
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i] in LISTS:
+                    break
+                if self.open[i] in ended:
+                    depth = i
+            self.leave(depth)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped == "p" and tag in BLOCKS:  # a paragraph ends where the next block starts
-            self.skipped = ""
-        if self.skipped:
-            self.depth += tag == self.skipped
-            return
         if tag in BLOCKS:
             self.flush()
-        if tag in SILENT or tag in FURNITURE or (tag == "header" and not self.articles) or (attrs and tag not in VOID and _is_furniture(tag, attrs)):
-            self.skipped, self.depth = tag, 1
-        elif tag == "a":
-            self.links += 1
-        elif tag == "br":
+            self.end_unclosed(tag)
+            self.flush()
+        if tag == "br":
             self.parts.append(" ")
-        elif tag in MAIN:
-            self.articles += 1
+        if tag in VOID:
+            return
+        if tag == "main" or (tag == "article" and not self.counts["article"]):
+            self.release()
+        elif tag in SILENT or tag in FURNITURE or (tag == "header" and not self.articles) or (attrs and _is_furniture(tag, attrs)):
+            self.held.append((len(self.open), self.parts, self.linked, len(self.blocks)))
+            self.parts, self.linked = [], 0
+        self.open.append(tag)
+        self.counts[tag] += 1
+        self.links += tag == "a"
+        self.articles += tag in MAIN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
         if tag in BLOCKS:
             self.flush()
-        if tag == "a" and self.links:
-            self.links -= 1
-        elif tag in MAIN and self.articles:
-            self.articles -= 1
+        if self.counts[tag]:
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i] == tag:
+                    self.leave(i)
+                    break
+                if self.open[i] in BOUNDS and tag not in BOUNDS:
+                    break
+            if tag in BLOCKS:
+                self.flush()
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.parts.append(data)
-            self.linked += len(data) if self.links else 0
+        self.parts.append(data)
+        self.linked += len(data) if self.links else 0
+
+    def finish(self) -> list[Block]:
+        """All blocks, once the whole page has been fed."""
+        self.close()
+        self.flush()
+        self.leave(0)
+        self.flush()
+        return self.blocks
 
 
 def _is_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in ("html", "body") or tag in MAIN:
+    if tag in ("html", "head", "body") or tag in MAIN:
         return False
     names = dict(attrs)
     if "hidden" in names or names.get("aria-hidden") == "true" or "display:none" in (names.get("style") or "").replace(" ", ""):
         return True
     marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
-    return not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+    return not FURNITURE_NAMES.isdisjoint(marks.lower().split())
 
 
 def decide(block: Block) -> bool | None:
@@ -161,9 +225,7 @@ def extract_text(html: str) -> str:
     """The main text of one page: its blocks in page order, one per line, with single spaces inside."""
     parser = _Blocks()
     parser.feed(html)
-    parser.close()
-    parser.flush()
-    return "\n".join(main_blocks(parser.blocks))
+    return "\n".join(main_blocks(parser.finish()))
 
 
 def main_text(html: Column) -> Column:
