@@ -167,6 +167,9 @@ class _Blocks(HTMLParser):
 
     def finish(self) -> list[Block]:
         """All blocks, once the whole page has been fed."""
+        rest = self.rawdata
+        if rest[:1] == "<" and (rest[1:2].isalpha() or rest[1:2] == "/") and ">" not in rest:
+            self.rawdata = ""  # the page breaks off inside a tag
         self.close()
         self.flush()
         self.leave(0)
@@ -200,8 +203,18 @@ def main_blocks(blocks: list[Block]) -> list[str]:
 
     Blocks inside and outside of an article element are separate sections.  The earlier of two equally
     near blocks counts.  Where a section has no decided block, an article is main text and the rest is not.
+
+    If most of the long text that is not links has too few known stop words, the page is in another
+    language, and all its long text is main text.  A page without an article and without any block of
+    main text, such as one of short paragraphs, keeps all but its link lists.
     """
     labels = [decide(b) for b in blocks]
+    unknown = [i for i, b in enumerate(blocks) if labels[i] is None and len(b.text) >= PROSE_LENGTH and b.linked <= LINK_SHARE * len(b.text)]
+    if sum(len(blocks[i].text) for i in unknown) > sum(len(b.text) for b, label in zip(blocks, labels) if label):
+        for i in unknown:
+            labels[i] = True
+    if True not in labels and not any(b.in_article for b in blocks):
+        return [b.text for b, label in zip(blocks, labels) if label is None]
     before: list[tuple[int, bool] | None] = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: dict[bool, tuple[int, bool]] = {}
