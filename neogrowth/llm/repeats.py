@@ -107,10 +107,10 @@ def _settle(doc: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.nd
 
 
 def _corpus_order(ids: pa.Array, marks: np.ndarray) -> np.ndarray:
-    """The rank of each row by id (nulls first) and mark."""
-    ids, rank = ids.to_pylist(), np.empty(len(ids), np.int64)
-    rank[sorted(range(len(ids)), key=lambda i: (ids[i] is not None, ids[i] or 0, marks[i]))] = np.arange(len(ids))
-    return rank
+    """The rank of each row by id (nulls first) and mark; rows equal in both share one."""
+    keys = [(i is not None, i or 0, m) for i, m in zip(ids.to_pylist(), marks.tolist())]
+    ranks = {key: n for n, key in enumerate(sorted(set(keys)))}
+    return np.array([ranks[key] for key in keys], np.int64)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -125,11 +125,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = [t.as_py() for t in batch.column(1).cast(pa.binary())]
             marks = np.array([crc32(t) >> 1 for t in texts], np.int64)
-            runs = [runs_of(np.frombuffer(t, np.uint8)) for t in texts]
+            rank = _corpus_order(batch.column(0), marks)
+            # Of rows that count as one document, the first speaks for all.
+            once = set(np.unique(rank, return_index=True)[1].tolist())
+            runs = [runs_of(np.frombuffer(t if i in once else b"", np.uint8)) for i, t in enumerate(texts)]
             doc = np.repeat(np.arange(len(texts)), [len(r[0]) for r in runs])
             if not len(doc):
                 continue
-            rank = _corpus_order(batch.column(0), marks)
             first, count, anchor, covered = (np.concatenate(x) for x in zip(*runs))
             head, count, state, key, many = _settle(rank[doc], first, count, anchor, covered)
             columns = [
@@ -173,11 +175,14 @@ def _with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _later_windows(place: np.ndarray, text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For windows at ``starts`` of ``text``: which of them equal one with a smaller ``place``, as (later, others)."""
+    """For windows at ``starts`` of ``text``: which of them equal one with a smaller ``place``, as (later, others).
+
+    Equal places are one and the same window, read from repeated rows.
+    """
     by = np.argsort(place, kind="stable")
     order, new = sort_positions(np.frombuffer(text, np.uint8), starts[by], WIDTH)
     earliest = np.minimum.reduceat(order, np.flatnonzero(new))
-    later = order != earliest[np.cumsum(new) - 1]
+    later = place[by[order]] > place[by[earliest[np.cumsum(new) - 1]]]
     return by[order[later]], by[order[~later]]
 
 

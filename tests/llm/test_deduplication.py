@@ -111,6 +111,18 @@ def test_repeated_ids_and_nulls_do_not_stop_the_search_for_passages(docs, rows):
     assert repeats.cut_repeats(docs).count() == len(rows)
 
 
+@pytest.mark.parametrize("crowded", [1, 1000])
+@pytest.mark.parametrize("parts", [1, 3])
+def test_repeated_rows_count_as_one_document(spark, monkeypatch, crowded, parts):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    rng = np.random.default_rng(4)
+    first, second, shared = ("".join(rng.choice(list("abcdefgh"), 400)) for _ in range(3))
+    rows = [(1, first + shared), (1, first + shared), (2, shared + second), (2, shared + second), (None, second[:90]), (None, second[:90])]
+    found = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+    want = [(1, first + shared), (2, second), (None, second[:90])]
+    assert sorted(((r.doc_id, bytes(r.kept).decode()) for r in found), key=str) == sorted(2 * want, key=str)
+
+
 def test_benchmark_leaks(spark, docs, rows):
     items = [(1, rows[2][1][40:200]), (2, "one two"), (3, "Zeta!"), (4, None), (5, rows[2][1][100:190]), (None, "never said before")]
     windows = {}
