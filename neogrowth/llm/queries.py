@@ -32,15 +32,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """A uniform shuffle of all documents into 40 shards whose row counts differ by one at most."""
+    """Size, text checksum and place of every document after a uniform shuffle into 40 shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, folder, "documents").select(
+    return sharded_documents(read_table(spark, folder, "documents")).select(
         "doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return sharding.shuffle_into_shards(rows, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def sharded_documents(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs``, shuffled into 40 shards whose row counts differ by one at most."""
+    return sharding.shuffle_into_shards(docs.select("doc_id", "text"), SHARDS)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from neogrowth.llm.tables import cut, free_name
+from neogrowth.llm.tables import free_name, written
 
 # numpy draws hypergeometric counts from fewer than 10^9 rows; larger tables are dealt block by block.
 LARGEST_DRAW = 999_999_999
@@ -55,9 +55,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     driver sees one count per partition and no rows.  Columns called ``shard`` or ``slot`` are
     replaced.
     """
-    rows = cut(rows.drop("shard", "slot"))
+    rows = rows.drop("shard", "slot")
     place, bucket, before, mixed = (free_name(rows, c) for c in ("place", "bucket", "before", "mixed"))
-    placed = rows.withColumn(place, F.monotonically_increasing_id())  # partition number and row number
+    placed = written(rows.withColumn(place, F.monotonically_increasing_id()))  # partition number and row number
     sizes = {r[0]: r[1] for r in placed.groupBy(F.shiftright(place, 33)).count().collect()}
     parts = sorted(sizes)
     matrix = communication_matrix([sizes[p] for p in parts], shards, seed)
@@ -65,16 +65,17 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     schema = T.StructType([*placed.schema.fields, T.StructField("shard", T.IntegerType())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = None
+        last, order = -1, np.zeros(0, np.int32)
         for batch in batches:
             places = batch.column(place).to_numpy()
-            if not len(places):
-                continue
-            if order is None:
-                part = int(places[0]) >> 33
-                order = np.repeat(np.arange(shards, dtype=np.int32), lines[part])
-                np.random.default_rng([seed, part]).shuffle(order)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(order[places & ((1 << 33) - 1)])], names=schema.names)
+            owners, shard = places >> 33, np.zeros(len(places), np.int32)
+            for part in np.unique(owners).tolist():  # a task may read the rows of several partitions
+                if part != last:
+                    last, order = part, np.repeat(np.arange(shards, dtype=np.int32), lines[part])
+                    np.random.default_rng([seed, part]).shuffle(order)
+                mine = owners == part
+                shard[mine] = order[places[mine] & ((1 << 33) - 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], names=schema.names)
 
     buckets = max(1, int(matrix.sum()) // shards // ROWS_PER_SORT)
     dealt = placed.mapInArrow(deal, schema).withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed), place), F.lit(buckets)))
