@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neogrowth.llm import chat, decontaminate, exact_dedup, html_text, packing, pseudonyms, quality, repeats, sharding, simhash
+from neogrowth.llm import (
+    chat,
+    decontaminate,
+    exact_dedup,
+    filter_audit,
+    html_text,
+    infill,
+    licenses,
+    packing,
+    pseudonyms,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+)
 from neogrowth.llm.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -96,3 +110,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes by source, at every place in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training, with checksums of the training text and of the text rebuilt from it."""
+    made = infill.fill_in_middle(read_table(spark, folder, "documents"))
+    again = infill.restored(F.col("output"), F.col("form"))
+    sums = F.sha2("output", 256).alias("output_sha256"), F.sha2(again, 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *sums)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, and where."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents"))
+    base, own = F.col("phrases.label"), F.col("notices.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.at").alias("first_word"),
+        F.array_max("phrases.at").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, own)), ",").alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
