@@ -20,13 +20,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from neogrowth.llm.tables import cut, free_name, written
 
 # The split pattern and the special token that belong to the vocabulary file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY, DEFINITION = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 # Tokens that a task gathers before it hands them on.
 TOKENS_PER_BATCH = 2_000_000
@@ -40,6 +41,11 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(definition: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(definition)
+
+
 def tokenise(
     docs: DataFrame,
     capacity: int = 2048,
@@ -52,19 +58,31 @@ def tokenise(
     Every document ends with token 0; a null or empty text is that token alone.  Only longer
     documents are cut, into full pieces but for the first.  ``start`` counts the document's tokens
     before the piece; ``tokens`` holds little-endian unsigned 32-bit ids.  ``tokenizer_dir``
-    (default: the environment variable TOKENIZER_DIR) holds the vocabulary file.
+    (default: the environment variable TOKENIZER_DIR) holds the vocabulary files.
+
+    The quick encoder cannot split runs of about a million white-space characters; such a text goes through the
+    slower one, which gives the same ids.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = []
+    for name in (VOCABULARY, DEFINITION):
+        with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast(files)
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, tokens binary"
     names = [id_col, "piece", "start", "length", "tokens"]
 
+    def encode(text: str) -> np.ndarray:
+        vocabulary, definition = shared.value
+        try:
+            return _encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(_tokenizer(definition).encode(text, add_special_tokens=False).ids)
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(vocabulary.value)
         for batch in batches:
             rows, held = [], 0
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encode(text.as_py()), END_OF_DOCUMENT).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(key, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 held += len(ids)
