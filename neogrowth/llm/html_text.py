@@ -7,6 +7,7 @@ or unclear block the label of the nearest decided block of its section.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -39,7 +40,7 @@ ENDED_BY = {
     "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "tr": frozenset(["td", "th", "tr"]),
 }
 LISTS = frozenset("dl menu ol table ul".split())
-# Class names, ids and roles that mark page furniture.
+# Class names, ids and roles that mark page furniture.  As parts of longer names (``cookie-bar``) they only suggest it.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notification "
@@ -48,64 +49,96 @@ FURNITURE_NAMES = frozenset(
     "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav nav-menu "
     "newsletter-signup page-footer related-articles related-posts share-buttons site-footer site-nav social-links social-share".split()
 )
+HEADER_NAMES = frozenset(["header", "site-header"])
+# First parts of names that tell how a page is laid out, such as ``with-sidebar``.
+LAYOUT_WORDS = frozenset("has hide is no show with without".split())
 MAIN = frozenset(["article", "main"])
 PUNCTUATION = str.maketrans(dict.fromkeys(".,;:!?\"'()", " "))
 PROSE_LENGTH, PROSE_STOP_SHARE, LINK_SHARE = 70, 0.2, 0.4
+# What looks like furniture goes if the rest of the page has at least this share of its text.
+REST_SHARE = 0.1
+COMMENT_END = re.compile("--!?>")
 
 
 @dataclass
 class Block:
-    """A run of text, the part of it that lies in links, and whether an article element holds it."""
+    """A run of text, the part of it that lies in links, whether an article element holds it, and the furniture around it."""
 
     text: str
     linked: int
     in_article: bool
+    inside: int = 0
+
+
+@dataclass
+class Furniture:
+    """An element that is, or looks like, page furniture, with the furniture around it."""
+
+    kind: str
+    around: int
+    sure: bool
+    holds_article: bool = False
 
 
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page outside of its furniture.
+    """Collects the blocks of a page, and the furniture that they lie in.
 
-    What looks like furniture is held back until it ends.  If an article or main element starts inside, it
-    is no furniture and its text counts like any other.  Only articles within articles, such as comments, do not prove that.
+    The page must be fed in one piece.  Markup that breaks off at its end counts as browsers count it: an open
+    comment or tag swallows the rest.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.furniture = [Furniture("page", 0, False)]
+        self.inside = 0
         self.parts: list[str] = []
         self.linked = self.links = self.articles = 0
         self.open: list[str] = []
         self.counts: Counter[str] = Counter()  # open elements of each kind
-        # Open furniture: its depth, the unfinished text before it with the linked part, and the blocks before it.
-        self.held: list[tuple[int, list[str], int, int]] = []
+        # Open furniture: its depth, and the unfinished text before it with the linked part.
+        self.held: list[tuple[int, list[str], int]] = []
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers, which the base class counts here, are not needed
 
+    def _end(self, found: int, start: int) -> int:
+        return found if found > 0 else self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        return self._end(super().parse_starttag(i), i)
+
+    def parse_endtag(self, i: int) -> int:
+        return self._end(super().parse_endtag(i), i)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        if self.rawdata.startswith((">", "->"), i + 4):
+            return self._end(0, i)
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._end(0, i)
+
+    parse_pi = parse_html_declaration
+
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.articles > 0))
+            self.blocks.append(Block(text, self.linked, self.articles > 0, self.inside))
         self.parts, self.linked = [], 0
 
     def leave(self, depth: int) -> None:
-        """Ends the open elements from ``depth`` on, and drops those that are furniture."""
+        """Ends the open elements from ``depth`` on."""
         while len(self.open) > depth:
             tag = self.open.pop()
+            if self.held and self.held[-1][0] == len(self.open):
+                self.flush()
+                _, self.parts, self.linked = self.held.pop()
+                self.inside = self.furniture[self.inside].around
             self.counts[tag] -= 1
             self.links -= tag == "a"
             self.articles -= tag in MAIN
-            if self.held and self.held[-1][0] == len(self.open):
-                _, self.parts, self.linked, before = self.held.pop()
-                del self.blocks[before:]
-
-    def release(self) -> None:
-        """Keeps all open furniture, with the text before it as a block of its own."""
-        for _, parts, linked, before in reversed(self.held):
-            text = " ".join("".join(parts).split())
-            if text:
-                self.blocks.insert(before, Block(text, linked, self.articles > 0))
-        self.held.clear()
 
     def end_unclosed(self, tag: str) -> None:
         """Ends the paragraph, list item or table cell that cannot hold an element ``tag``."""
@@ -136,10 +169,16 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag == "main" or (tag == "article" and not self.counts["article"]):
-            self.release()
-        elif tag in SILENT or tag in FURNITURE or (tag == "header" and not self.articles) or (attrs and _is_furniture(tag, attrs)):
-            self.held.append((len(self.open), self.parts, self.linked, len(self.blocks)))
+            # Only articles within articles, such as comments, say nothing about what lies around them.
+            around = self.inside
+            while around and not self.furniture[around].holds_article:
+                self.furniture[around].holds_article = True
+                around = self.furniture[around].around
+        elif found := _furniture(tag, attrs, self.articles > 0):
+            self.held.append((len(self.open), self.parts, self.linked))
             self.parts, self.linked = [], 0
+            self.furniture.append(Furniture(found[0], self.inside, found[1]))
+            self.inside = len(self.furniture) - 1
         self.open.append(tag)
         self.counts[tag] += 1
         self.links += tag == "a"
@@ -166,25 +205,65 @@ class _Blocks(HTMLParser):
         self.linked += len(data) if self.links else 0
 
     def finish(self) -> list[Block]:
-        """All blocks, once the whole page has been fed."""
-        rest = self.rawdata
-        if rest[:1] == "<" and (rest[1:2].isalpha() or rest[1:2] == "/") and ">" not in rest:
-            self.rawdata = ""  # the page breaks off inside a tag
+        """The blocks outside of furniture, once the whole page has been fed."""
         self.close()
         self.flush()
         self.leave(0)
         self.flush()
-        return self.blocks
+        return without_furniture(self.blocks, self.furniture)
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in ("html", "head", "body") or tag in MAIN:
-        return False
+def _furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> tuple[str, bool] | None:
+    """The kind of furniture that an element is, and whether that is sure; None if it does not look like any."""
+    if tag in SILENT or tag in FURNITURE or (tag == "header" and not in_article):
+        return tag, True
+    if not attrs or tag in ("html", "head", "body") or tag in MAIN:
+        return None
     names = dict(attrs)
     if "hidden" in names or names.get("aria-hidden") == "true" or "display:none" in (names.get("style") or "").replace(" ", ""):
-        return True
-    marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
-    return not FURNITURE_NAMES.isdisjoint(marks.lower().split())
+        return "hidden", True
+    marks = " ".join(names.get(k) or "" for k in ("class", "id", "role")).lower().split()
+    for mark in marks:
+        if mark in FURNITURE_NAMES or (mark in HEADER_NAMES and not in_article):
+            return mark, True
+    for mark in marks if tag in BLOCKS else ():
+        parts = mark.replace("_", "-").split("-")
+        if parts[0] not in LAYOUT_WORDS:
+            for part in parts:
+                if part in FURNITURE_NAMES:
+                    return part, False
+    return None
+
+
+def without_furniture(blocks: list[Block], furniture: list[Furniture]) -> list[Block]:
+    """``blocks`` without those inside of page furniture; entry 0 of ``furniture`` is the page itself.
+
+    Sure furniture goes, unless it holds an article.  That, and what only has a similar name, is doubtful: kind by
+    kind, from the one with the least text on, it goes if enough text is left without it.  So an
+    article in the sidebar goes where the page has other text, while a page that lies in a sidebar as a whole stays.
+    """
+    gone = [f.sure and not f.holds_article for f in furniture]
+    for i, f in enumerate(furniture):  # what is around a piece comes before it
+        gone[i] |= gone[f.around]
+    left = [b for b in blocks if not gone[b.inside]]
+    sizes = [len(b.text) if b.linked <= LINK_SHARE * len(b.text) and (b.in_article or len(b.text) >= PROSE_LENGTH) else 0 for b in left]
+    if not any(sizes):
+        sizes = [len(b.text) for b in left]
+
+    def within(kind: str) -> list[bool]:
+        found = [f.kind == kind for f in furniture]
+        for i, f in enumerate(furniture):
+            found[i] |= found[f.around]
+        return found
+
+    doubtful = {f.kind: within(f.kind) for f, out in zip(furniture[1:], gone[1:]) if not out}
+    text = {kind: sum(n for b, n in zip(left, sizes) if found[b.inside]) for kind, found in doubtful.items()}
+    for kind in sorted(doubtful, key=lambda kind: (kind == "widget", text[kind])):  # page builders call everything a widget
+        stays = [not doubtful[kind][b.inside] for b in left]
+        rest = sum(n for n, stay in zip(sizes, stays) if stay)
+        if rest and rest >= REST_SHARE * (sum(sizes) - rest):
+            left, sizes = [b for b, stay in zip(left, stays) if stay], [n for n, stay in zip(sizes, stays) if stay]
+    return left
 
 
 def decide(block: Block) -> bool | None:
@@ -242,7 +321,7 @@ def extract_text(html: str) -> str:
 
 
 def main_text(html: Column) -> Column:
-    """``extract_text`` of a column of pages; null pages have an empty text."""
+    """``extract_text`` of a column of pages; null pages have an empty text, and broken markup never fails."""
 
     @F.arrow_udf("string")
     def of(pages: pa.Array) -> pa.Array:
