@@ -2,30 +2,35 @@
 
 Two classifiers see different sides of a document: the words of its text, and its page
 metadata (source, language, size and layout).  Each is first trained on labelled documents; then,
-over a few rounds, each labels the unlabelled documents it is sure of for the other one.  Both scores
-are calibrated on held-out labels and combined into one.
+over a few rounds, both score all unlabelled documents, and each learns from those that the other one is
+sure of.  Both scores are calibrated on held-out labels and combined into one.
+
+Spark finds the features that tell good documents from poor ones.  The driver fits weights for these
+alone, on a bounded number of documents, so its memory depends neither on the corpus nor on long texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from neogrowth.llm.tables import free_name
+from neogrowth.llm.tables import cut, free_name, written
 
 BUCKETS = 1 << 20
 # Bytes of a word whose start counts as a feature too: inflected and compound words share it.
 STEMS = (4, 5, 6, 7)
 WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
-# Documents a model is fitted on, at most: labelled ones, and unlabelled ones for the exchange.
-LABELLED_SAMPLE, POOL_SAMPLE = 10_000, 4_000
 ROUNDS = 2
+# One labelled document in so many is held out for the calibration.
+HELD_OUT = 5
 # A view passes on the labels that it gives at least this probability.
 SURE = 0.98
 # Standard errors from the average at which a feature counts.
@@ -77,31 +82,21 @@ def margins(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
     return np.array([weights[r].sum() for r in rows]) + weights[-1]
 
 
-def fit(rows: list[np.ndarray], target: np.ndarray, steps: int = 120, ridge: float = 1e-5) -> np.ndarray:
-    """Logistic regression on sets of feature buckets, by gradient steps scaled per feature.
-
-    Only buckets whose documents differ from the average by over ``TELLING`` standard errors take
-    part; the many rare words would otherwise fit the sample's noise.
-    """
-    share = np.clip(target.mean(), 1e-3, 1 - 1e-3)
-    count, excess = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for features, label in zip(rows, target):  # one by one: all features at once would fill the driver
-        count[features] += 1
-        excess[features] += label - share
-    telling = np.abs(excess) > TELLING * np.sqrt(count * share * (1 - share) + 1)
-    telling[SIZES] = True
-    used = np.flatnonzero(telling)
-    found = [np.searchsorted(used, features[telling[features]]) for features in rows]
-    ids, row = np.concatenate(found), np.repeat(np.arange(len(rows)), [len(f) for f in found])
-    weights, seen = np.zeros(len(used) + 1), np.full(len(used) + 1, 1e-8)
+def fit(rows: list[np.ndarray], target: np.ndarray, width: int, steps: int = 120, ridge: float = 1e-5) -> np.ndarray:
+    """Logistic regression on sets of features below ``width``, by gradient steps scaled per feature; the intercept is last."""
+    ids, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(f) for f in rows])
+    weights, seen = np.zeros(width + 1), np.full(width + 1, 1e-8)
     for _ in range(steps):
-        wrong = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[ids], minlength=len(rows)) + weights[-1], -30, 30))) - target
-        slope = np.append(np.bincount(ids, wrong[row], minlength=len(used)), wrong.sum()) / len(rows) + ridge * weights
+        wrong = chance(np.bincount(row, weights[ids], minlength=len(rows)) + weights[-1]) - target
+        slope = np.append(np.bincount(ids, wrong[row], minlength=width), wrong.sum()) / len(rows) + ridge * weights
         seen += slope**2
         weights -= 0.3 * slope / np.sqrt(seen)
-    every = np.zeros(BUCKETS + 1)
-    every[np.append(used, BUCKETS)] = weights
-    return every
+    return weights
+
+
+def chance(log_odds: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities."""
+    return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 
 
 def calibrate(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -109,7 +104,7 @@ def calibrate(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
     x = np.column_stack([scores, np.ones(len(scores))])
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        p = chance(x @ w)
         curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w))
         w -= np.linalg.solve(curve, x.T @ (p - target) + 1e-2 * w)
     return w
@@ -126,32 +121,7 @@ class QualityModel:
     def score(self, text: list[np.ndarray], page: list[np.ndarray]) -> np.ndarray:
         """The probability that each document is fit for training."""
         views = np.column_stack([np.clip(margins(self.text, text), -20, 20), np.clip(margins(self.page, page), -20, 20)])
-        return 1 / (1 + np.exp(-np.clip(views @ self.combined[:-1] + self.combined[-1], -30, 30)))
-
-
-def co_train(text: list[np.ndarray], page: list[np.ndarray], target: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """A model from documents with ``target`` 0 or 1, and unlabelled ones (-1).
-
-    Every fifth labelled document is held out for the calibration.  In each round both views
-    learn from the labels and from what the other view was sure of in the round before.
-    """
-    known = np.flatnonzero(target >= 0)
-    held, learnt, pool = known[::5], np.setdiff1d(known, known[::5]), np.flatnonzero(target < 0)
-    views = [text, page]
-    given = [(pool[:0], target[:0])] * 2
-    for _ in range(rounds + 1):
-        weights = []
-        for view, (extra, labels) in zip(views, given):
-            rows = np.concatenate([learnt, extra])
-            weights.append(fit([view[i] for i in rows], np.concatenate([target[learnt], labels])))
-        taught = []
-        for view, w in zip(views, weights):
-            chance = 1 / (1 + np.exp(-np.clip(margins(w, [view[i] for i in pool]), -30, 30)))
-            sure = (chance > SURE) | (chance < 1 - SURE)
-            taught.append((pool[sure], (chance[sure] > 0.5).astype(float)))
-        given = taught[::-1]
-    scores = np.column_stack([np.clip(margins(w, [view[i] for i in held]), -20, 20) for view, w in zip(views, weights)])
-    return QualityModel(*weights, calibrate(scores, target[held]))
+        return chance(views @ self.combined[:-1] + self.combined[-1])
 
 
 def _features(docs: DataFrame, text_col: str) -> list:
@@ -176,28 +146,99 @@ def _views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[list[np
     return text, page
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> QualityModel | None:
+def telling_features(rows: DataFrame, view: str, target: str) -> tuple[np.ndarray, int]:
+    """The buckets of a view whose documents differ from the average by over ``TELLING`` standard errors, and the number of documents.
+
+    The many rare words would otherwise fit the sample's noise.  ``rows`` has the packed buckets and a ``target`` of 0 or 1.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for features, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                ids = np.frombuffer(features.as_buffer(), "<u4")
+                found[ids] += 1
+                good[ids] += label
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used]), pa.array(good[used])], names=["bucket", "n", "good"])
+
+    known = rows.filter(F.col(target).isNotNull())
+    n, share = known.agg(F.count("*"), F.avg(target)).first()
+    share = min(max(share or 0, 1e-3), 1 - 1e-3)
+    counts = known.select(view, target).mapInArrow(count, "bucket long, n long, good long").groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    excess = F.abs(F.col("good") - F.col("n") * share)
+    telling = counts.filter(excess > TELLING * F.sqrt(F.col("n") * share * (1 - share) + 1)).select("bucket").collect()
+    return np.union1d([r[0] for r in telling], SIZES).astype(np.int64), n
+
+
+def fit_view(rows: DataFrame, view: str, target: str) -> np.ndarray:
+    """The weights of one view: one per bucket, and the intercept."""
+    used, n = telling_features(rows, view, target)
+    places = np.full(BUCKETS, -1, "<i4")
+    places[used] = np.arange(len(used))
+    shared = rows.sparkSession.sparkContext.broadcast(places)
+
+    @F.arrow_udf("binary")
+    def narrowed(features: pa.Array) -> pa.Array:
+        found = (np.sort(shared.value[np.frombuffer(f.as_buffer(), "<u4")]) for f in features)
+        return pa.array((f[np.searchsorted(f, 0) :].tobytes() for f in found), pa.binary())
+
+    # The order of a sum changes its last digits, so the rows are sorted to get the same weights each time.
+    kept = rows.filter(F.col(target).isNotNull()).select(narrowed(view).alias("ids"), target).orderBy("ids", target).collect()
+    weights = np.zeros(BUCKETS + 1)
+    weights[np.append(used, BUCKETS)] = fit([np.frombuffer(r[0], "<i4") for r in kept], np.array([r[1] for r in kept], float), len(used))
+    return weights
+
+
+def _both_margins(weights: Broadcast, *inputs: Column) -> Column:
+    """The log-odds of both views, as ``text`` and ``page``."""
+
+    @F.arrow_udf("text double, page double")
+    def of(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
+        found = (margins(w, view) for w, view in zip(weights.value, _views(texts, langs, sources)))
+        return pa.StructArray.from_arrays([pa.array(m, pa.float64()) for m in found], ["text", "page"])
+
+    return of(*inputs)
+
+
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, text_col: str = "text", rounds: int = ROUNDS, fitted: int = 10_000, taught: int = 2_500
+) -> QualityModel | None:
     """A model of which documents are fit for training: of ``quality`` 1 and not ``toxic``.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; rows without an id or a quality are left out, and
-    of several labels for a document the worst counts.  The model is fitted on the features of at most
-    ``LABELLED_SAMPLE`` labelled and ``POOL_SAMPLE`` other documents, drawn by a hash of the id, so the driver
-    holds a bounded table.  Without both good and bad labelled documents the result is None.
+    of several labels for a document the worst counts.  In each of the ``rounds`` both views score every unlabelled
+    document of ``docs``.  A view is fitted on at most ``fitted`` labelled documents and ``taught`` of those that the other
+    view is sure of, drawn by a hash of the id; with more of these, their errors outweigh the labels.  Without both good and bad labelled documents the result is None.
     """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("int")
-    named = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good).alias("target"))
-    marked = named.orderBy(F.xxhash64("doc_id")).limit(LABELLED_SAMPLE)
-    pool = docs.filter("doc_id IS NOT NULL").select("doc_id", F.lit(-1).alias("target"))
-    drawn = pool.orderBy(F.xxhash64(F.lit("pool"), "doc_id")).limit(POOL_SAMPLE)
-    chosen = marked.union(drawn).groupBy("doc_id").agg(F.max("target").alias("target"))
-    views = F.arrow_udf(_view_features, "text binary, page binary")(*_features(docs, text_col)).alias("views")
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("target", views).orderBy("target", "views").collect()
-    target = np.array([r[0] for r in rows], float)
-    if {0.0, 1.0} - set(target):
+    named = cut(labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good).alias("target")))
+    present = named.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    marked = cut(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted))
+    if marked.select("target").distinct().count() < 2:
         return None
-    text, page = ([np.frombuffer(r[1][i], "<u4") for r in rows] for i in (0, 1))
-    order = np.random.default_rng(0).permutation(len(rows))
-    return co_train([text[i] for i in order], [page[i] for i in order], target[order])
+    held = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
+    learnt = marked.filter(~held).select("doc_id", F.col("target").alias("for_text"), F.col("target").alias("for_page"))
+    inputs = _features(docs, text_col)
+    packed = F.arrow_udf(_view_features, "text binary, page binary")(*inputs).alias("views")
+    lessons = learnt.limit(0)
+    for i in range(rounds + 1):
+        # At most ``fitted`` ids and twice ``taught``; their documents are looked up where they are.
+        chosen = F.broadcast(learnt.union(lessons).groupBy("doc_id").agg(F.max("for_text").alias("for_text"), F.max("for_page").alias("for_page")))
+        rows = written(docs.join(chosen, "doc_id").select("for_text", "for_page", packed).select("for_text", "for_page", "views.*"))
+        views = [fit_view(rows, "text", "for_text"), fit_view(rows, "page", "for_page")]
+        weights = docs.sparkSession.sparkContext.broadcast(views)
+        if i < rounds:
+            scored = docs.filter("doc_id IS NOT NULL").select("doc_id", _both_margins(weights, *inputs).alias("odds")).select("doc_id", "odds.*")
+            sure = np.log(SURE / (1 - SURE))
+            fresh = written(scored.filter((F.abs("text") > sure) | (F.abs("page") > sure)).join(named, "doc_id", "left_anti"))
+            drawn = [fresh.filter(F.abs(view) > sure).orderBy(F.xxhash64(F.lit(i), "doc_id"), "doc_id").limit(taught) for view in ("page", "text")]
+            none = F.lit(None).cast("int")
+            lessons = cut(drawn[0].select("doc_id", (F.col("page") > 0).cast("int").alias("for_text"), none.alias("for_page")).union(
+                drawn[1].select("doc_id", none, (F.col("text") > 0).cast("int"))))
+    tested = docs.join(F.broadcast(marked.filter(held)), "doc_id").select("target", _both_margins(weights, *inputs).alias("odds"))
+    found = np.array(tested.select("odds.*", "target").orderBy("text", "page", "target").collect(), float).reshape(-1, 3)
+    return QualityModel(*views, calibrate(np.clip(found[:, :2], -20, 20), found[:, 2]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "text", score_col: str = "score") -> DataFrame:
