@@ -15,6 +15,8 @@ from neogrowth.llm.tables import ascii_lower, cut, free_name
 
 # Digests above this share of the rows are settled by broadcast, so at most 1,000 are.
 FREQUENT_SHARE = 0.001
+# Tasks over which the rows of one other digest are spread.
+SPREAD = 16
 
 
 def text_digest(text: Column) -> Column:
@@ -55,13 +57,12 @@ def mark_duplicates(
     )
     seen = rows.join(F.broadcast(frequent_winners(rows, share)), "digest", "left")
     frequent = seen.filter("winner IS NOT NULL")
-    group = Window.partitionBy("digest")
-    others = (
-        seen.filter("winner IS NULL")
-        .withColumn("copies", F.count("*").over(group))
-        .withColumn("winner", F.max("place").over(group))
-    )
-    return frequent.unionByName(others).select(
+    others = seen.filter("winner IS NULL").select("digest", "place", F.pmod(F.xxhash64("place"), F.lit(SPREAD)).alias("part"))
+    groups = others.groupBy("digest").agg(F.count("*").alias("copies"), F.max("place").alias("winner")).filter("copies > 1")
+    everywhere = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    matched = others.join(everywhere, ["digest", "part"], "left").drop("part")
+    alone = {"copies": F.coalesce("copies", F.lit(1)).cast("long"), "winner": F.coalesce("winner", "place")}
+    return frequent.unionByName(matched.withColumns(alone)).select(
         F.col("place.id").alias(id_col),
         F.col("winner.id").alias("keep_id"),
         F.col("copies").alias("group_size"),

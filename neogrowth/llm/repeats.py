@@ -38,6 +38,8 @@ SEGMENT = 1 << 20
 OPEN, EDGE, COPY = 0, 1, 2
 # Edges at one anchor above which it counts as crowded, and edges that one task sorts.
 CROWDED, EDGES_PER_SORT = 1_000, 50_000
+# Tasks over which the edges of one crowded anchor are spread.
+SPREAD = 64
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 
 
@@ -223,7 +225,9 @@ def edge_contexts(docs: DataFrame, edges: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     crowded = edges.groupBy("anchor").agg(F.count("*").alias("edges")).filter(F.col("edges") > CROWDED)
-    marked = edges.join(crowded, "anchor", "left").withColumn("crowded", F.col("edges").isNotNull())
+    everywhere = crowded.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread = edges.withColumn("part", F.pmod(F.xxhash64("id", "at"), F.lit(SPREAD)))
+    marked = spread.join(everywhere, ["anchor", "part"], "left").withColumn("crowded", F.col("edges").isNotNull())
     ranges = _per_document(marked, "first", "count", "anchor", "crowded")
     return _with_ranges(docs, ranges).mapInArrow(gather, f"id {id_type}, at long, count int, meet long, context binary")
 

@@ -4,6 +4,9 @@ Fingerprints of 64 bits are cut into six blocks.  Two fingerprints that differ i
 most three bits leave at least three blocks untouched, so they meet in at least one of the
 20 tables that index three blocks each (about 32 bits: few chance meetings even among
 billions of fingerprints).  Each meeting is then verified by its bit distance.
+
+Texts from one template can crowd a table's entry, where comparing all pairs would take quadratic time.  There, each
+fingerprint looks up the few thousand fingerprints within reach instead.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from neogrowth.llm.components import connected_components
 from neogrowth.llm.tables import cut, text_key, without_listed
+from neogrowth.operators.components import connected_components
 
 HASH_SEED = 42
+# Fingerprints in one entry above which looking up neighbours is cheaper than comparing all pairs.
+CROWDED = 2_000
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -61,17 +66,32 @@ def block_masks(max_bits: int = 3, blocks: int = 6) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+def bit_flips(masks: list[int], max_bits: int) -> list[tuple[int, int]]:
+    """``(table, flip)`` for every way to change 1 to ``max_bits`` bits, with the first table whose mask it leaves untouched."""
+    flips = [sum(1 << b for b in bits) for n in range(1, max_bits + 1) for bits in combinations(range(64), n)]
+    tables = ((next(i for i, m in enumerate(masks) if not flip & m), flip) for flip in flips)
+    return [(i, flip - (1 << 64) if flip >> 63 else flip) for i, flip in tables]
+
+
+def close_pairs(prints: DataFrame, max_bits: int = 3, crowded: int = CROWDED) -> DataFrame:
     """``(a, b)``, a < b: every pair of distinct ``prints.print`` values at ``max_bits`` or fewer differing bits, once."""
     masks = block_masks(max_bits)
     keys = F.array(*(F.struct(F.lit(i).alias("block"), F.col("print").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)))
     keyed = prints.select("print", F.inline(keys))
-    a, b = keyed.withColumnRenamed("print", "a"), keyed.withColumnRenamed("print", "b")
+    crowds = cut(keyed.groupBy("block", "bits").agg(F.count("*").alias("n")).filter(F.col("n") > crowded).drop("n"))
+    sparse = keyed.join(crowds, ["block", "bits"], "left_anti")
+    a, b = sparse.withColumnRenamed("print", "a"), sparse.withColumnRenamed("print", "b")
     differ = F.col("a").bitwiseXOR(F.col("b"))
     # A close pair can meet in several tables; the first of them reports it.
     agree = F.transform(F.array(*map(F.lit, masks)), lambda m: differ.bitwiseAND(m) == 0)
     first = F.array_position(agree, F.lit(True)) == F.col("block") + 1
-    return a.join(b, ["block", "bits"]).filter((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits) & first).select("a", "b")
+    compared = a.join(b, ["block", "bits"]).filter((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits) & first).select("a", "b")
+    if crowds.isEmpty():
+        return compared
+    flips = prints.sparkSession.createDataFrame(bit_flips(masks, max_bits), "block int, flip long")
+    within = keyed.join(crowds, ["block", "bits"], "left_semi").join(F.broadcast(flips), "block")  # 43,744 flips of up to 3 bits
+    reached = within.select(F.col("print").alias("a"), F.col("print").bitwiseXOR(F.col("flip")).alias("b")).filter("a < b")
+    return compared.union(reached.join(prints.select(F.col("print").alias("b")), "b", "left_semi").select("a", "b"))
 
 
 def near_duplicate_groups(
@@ -94,10 +114,12 @@ def near_duplicate_groups(
     )
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
     classes = cut(rows.groupBy("print").agg(F.min(rank).alias("first")))
-    roots = connected_components(close_pairs(classes.select("print"), max_bits))
-    rooted = classes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("best"))
-    labels = rooted.select("print", "root").join(firsts, "root").select("print", "best")
+    # Linking the first documents of the classes makes the root of a component the document that stays.
+    pairs = close_pairs(classes.select("print"), max_bits)
+    ends = [classes.select(F.col("print").alias(end), F.col("first").alias(f"first_{end}")) for end in "ab"]
+    links = pairs.join(ends[0], "a").join(ends[1], "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
+    roots = connected_components(links).withColumnRenamed("node", "first")
+    labels = classes.join(roots, "first", "left").select("print", F.coalesce("root", "first").alias("best"))
     return rows.join(labels, "print").select(
         F.col("id").alias(id_col),
         "text_key",

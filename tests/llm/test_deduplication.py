@@ -6,7 +6,6 @@ import re
 import numpy as np
 import pytest
 from neogrowth.llm import decontaminate, exact_dedup, repeats, simhash, suffixes
-from neogrowth.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, digest string"  # the last column has a name that the operators use themselves
 WORDS = "alpha beta gamma delta Epsilon zeta eta theta iota kappa".split()
@@ -72,10 +71,14 @@ def test_every_close_pair_shares_a_block():
         assert any(not differ & (m & (2**64 - 1)) for m in masks)
 
 
-def test_components_of_a_chain_a_star_and_a_loop(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 202), (202, 200)]
-    roots = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
-    assert roots == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 140)} | {201: 200, 202: 200}
+@pytest.mark.parametrize("crowded", [1, 40, 2000])
+def test_close_pairs_of_texts_from_one_template(spark, crowded):
+    rng = np.random.default_rng(8)
+    base = [int(b) for b in rng.integers(0, 2**63, 3)]
+    prints = sorted({b ^ sum(1 << int(i) for i in rng.choice(63, rng.integers(0, 5))) for b in base for _ in range(60)} | {-1, -2, 0})
+    want = sorted((a, b) for a in prints for b in prints if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 3)
+    found = simhash.close_pairs(spark.createDataFrame([(p,) for p in prints], "print long"), crowded=crowded)
+    assert sorted(map(tuple, found.collect())) == want
 
 
 def test_suffixes_are_sorted():

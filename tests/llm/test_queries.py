@@ -4,10 +4,12 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import permutations
+from zlib import crc32
 
 import numpy as np
 import pytest
 from neogrowth.llm import filter_audit, infill, licenses, queries
+from xxhash import xxh64_intdigest
 
 WORDS = "alpha beta gamma delta Epsilon ZETA eta theta iota kappa".split()
 NOTICES = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "GNU general public-LICENSE (version 3)", "see CC BY-NC 4.0!"]
@@ -139,6 +141,42 @@ def test_a_notice_needs_all_its_key_phrases(spark):
     assert found[0].notices[0].score == pytest.approx(1)
 
 
+def test_exact_copies(spark, folder, rows):
+    same = defaultdict(list)
+    for i, text, _ in rows:
+        same[lowered(text or "")].append(i)
+    want = {i: (max(ids), len(ids), i == max(ids), digest(text)) for text, ids in same.items() for i in ids}
+    found = queries.exact_duplicates(spark, folder).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in found} == want and len(found) == len(rows)
+
+
+def test_near_copies(spark, folder, rows):
+    prints = {}
+    for i, text, _ in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text or ""))
+        shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxh64_intdigest(s.encode(), 42) for s in shingles]
+        prints[i] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    group = {i: i for i in prints}
+    for i in prints:
+        for k in prints:
+            if (prints[i] ^ prints[k]).bit_count() <= 3 and group[i] != group[k]:
+                low, high = sorted((group[i], group[k]))
+                group = {d: low if g == high else g for d, g in group.items()}
+    found = queries.near_duplicates(spark, folder).collect()
+    assert {r.doc_id: (r.fingerprint, r.component_id) for r in found} == {i: (f"{prints[i]:016x}", group[i]) for i in prints}
+
+
+def test_shards(spark, folder, rows):
+    found = queries.shard_documents(spark, folder).collect()
+    assert {r.doc_id: (r["size"], r.text_crc32, r.law, r.grown_shard) for r in found} == {
+        i: (len((text or "").encode()) + 16, crc32((text or "").encode()), "rows", None) for i, text, _ in rows}
+    slots = defaultdict(list)
+    for r in found:
+        slots[r.shard].append(r.slot)
+    assert set(slots) <= set(range(40)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_empty_tables_give_empty_results(spark, folder):
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     empty = docs.limit(0)
