@@ -431,10 +431,13 @@ def dropped_for_nulls(docs: DataFrame, code_docs: DataFrame) -> DataFrame:
     return document_null_audit(docs).unionByName(code_rows)
 
 
-def cleaning_audit(docs: DataFrame, code_docs: DataFrame, key_drops: DataFrame) -> DataFrame:
-    """Every row dropped in stage 1: ``source_table, reason ('null' or 'duplicate'), column_name, Paciente_ID``."""
-    nulls = dropped_for_nulls(docs, code_docs).select(
-        "source_table", F.lit("null").alias("reason"), "column_name", "Paciente_ID")
+def audit_rows(nulls: DataFrame, key_drops: DataFrame) -> DataFrame:
+    """Rows dropped for nulls and for their business key in one form: ``source_table, reason, column_name, Paciente_ID``."""
     dups = key_drops.select("source_table", F.lit("duplicate").alias("reason"),
                             F.lit(None).cast("string").alias("column_name"), "Paciente_ID")
-    return nulls.unionByName(dups)
+    return nulls.select("source_table", F.lit("null").alias("reason"), "column_name", "Paciente_ID").unionByName(dups)
+
+
+def cleaning_audit(docs: DataFrame, code_docs: DataFrame, key_drops: DataFrame) -> DataFrame:
+    """Every row dropped in stage 1: ``source_table, reason ('null' or 'duplicate'), column_name, Paciente_ID``."""
+    return audit_rows(dropped_for_nulls(docs, code_docs), key_drops)

@@ -83,6 +83,7 @@ ORACLE_FILES: dict[str, tuple[tuple[str, ...], str]] = {
     "route_curve_standard": (BANDS, "route_curve_standard"),
     "lookup_curve": (LOOKUP, "lookup_curve"),
     "missing_curve_days": (LOOKUP, "missing_curve_days"),
+    "bands_in_curve_gaps": (STAGE_TWO, "bands_in_curve_gaps"),
     "patient_growth_summary": (STAGE_TWO, "patient_growth_summary"),
     "weekly_growth_velocity": (STAGE_TWO, "weekly_growth_velocity"),
     "patient_attrition": (STAGE_TWO, "patient_attrition"),

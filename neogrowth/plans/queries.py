@@ -19,7 +19,7 @@ from neogrowth.functions.bands import outlier_fences as fences
 from neogrowth.functions.dates import epoch_millis_text, parse_epoch_date as parse_date
 from neogrowth.functions.numbers import grams_to_kg as to_kg
 from neogrowth.functions.numbers import week_bucket as week_of, week_start_day
-from neogrowth.plans import annotate, normalise, reports, validate
+from neogrowth.plans import annotate, gaps, normalise, reports, validate
 from neogrowth.plans.jobs import read_weekly_bands, run_annotate_stage, run_normalise_stage
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.session import job_folder
@@ -361,6 +361,12 @@ def missing_curve_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.missing_curve_days(annotate.curve_lookup_long(_p(spark, folder).banded))
 
 
+def bands_in_curve_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely bands of weekly points on days that a curve file lacks."""
+    p = _p(spark, folder)
+    return gaps.bands_in_curve_gaps(p.banded, p.catalogue)
+
+
 def patient_growth_summary(spark: SparkSession, folder: str) -> DataFrame:
     p = _p(spark, folder)
     grid = annotate.series_from_grid(p.weekly_grid, "observed")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from neogrowth.sources.documents import read_code_docs, read_patient_docs
 from neogrowth.sources.schemas import CURVE_PERCENTILES, CURVE_ZSCORES, SHEET_CELLS
+from neogrowth.sources.workbooks import read_xlsx_folder
 
 
 @dataclass(frozen=True)
@@ -55,3 +56,15 @@ def load_inputs(spark: SparkSession, folder: str) -> Inputs:
         curve_zscores=spark.read.schema(CURVE_ZSCORES).parquet(table_path(spark, folder, "curve_zscores")),
         curve_percentiles=spark.read.schema(CURVE_PERCENTILES).parquet(table_path(spark, folder, "curve_percentiles")),
     )
+
+
+def raw_file_inputs(spark: SparkSession, patients: str, codes: str, workbooks: str) -> Inputs:
+    """Stage-1 inputs from the raw exports: JSON arrays of patient and of code documents, and a folder of ``.xlsx`` workbooks.
+
+    ``patients`` and ``codes`` are files or folders.  A field that is missing or has the wrong type reads as null.
+    """
+    return Inputs(
+        read_patient_docs(spark, patients, fmt="json", multiline=True),
+        read_code_docs(spark, codes, fmt="json", multiline=True),
+        read_xlsx_folder(spark, workbooks),
+    )
