@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ from xxhash import xxh32_intdigest
 from neogrowth.llm.tables import cut, free_name, written
 
 BUCKETS = 1 << 20
+# Bytes of text that are hashed at once.
+SEGMENT = 1 << 20
 # Bytes of a word whose start counts as a feature too: inflected and compound words share it.
 STEMS = (4, 5, 6, 7)
 WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -42,15 +43,44 @@ KEEP_FROM = 0.5
 SIZES = [xxh32_intdigest(b"words=%d" % i) % BUCKETS for i in range(8)]
 
 
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Well spread 64-bit hashes of unsigned 64-bit numbers."""
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def word_features(said: bytes) -> tuple[np.ndarray, int, int]:
+    """Hash buckets of the words of ``said``, which ends them by spaces, and of their beginnings; the number of words and of repeats.
+
+    A word is known by its length and its first and last eight bytes.
+    """
+    data = np.frombuffer(b" " * 8 + said + b" " * 8, np.uint8)
+    inside = data != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    length = ends - starts
+    kept = np.uint64(2**64 - 1) >> (8 * (8 - np.minimum(length, 8))).astype(np.uint64)
+    first, last = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
+    for i in range(8):
+        first |= data[starts + i].astype(np.uint64) << np.uint64(8 * i)
+        last |= data[ends - 8 + i].astype(np.uint64) << np.uint64(8 * i)
+    first &= kept
+    last[length <= 8] = 0
+    words = _mixed(first ^ _mixed(last + length.astype(np.uint64)))
+    parts = [_mixed((first[length > n] & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56)) for n in STEMS]
+    return np.unique(np.concatenate([words, *parts]) >> np.uint64(44)), len(words), int(np.count_nonzero(words[1:] == words[:-1]))
+
+
 def text_features(text: bytes) -> np.ndarray:
     """Hash buckets of the distinct lower-cased words, of their beginnings, and of how often a word repeats the one before."""
-    words = text.lower().translate(WORD).split()
-    found = set(words)
-    longer = [w for w in found if len(w) > STEMS[0]]
-    found.update(w[:n] + b"-" for n in STEMS for w in longer if len(w) > n)
-    found.add(b"repeats=%d" % (10 * sum(map(eq, words, words[1:])) // (len(words) + 1)))
-    found.add(b"words=%d" % min(7, len(words).bit_length()))
-    return np.fromiter(map(xxh32_intdigest, found), np.uint32, len(found)) % BUCKETS
+    said, start, found, words, repeats = text.lower().translate(WORD), 0, [], 0, 0
+    while start < len(said):
+        end = said.find(b" ", start + SEGMENT)
+        part, n, again = word_features(said[start : end if end >= 0 else None])
+        start, words, repeats = end if end >= 0 else len(said), words + n, repeats + again
+        found.append(part)
+    named = [xxh32_intdigest(b"repeats=%d" % (10 * repeats // (words + 1))) % BUCKETS, SIZES[min(7, words.bit_length())]]
+    return np.unique(np.concatenate([*found, np.array(named, np.uint64)])).astype(np.uint32)
 
 
 def page_features(text: bytes, lang: str | None, source: str | None) -> np.ndarray:
@@ -77,11 +107,6 @@ def page_features(text: bytes, lang: str | None, source: str | None) -> np.ndarr
     return np.array([xxh32_intdigest(f"{k}={v}".encode()) % BUCKETS for k, v in figures.items()], np.uint32)
 
 
-def margins(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    """The log-odds of each row of feature buckets; the last weight is the intercept."""
-    return np.array([weights[r].sum() for r in rows]) + weights[-1]
-
-
 def fit(rows: list[np.ndarray], target: np.ndarray, width: int, steps: int = 120, ridge: float = 1e-5) -> np.ndarray:
     """Logistic regression on sets of features below ``width``, by gradient steps scaled per feature; the intercept is last."""
     ids, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(f) for f in rows])
@@ -118,9 +143,9 @@ class QualityModel:
     page: np.ndarray
     combined: np.ndarray
 
-    def score(self, text: list[np.ndarray], page: list[np.ndarray]) -> np.ndarray:
+    def score(self, texts: pa.Array, langs: pa.Array, sources: pa.Array) -> np.ndarray:
         """The probability that each document is fit for training."""
-        views = np.column_stack([np.clip(margins(self.text, text), -20, 20), np.clip(margins(self.page, page), -20, 20)])
+        views = np.clip(margins((self.text, self.page), texts, langs, sources), -20, 20)
         return chance(views @ self.combined[:-1] + self.combined[-1])
 
 
@@ -131,19 +156,22 @@ def _features(docs: DataFrame, text_col: str) -> list:
     return [F.coalesce(F.col(text_col), F.lit("")), lang, source]
 
 
+def _views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of both views, document by document."""
+    for text, lang, source in zip(texts.cast(pa.binary()), langs, sources):
+        raw = text.as_py()
+        yield text_features(raw), page_features(raw, lang.as_py(), source.as_py())
+
+
 def _view_features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-    views = _views(texts, langs, sources)
-    packed = [pa.array((v.astype("<u4").tobytes() for v in view), pa.binary()) for view in views]
-    return pa.StructArray.from_arrays(packed, ["text", "page"])
+    packed = [[view.astype("<u4").tobytes() for view in views] for views in _views(texts, langs, sources)]
+    return pa.StructArray.from_arrays([pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1)], ["text", "page"])
 
 
-def _views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    text, page = [], []
-    for t, lang, source in zip(texts.cast(pa.binary()), langs, sources):
-        raw = t.as_py()
-        text.append(text_features(raw))
-        page.append(page_features(raw, lang.as_py(), source.as_py()))
-    return text, page
+def margins(weights: tuple[np.ndarray, np.ndarray], texts: pa.Array, langs: pa.Array, sources: pa.Array) -> np.ndarray:
+    """The log-odds of every document in both views, as two columns; the last weight of a view is its intercept."""
+    found = ([w[view].sum() + w[-1] for w, view in zip(weights, views)] for views in _views(texts, langs, sources))
+    return np.array(list(found), float).reshape(-1, 2)
 
 
 def telling_features(rows: DataFrame, view: str, target: str) -> tuple[np.ndarray, int]:
@@ -195,8 +223,7 @@ def _both_margins(weights: Broadcast, *inputs: Column) -> Column:
 
     @F.arrow_udf("text double, page double")
     def of(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-        found = (margins(w, view) for w, view in zip(weights.value, _views(texts, langs, sources)))
-        return pa.StructArray.from_arrays([pa.array(m, pa.float64()) for m in found], ["text", "page"])
+        return pa.StructArray.from_arrays(list(map(pa.array, margins(weights.value, texts, langs, sources).T)), ["text", "page"])
 
     return of(*inputs)
 
@@ -213,7 +240,7 @@ def train_quality_model(
     """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("int")
     named = cut(labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good).alias("target")))
-    present = named.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    present = named.join(docs.select("doc_id"), "doc_id", "left_semi")
     marked = cut(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted))
     if marked.select("target").distinct().count() < 2:
         return None
@@ -221,11 +248,13 @@ def train_quality_model(
     learnt = marked.filter(~held).select("doc_id", F.col("target").alias("for_text"), F.col("target").alias("for_page"))
     inputs = _features(docs, text_col)
     packed = F.arrow_udf(_view_features, "text binary, page binary")(*inputs).alias("views")
-    lessons = learnt.limit(0)
+
+    def features_of(chosen: DataFrame) -> DataFrame:
+        """The packed features of a bounded number of documents, which are looked up where they are."""
+        return written(docs.join(F.broadcast(chosen), "doc_id").select("for_text", "for_page", packed).select("for_text", "for_page", "views.*"))
+
+    labelled = rows = features_of(learnt)
     for i in range(rounds + 1):
-        # At most ``fitted`` ids and twice ``taught``; their documents are looked up where they are.
-        chosen = F.broadcast(learnt.union(lessons).groupBy("doc_id").agg(F.max("for_text").alias("for_text"), F.max("for_page").alias("for_page")))
-        rows = written(docs.join(chosen, "doc_id").select("for_text", "for_page", packed).select("for_text", "for_page", "views.*"))
         views = [fit_view(rows, "text", "for_text"), fit_view(rows, "page", "for_page")]
         weights = docs.sparkSession.sparkContext.broadcast(views)
         if i < rounds:
@@ -234,8 +263,10 @@ def train_quality_model(
             fresh = written(scored.filter((F.abs("text") > sure) | (F.abs("page") > sure)).join(named, "doc_id", "left_anti"))
             drawn = [fresh.filter(F.abs(view) > sure).orderBy(F.xxhash64(F.lit(i), "doc_id"), "doc_id").limit(taught) for view in ("page", "text")]
             none = F.lit(None).cast("int")
-            lessons = cut(drawn[0].select("doc_id", (F.col("page") > 0).cast("int").alias("for_text"), none.alias("for_page")).union(
-                drawn[1].select("doc_id", none, (F.col("text") > 0).cast("int"))))
+            lessons = drawn[0].select("doc_id", (F.col("page") > 0).cast("int").alias("for_text"), none.alias("for_page")).union(
+                drawn[1].select("doc_id", none, (F.col("text") > 0).cast("int")))
+            once = lessons.groupBy("doc_id").agg(F.max("for_text").alias("for_text"), F.max("for_page").alias("for_page"))
+            rows = labelled.union(features_of(once))
     tested = docs.join(F.broadcast(marked.filter(held)), "doc_id").select("target", _both_margins(weights, *inputs).alias("odds"))
     found = np.array(tested.select("odds.*", "target").orderBy("text", "page", "target").collect(), float).reshape(-1, 3)
     return QualityModel(*views, calibrate(np.clip(found[:, :2], -20, 20), found[:, 2]))
@@ -252,7 +283,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(*_views(texts, langs, sources)))
+        return pa.array(shared.value.score(texts, langs, sources))
 
     return docs.withColumn(score_col, score(*_features(docs, text_col)))
 
