@@ -36,6 +36,8 @@ HELD_OUT = 5
 SURE = 0.98
 # Standard errors from the average at which a feature counts.
 TELLING = 5.0
+# Standard errors among the labelled documents from which on a feature takes part in the exchange.
+PROMISING = 2.0
 # Documents below this probability of being fit for training are rejected.
 KEEP_FROM = 0.5
 
@@ -163,9 +165,17 @@ def _views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> Iterator[tupl
         yield text_features(raw), page_features(raw, lang.as_py(), source.as_py())
 
 
-def _view_features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-    packed = [[view.astype("<u4").tobytes() for view in views] for views in _views(texts, langs, sources)]
-    return pa.StructArray.from_arrays([pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1)], ["text", "page"])
+def _packed_features(inputs: list[Column], taken: Broadcast | None = None) -> Column:
+    """The buckets of both views as ``text`` and ``page``; of the text only those marked in ``taken``, if given."""
+
+    @F.arrow_udf("text binary, page binary")
+    def of(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
+        packed = []
+        for text, page in _views(texts, langs, sources):
+            packed.append([(text[taken.value[text]] if taken else text).astype("<u4").tobytes(), page.astype("<u4").tobytes()])
+        return pa.StructArray.from_arrays([pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1)], ["text", "page"])
+
+    return of(*inputs)
 
 
 def margins(weights: tuple[np.ndarray, np.ndarray], texts: pa.Array, langs: pa.Array, sources: pa.Array) -> np.ndarray:
@@ -174,8 +184,8 @@ def margins(weights: tuple[np.ndarray, np.ndarray], texts: pa.Array, langs: pa.A
     return np.array(list(found), float).reshape(-1, 2)
 
 
-def telling_features(rows: DataFrame, view: str, target: str) -> tuple[np.ndarray, int]:
-    """The buckets of a view whose documents differ from the average by over ``TELLING`` standard errors, and the number of documents.
+def telling_features(rows: DataFrame, view: str, target: str, errors: float = TELLING) -> np.ndarray:
+    """The buckets of a view whose documents differ from the average by over ``errors`` standard errors.
 
     The many rare words would otherwise fit the sample's noise.  ``rows`` has the packed buckets and a ``target`` of 0 or 1.
     """
@@ -191,17 +201,16 @@ def telling_features(rows: DataFrame, view: str, target: str) -> tuple[np.ndarra
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used]), pa.array(good[used])], names=["bucket", "n", "good"])
 
     known = rows.filter(F.col(target).isNotNull())
-    n, share = known.agg(F.count("*"), F.avg(target)).first()
-    share = min(max(share or 0, 1e-3), 1 - 1e-3)
+    share = min(max(known.agg(F.avg(target)).first()[0] or 0, 1e-3), 1 - 1e-3)
     counts = known.select(view, target).mapInArrow(count, "bucket long, n long, good long").groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     excess = F.abs(F.col("good") - F.col("n") * share)
-    telling = counts.filter(excess > TELLING * F.sqrt(F.col("n") * share * (1 - share) + 1)).select("bucket").collect()
-    return np.union1d([r[0] for r in telling], SIZES).astype(np.int64), n
+    telling = counts.filter(excess > errors * F.sqrt(F.col("n") * share * (1 - share) + 1)).select("bucket").collect()
+    return np.union1d([r[0] for r in telling], SIZES).astype(np.int64)
 
 
 def fit_view(rows: DataFrame, view: str, target: str) -> np.ndarray:
     """The weights of one view: one per bucket, and the intercept."""
-    used, n = telling_features(rows, view, target)
+    used = telling_features(rows, view, target)
     places = np.full(BUCKETS, -1, "<i4")
     places[used] = np.arange(len(used))
     shared = rows.sparkSession.sparkContext.broadcast(places)
@@ -218,14 +227,15 @@ def fit_view(rows: DataFrame, view: str, target: str) -> np.ndarray:
     return weights
 
 
-def _both_margins(weights: Broadcast, *inputs: Column) -> Column:
-    """The log-odds of both views, as ``text`` and ``page``."""
+def _packed_margins(weights: Broadcast) -> Column:
+    """The log-odds of both views from packed features, as ``text`` and ``page``."""
 
     @F.arrow_udf("text double, page double")
-    def of(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(map(pa.array, margins(weights.value, texts, langs, sources).T)), ["text", "page"])
+    def of(text: pa.Array, page: pa.Array) -> pa.Array:
+        found = ([w[np.frombuffer(f.as_buffer(), "<u4")].sum() + w[-1] for f in view] for w, view in zip(weights.value, (text, page)))
+        return pa.StructArray.from_arrays([pa.array(m, pa.float64()) for m in found], ["text", "page"])
 
-    return of(*inputs)
+    return of("text", "page")
 
 
 def train_quality_model(
@@ -246,28 +256,27 @@ def train_quality_model(
         return None
     held = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
     learnt = marked.filter(~held).select("doc_id", F.col("target").alias("for_text"), F.col("target").alias("for_page"))
-    inputs = _features(docs, text_col)
-    packed = F.arrow_udf(_view_features, "text binary, page binary")(*inputs).alias("views")
-
-    def features_of(chosen: DataFrame) -> DataFrame:
-        """The packed features of a bounded number of documents, which are looked up where they are."""
-        return written(docs.join(F.broadcast(chosen), "doc_id").select("for_text", "for_page", packed).select("for_text", "for_page", "views.*"))
-
-    labelled = rows = features_of(learnt)
+    inputs, shared = _features(docs, text_col), docs.sparkSession.sparkContext.broadcast
+    known = docs.join(F.broadcast(learnt), "doc_id").select("for_text", _packed_features(inputs).alias("views")).select("for_text", "views.text")
+    taken = np.zeros(BUCKETS, bool)
+    taken[telling_features(known, "text", "for_text", PROMISING)] = True
+    # Texts are read once for all rounds.
+    every = written(docs.filter("doc_id IS NOT NULL").select("doc_id", _packed_features(inputs, shared(taken)).alias("views")).select("doc_id", "views.*"))
+    chosen = learnt
     for i in range(rounds + 1):
+        rows = cut(every.join(F.broadcast(chosen), "doc_id"))  # at most ``fitted`` documents and twice ``taught``
         views = [fit_view(rows, "text", "for_text"), fit_view(rows, "page", "for_page")]
-        weights = docs.sparkSession.sparkContext.broadcast(views)
+        odds = _packed_margins(shared(views)).alias("odds")
         if i < rounds:
-            scored = docs.filter("doc_id IS NOT NULL").select("doc_id", _both_margins(weights, *inputs).alias("odds")).select("doc_id", "odds.*")
             sure = np.log(SURE / (1 - SURE))
-            fresh = written(scored.filter((F.abs("text") > sure) | (F.abs("page") > sure)).join(named, "doc_id", "left_anti"))
+            scored = every.select("doc_id", odds).select("doc_id", "odds.*").filter((F.abs("text") > sure) | (F.abs("page") > sure))
+            fresh = written(scored.join(named, "doc_id", "left_anti"))
             drawn = [fresh.filter(F.abs(view) > sure).orderBy(F.xxhash64(F.lit(i), "doc_id"), "doc_id").limit(taught) for view in ("page", "text")]
             none = F.lit(None).cast("int")
             lessons = drawn[0].select("doc_id", (F.col("page") > 0).cast("int").alias("for_text"), none.alias("for_page")).union(
                 drawn[1].select("doc_id", none, (F.col("text") > 0).cast("int")))
-            once = lessons.groupBy("doc_id").agg(F.max("for_text").alias("for_text"), F.max("for_page").alias("for_page"))
-            rows = labelled.union(features_of(once))
-    tested = docs.join(F.broadcast(marked.filter(held)), "doc_id").select("target", _both_margins(weights, *inputs).alias("odds"))
+            chosen = learnt.union(lessons.groupBy("doc_id").agg(F.max("for_text").alias("for_text"), F.max("for_page").alias("for_page")))
+    tested = every.join(F.broadcast(marked.filter(held)), "doc_id").select("target", odds)
     found = np.array(tested.select("odds.*", "target").orderBy("text", "page", "target").collect(), float).reshape(-1, 3)
     return QualityModel(*views, calibrate(np.clip(found[:, :2], -20, 20), found[:, 2]))
 
