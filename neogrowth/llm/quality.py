@@ -137,17 +137,31 @@ def calibrate(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
     return w
 
 
+@dataclass(frozen=True)
+class View:
+    """The weights of the features that count in one view, and the intercept last."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+
+    def dense(self) -> np.ndarray:
+        """A weight for every bucket, and the intercept."""
+        every = np.zeros(BUCKETS + 1)
+        every[np.append(self.buckets, BUCKETS)] = self.weights
+        return every
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of both views and of their combination."""
+    """Both views and the weights of their combination."""
 
-    text: np.ndarray
-    page: np.ndarray
+    text: View
+    page: View
     combined: np.ndarray
 
     def score(self, texts: pa.Array, langs: pa.Array, sources: pa.Array) -> np.ndarray:
         """The probability that each document is fit for training."""
-        views = np.clip(margins((self.text, self.page), texts, langs, sources), -20, 20)
+        views = np.clip(margins((self.text.dense(), self.page.dense()), texts, langs, sources), -20, 20)
         return chance(views @ self.combined[:-1] + self.combined[-1])
 
 
@@ -208,31 +222,29 @@ def telling_features(rows: DataFrame, view: str, target: str, errors: float = TE
     return np.union1d([r[0] for r in telling], SIZES).astype(np.int64)
 
 
-def fit_view(rows: DataFrame, view: str, target: str) -> np.ndarray:
-    """The weights of one view: one per bucket, and the intercept."""
+def fit_view(rows: DataFrame, view: str, target: str) -> View:
+    """One view, fitted on the ``rows`` that have a ``target``."""
     used = telling_features(rows, view, target)
-    places = np.full(BUCKETS, -1, "<i4")
-    places[used] = np.arange(len(used))
-    shared = rows.sparkSession.sparkContext.broadcast(places)
+    shared = rows.sparkSession.sparkContext.broadcast(used)
 
     @F.arrow_udf("binary")
     def narrowed(features: pa.Array) -> pa.Array:
-        found = (np.sort(shared.value[np.frombuffer(f.as_buffer(), "<u4")]) for f in features)
+        places = np.full(BUCKETS, -1, "<i4")
+        places[shared.value] = np.arange(len(shared.value))
+        found = (np.sort(places[np.frombuffer(f.as_buffer(), "<u4")]) for f in features)
         return pa.array((f[np.searchsorted(f, 0) :].tobytes() for f in found), pa.binary())
 
     # The order of a sum changes its last digits, so the rows are sorted to get the same weights each time.
     kept = rows.filter(F.col(target).isNotNull()).select(narrowed(view).alias("ids"), target).orderBy("ids", target).collect()
-    weights = np.zeros(BUCKETS + 1)
-    weights[np.append(used, BUCKETS)] = fit([np.frombuffer(r[0], "<i4") for r in kept], np.array([r[1] for r in kept], float), len(used))
-    return weights
+    return View(used, fit([np.frombuffer(r[0], "<i4") for r in kept], np.array([r[1] for r in kept], float), len(used)))
 
 
-def _packed_margins(weights: Broadcast) -> Column:
+def _packed_margins(views: Broadcast) -> Column:
     """The log-odds of both views from packed features, as ``text`` and ``page``."""
 
     @F.arrow_udf("text double, page double")
     def of(text: pa.Array, page: pa.Array) -> pa.Array:
-        found = ([w[np.frombuffer(f.as_buffer(), "<u4")].sum() + w[-1] for f in view] for w, view in zip(weights.value, (text, page)))
+        found = ([w[np.frombuffer(f.as_buffer(), "<u4")].sum() + w[-1] for f in view] for w, view in zip([v.dense() for v in views.value], (text, page)))
         return pa.StructArray.from_arrays([pa.array(m, pa.float64()) for m in found], ["text", "page"])
 
     return of("text", "page")
@@ -246,7 +258,8 @@ def train_quality_model(
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; rows without an id or a quality are left out, and
     of several labels for a document the worst counts.  In each of the ``rounds`` both views score every unlabelled
     document of ``docs``.  A view is fitted on at most ``fitted`` labelled documents and ``taught`` of those that the other
-    view is sure of, drawn by a hash of the id; with more of these, their errors outweigh the labels.  Without both good and bad labelled documents the result is None.
+    view is sure of, drawn by a hash of the id; with more of these, their errors outweigh the labels.  Without both good
+    and bad labelled documents the result is None.
     """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("int")
     named = cut(labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good).alias("target")))
@@ -264,7 +277,7 @@ def train_quality_model(
     every = written(docs.filter("doc_id IS NOT NULL").select("doc_id", _packed_features(inputs, shared(taken)).alias("views")).select("doc_id", "views.*"))
     chosen = learnt
     for i in range(rounds + 1):
-        rows = cut(every.join(F.broadcast(chosen), "doc_id"))  # at most ``fitted`` documents and twice ``taught``
+        rows = written(every.join(F.broadcast(chosen), "doc_id"))  # at most ``fitted`` documents and twice ``taught``
         views = [fit_view(rows, "text", "for_text"), fit_view(rows, "page", "for_page")]
         odds = _packed_margins(shared(views)).alias("odds")
         if i < rounds:
