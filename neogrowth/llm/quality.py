@@ -235,7 +235,7 @@ def fit_view(rows: DataFrame, view: str, target: str) -> View:
         return pa.array((f[np.searchsorted(f, 0) :].tobytes() for f in found), pa.binary())
 
     # The order of a sum changes its last digits, so the rows are sorted to get the same weights each time.
-    kept = rows.filter(F.col(target).isNotNull()).select(narrowed(view).alias("ids"), target).orderBy("ids", target).collect()
+    kept = sorted(rows.filter(F.col(target).isNotNull()).select(narrowed(view), target).collect())
     return View(used, fit([np.frombuffer(r[0], "<i4") for r in kept], np.array([r[1] for r in kept], float), len(used)))
 
 
