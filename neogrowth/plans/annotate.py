@@ -11,7 +11,7 @@ joined once for all three measures, broadcast behind a row-count check.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -250,7 +250,12 @@ def classify_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: Dat
 
 # ---------------------------------------------------------------- z-scores
 
-def _zscore(value: Column, curve: Column) -> Column:
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def zscore(value: Column, curve: Column) -> Column:
     """The z-score of ``value`` between the standard-deviation lines of ``curve``.
 
     It is linear between neighbouring lines, and the outermost slopes go on beyond them.  Missing
@@ -258,26 +263,33 @@ def _zscore(value: Column, curve: Column) -> Column:
     """
     lines = F.filter(F.array(*[F.struct(F.lit(float(i - 3)).alias("z"), curve.getField(line).alias("at"))
                                for i, line in enumerate(CURVE_LINES)]), lambda p: p["at"].isNotNull())
-    pairs = F.arrays_zip(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))).alias("low"),
-                         F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("high"))
-    ascending = F.forall(pairs, lambda p: p["low"]["at"] < p["high"]["at"])
-    reached = F.size(F.filter(pairs, lambda p: p["low"]["at"] <= value))
-    pair = F.get(pairs, F.greatest(reached, F.lit(1)) - 1)
-    low, high = pair["low"], pair["high"]
-    z = low["z"] + (high["z"] - low["z"]) * (value - low["at"]) / (high["at"] - low["at"])
-    return F.when(value.isNotNull() & ~F.isnan(value) & ascending, z)
+
+    def neighbours(lines: Column) -> Column:
+        count = F.greatest(F.size(lines) - 1, F.lit(0))
+        return F.arrays_zip(F.slice(lines, 1, count).alias("low"), F.slice(lines, 2, count).alias("high"))
+
+    def between(pair: Column) -> Column:
+        low, high = pair["low"], pair["high"]
+        return low["z"] + (high["z"] - low["z"]) * (value - low["at"]) / (high["at"] - low["at"])
+
+    def score(pairs: Column) -> Column:
+        ascending = F.forall(pairs, lambda p: p["low"]["at"] < p["high"]["at"])
+        reached = F.size(F.filter(pairs, lambda p: p["low"]["at"] <= value))
+        return F.when(ascending, _bound(F.get(pairs, F.greatest(reached, F.lit(1)) - 1), between))
+
+    return F.when(value.isNotNull() & ~F.isnan(value), _bound(_bound(lines, neighbours), score))
 
 
-def zscores_at_birth(births: DataFrame, sexes: DataFrame, catalogue: DataFrame) -> DataFrame:
+def zscores_at_birth(births: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each birth row's weight, length and head size as z-scores on the Fenton lines of its exact day.
 
-    ``sexes`` holds ``Paciente_ID`` and ``Iden_Sexo``.  A score is null without the value, the age, a sex with
+    ``births`` carry the patient's ``Iden_Sexo``.  A score is null without the value, the age, a sex with
     curves or a curve row for the day.
     """
-    rows = with_curves(births.join(sexes, "Paciente_ID"), catalogue, F.lit("fenton"), curve_sex(F.col("Iden_Sexo")), F.col("AC_EG_Dias"))
+    rows = with_curves(births, catalogue, F.lit("fenton"), curve_sex(F.col("Iden_Sexo")), F.col("AC_EG_Dias"))
     value = {"AC_Peso": grams_to_kg(F.col("AC_Peso"))}
     return rows.select("Paciente_ID", "AC_EG_Dias", *[
-        _zscore(value.get(m, F.col(m)), F.col(MEASURES[m])).alias(f"Z_{name}") for name, m in FLAG_MEASURES.items()])
+        zscore(value.get(m, F.col(m)), F.col(MEASURES[m])).alias(f"Z_{name}") for name, m in FLAG_MEASURES.items()])
 
 
 def zscore_change(banded: DataFrame, birth_scores: DataFrame) -> DataFrame:
@@ -286,7 +298,7 @@ def zscore_change(banded: DataFrame, birth_scores: DataFrame) -> DataFrame:
     ``birth_scores`` comes from ``zscores_at_birth``.  Where either score is null, so is the change.
     """
     scores = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"Z_{name}").alias("z_birth"),
-                                _zscore(F.col(m), F.col(MEASURES[m])).alias("z_term")) for name, m in FLAG_MEASURES.items()])
+                                zscore(F.col(m), F.col(MEASURES[m])).alias("z_term")) for name, m in FLAG_MEASURES.items()])
     rows = banded.join(birth_scores.drop("AC_EG_Dias"), "Paciente_ID", "left").select("Paciente_ID", F.inline(scores))
     return rows.withColumn("change", F.col("z_term") - F.col("z_birth"))
 
@@ -294,7 +306,7 @@ def zscore_change(banded: DataFrame, birth_scores: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- implausible measurements
 
 def screen_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """``cohort`` with ``reason``: why a measurement is implausible on its own day, or null.
+    """``cohort`` with the curve sex of the patient, ``sex``, and ``reason``: why a measurement is implausible on its own day, or null.
 
     ``beyond_curves``: older than the last day of the WHO curves, as after a mistyped year.
     ``outside_fences``: weight, length or head size lies beyond an outlier fence of that day.  Without a
@@ -312,4 +324,4 @@ def screen_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: DataF
 
     any_outside = outside("AC_Peso") | outside("AC_Talla") | outside("AC_PC")
     reason = F.when(day > F.lit(last_day), "beyond_curves").when(any_outside, "outside_fences")
-    return rows.select(*cohort.columns, reason.alias("reason"))
+    return rows.select(*cohort.columns, F.col("_sex").alias("sex"), reason.alias("reason"))

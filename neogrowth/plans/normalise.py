@@ -9,7 +9,9 @@ stage are the code-document join, the business-key checks and the sheet join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -229,8 +231,8 @@ def visit_measurements(docs: DataFrame) -> DataFrame:
     )
 
 
-def birth_measurements(docs: DataFrame) -> DataFrame:
-    """One visit-0 row per document with a complete identity record.
+def birth_measurements(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One visit-0 row per document with a complete identity record, followed by the document's fields ``carry``.
 
     Weight is the birth weight; length and head size come from the newborn exam
     and age from the gestational age, each null when that extraction dropped
@@ -245,6 +247,7 @@ def birth_measurements(docs: DataFrame) -> DataFrame:
         F.col("Iden_PesoParto").alias("AC_Peso"),
         F.when(newborn_ok, F.col("ERN_PC")).alias("AC_PC"),
         F.when(F.col("gestation_missing").isNull(), _whole_days(F.col("EIP_EG_DiasTotales"))).alias("AC_EG_Dias"),
+        *carry,
     )
 
 
@@ -254,9 +257,11 @@ def union_measurements(docs: DataFrame) -> DataFrame:
             .unionByName(birth_measurements(docs).withColumn("source", F.lit("birth"))))
 
 
-def build_measurements(docs: DataFrame) -> DataFrame:
+def build_measurements(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Measurement table: every complete visit with corrected age, plus one birth row per identified patient.
 
+    The document's fields ``carry``, as ``document_fields`` names them, follow.
+
     Computed in one pass over the documents: the birth slot is put in front of
     the visit list and the combined list is exploded once, so the documents
     are scanned once and no union or join is planned.  Ages are plain
@@ -275,6 +280,7 @@ def build_measurements(docs: DataFrame) -> DataFrame:
         identified.alias("_identified"),
         F.col("newborn_missing").isNull().alias("_newborn_ok"),
         ga.alias("_ga"),
+        *carry,
         F.posexplode(slots).alias("_slot", "visit"),
     )
     v = F.col("visit")
@@ -291,9 +297,21 @@ def build_measurements(docs: DataFrame) -> DataFrame:
         .alias("AC_PC"),
         F.when(is_birth, F.col("_ga")).otherwise(age_in_days(F.col("_ms"), F.col("_birth_ms"), F.col("_ga")))
         .alias("AC_EG_Dias"),
+        *carry,
     )
 
 
+def visit_spans(docs: DataFrame, before: datetime) -> DataFrame:
+    """``Paciente_ID, first_ms, last_ms, last_age``: first and last visit of each document, and the corrected age at the last.
+
+    Only complete visits of known age count that lie between birth and the time ``before``.
+    """
+    visits = _visit_context(docs).withColumn("age", _visit_age()).filter(
+        F.col("age").isNotNull() & (F.col("visit_ms") >= F.col("birth_ms")) & (F.col("visit_ms") < int(before.timestamp() * 1000)))
+    return visits.groupBy("Paciente_ID").agg(
+        F.min("visit_ms").alias("first_ms"), F.max("visit_ms").alias("last_ms"), F.max("age").alias("last_age"))
+
+
 # ---------------------------------------------------------------- patients
 
 @dataclass(frozen=True)

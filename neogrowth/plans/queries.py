@@ -19,12 +19,14 @@ from neogrowth.functions.bands import outlier_fences as fences
 from neogrowth.functions.dates import epoch_millis_text, parse_epoch_date as parse_date
 from neogrowth.functions.numbers import grams_to_kg as to_kg
 from neogrowth.functions.numbers import week_bucket as week_of, week_start_day
-from neogrowth.plans import annotate, gaps, normalise, reports, validate
+from neogrowth.operators.regression import grouped_regression
+from neogrowth.plans import annotate, charts, gaps, normalise, outliers, reports, retention, validate
 from neogrowth.plans.jobs import read_weekly_bands, run_annotate_stage, run_normalise_stage
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.session import job_folder
 from neogrowth.sources.curves import curve_catalogue
 from neogrowth.sources.inputs import file_status, load_inputs, table_path
+from neogrowth.sources.schemas import SHEET_VARIABLES
 from neogrowth.sources.staging import write_stage_tables
 from neogrowth.sources.workbooks import sheet_without_sentinels, typed_keys, typed_sheet
 from neogrowth.streaming.measurements import run_measurement_stream
@@ -401,8 +403,7 @@ def orphan_code_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _birth_scores(p: Pipeline) -> DataFrame:
-    sexes = p.docs.select("Paciente_ID", F.col("Identificacion.Iden_Sexo").alias("Iden_Sexo"))
-    return annotate.zscores_at_birth(normalise.birth_measurements(p.docs), sexes, p.catalogue)
+    return annotate.zscores_at_birth(normalise.birth_measurements(p.docs, carry=["Iden_Sexo"]), p.catalogue)
 
 
 def zscore_at_birth(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,3 +438,36 @@ def screened_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
     rows = _saved(spark, "screened_weekly_series", folder, screened_measurements=screened)["screened_measurements"]
     _saved(spark, "screened_weekly_series", folder, quarantine=rows.filter("reason IS NOT NULL"))
     return annotate.weekly_series(rows.filter("reason IS NULL"))
+
+
+def conditional_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements that do not fit the child's own growth."""
+    p = _p(spark, folder)
+    return outliers.conditional_outliers(normalise.build_measurements(p.docs, carry=["Iden_Sexo"]), p.catalogue)
+
+
+def cohort_growth_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The programme's own growth chart, from the plausible measurements of eligible patients with a curve sex."""
+    p = _p(spark, folder)
+    screened = annotate.screen_measurements(p.cohort, p.eligible, p.catalogue)
+    return charts.growth_curves(screened.filter("reason IS NULL AND sex IS NOT NULL"))
+
+
+def follow_up_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each site's infants still in follow-up as time passes."""
+    p = _p(spark, folder)
+    return retention.retention(retention.follow_up_ends(normalise.visit_spans(p.docs, retention.KEY_DATE), p.patients))
+
+
+def growth_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How feeding, oxygen weaning, hospital stay, age at birth and sex go with the weight change up to term, within sites.
+
+    The change is that of the weight z-score between birth and week 40; each effect is adjusted for the others.
+    """
+    p = _p(spark, folder)
+    births = normalise.birth_measurements(p.docs, carry=["Iden_Sexo"])
+    change = annotate.zscore_change(p.banded.filter(F.col("Semana") == reports.TERM_WEEK), annotate.zscores_at_birth(births, p.catalogue))
+    ages = births.select("Paciente_ID", F.col("AC_EG_Dias").alias("gestational_age"))
+    rows = (p.eligible.withColumn("girl", (F.col("Iden_Sexo") == 2).cast("int")).join(ages, "Paciente_ID")
+            .join(change.filter("measure = 'AC_Peso'").select("Paciente_ID", "change"), "Paciente_ID"))
+    return grouped_regression(rows, "change", [*SHEET_VARIABLES, "HD_TotalDiasHospital", "gestational_age", "girl"], "Iden_Sede")

@@ -80,8 +80,7 @@ def test_weekly_growth_velocity(pipeline):
 def test_zscore_change(pipeline):
     from neogrowth.plans import annotate, normalise
 
-    sexes = pipeline.docs.selectExpr("Paciente_ID", "Identificacion.Iden_Sexo")
-    birth = annotate.zscores_at_birth(normalise.birth_measurements(pipeline.docs), sexes, pipeline.catalogue)
+    birth = annotate.zscores_at_birth(normalise.birth_measurements(pipeline.docs, carry=["Iden_Sexo"]), pipeline.catalogue)
     rows = {r.measure: r for r in annotate.zscore_change(pipeline.banded.filter("Semana = 33"), birth).collect()}
     # 1.0 kg lies 0.1 below the lowest line, where lines are 0.15 apart; 1.65 kg is halfway between +1 and +2.
     assert rows["AC_Peso"].z_birth == pytest.approx(-3 - 0.1 / 0.15)

@@ -5,7 +5,7 @@ import os
 
 import pytest
 from builders import DAY_MS, WEIGHT_LINES, code, make_inputs, patient, visit, zscore_rows
-from neogrowth.plans import annotate, queries
+from neogrowth.plans import annotate, normalise, queries
 from neogrowth.plans.jobs import run_normalise_stage
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.session import job_folder
@@ -81,8 +81,7 @@ def test_birth_weight_as_zscore(spark):
     docs = [patient(i, weight=w, visits=()) for i, w in weights.items()] + [patient("f", sex=3), patient("g", ga=211.0)]
     curves = zscore_rows("peso", "ninas", "fenton", [210], WEIGHT_LINES)
     p = Pipeline(spark, "", make_inputs(spark, docs, zscores=curves))
-    sexes = p.docs.selectExpr("Paciente_ID", "Identificacion.Iden_Sexo")
-    found = annotate.zscores_at_birth(p.measurements.filter("AC_Num = 0").drop("AC_Num"), sexes, p.catalogue).collect()
+    found = annotate.zscores_at_birth(normalise.birth_measurements(p.docs, carry=["Iden_Sexo"]), p.catalogue).collect()
     scores = {r.Paciente_ID: r.Z_Peso for r in found}
     assert scores == {"a": 0.0, "b": pytest.approx(-1.5), "c": pytest.approx(4.5), "d": pytest.approx(-5.0), "f": None, "g": None}
     assert all(r.Z_Talla is None for r in found)
