@@ -11,12 +11,13 @@ joined once for all three measures, broadcast behind a row-count check.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neogrowth.functions.bands import BAND_THRESHOLDS, Thresholds, band_labels, band_position, outlier_fences
+from neogrowth.functions.binding import bound
 from neogrowth.functions.numbers import grams_to_kg, week_bucket, week_start_day
 from neogrowth.operators.dimension import join_dimension
 from neogrowth.operators.timeseries import gap_fill, period_mean
@@ -250,11 +251,6 @@ def classify_measurements(cohort: DataFrame, eligible: DataFrame, catalogue: Dat
 
 # ---------------------------------------------------------------- z-scores
 
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def zscore(value: Column, curve: Column) -> Column:
     """The z-score of ``value`` between the standard-deviation lines of ``curve``.
 
@@ -275,9 +271,9 @@ def zscore(value: Column, curve: Column) -> Column:
     def score(pairs: Column) -> Column:
         ascending = F.forall(pairs, lambda p: p["low"]["at"] < p["high"]["at"])
         reached = F.size(F.filter(pairs, lambda p: p["low"]["at"] <= value))
-        return F.when(ascending, _bound(F.get(pairs, F.greatest(reached, F.lit(1)) - 1), between))
+        return F.when(ascending, bound(F.get(pairs, F.greatest(reached, F.lit(1)) - 1), between))
 
-    return F.when(value.isNotNull() & ~F.isnan(value), _bound(_bound(lines, neighbours), score))
+    return F.when(value.isNotNull() & ~F.isnan(value), bound(bound(lines, neighbours), score))
 
 
 def zscores_at_birth(births: DataFrame, catalogue: DataFrame) -> DataFrame:
