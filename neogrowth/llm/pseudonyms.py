@@ -11,20 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from neogrowth.functions.binding import bound
+
 ROUNDS = 8
-# Dates from 1900-01-01 on, for 270 x 270 days, are permuted among themselves.
-FIRST_DATE, DATE_SIDE = "1900-01-01", 270
+# The dates from 1900-01-01 to 2099-12-31 are permuted among themselves; these are 17 x 4297 days.
+FIRST_DATE, DATE_SIDES = "1900-01-01", (17, 4297)
 
 EMAIL = r"(?<![\w.%+-])[\w%+-]++(?:\.[\w%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ -]\(?\d{3}\)?[ -]\d{3}[ -]\d{4}(?!\d)"
-CARD = r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w]|-\d)"
-DATE = r"(?<![\w/-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d)(?![\w/]|-\d)"
+PHONE = (r"(?<![\w+])\+\d{1,3}[ -](?:\(?\d{3}\)?[ -]\d{3}[ -]\d{4}|\d\d[ -]\d{4}[ -]\d{4}|\d(?:[ -]\d\d){4}|\d{2,5}[ -]\d{5,8})(?!\d)")
+# National phone numbers and social security numbers.
+LOCAL = r"(?<![\w-])(?:(?:\(\d{3}\) ?|\d{3}[ -])\d{3}-\d{4}|\d{3}-\d\d-\d{4})(?![\w]|-\d)"
+CARD = r"(?<![\w-])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d\d([ -])\d{6}\2\d{5}|[3-6]\d{12,18})(?![\w]|-\d)"
+IBAN = r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)"
+DATE = r"(?<![\w/-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d)(?!(?!T\d\d:)[\w/]|-\d)"
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
-PASSWORD = r"(?<!\w)password=\S+"
+PASSWORD = r"(?<!\w)(?:[Pp]assword|PASSWORD)=\S+"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-# CARD refers back to its separator, which is the first group of the whole pattern.
-ANY = "|".join((CARD, PASSWORD, EMAIL, ADDRESS, PHONE, DATE, SECRET, ACCESS_KEY))
+# CARD refers back to its separators, which are the first groups of the whole pattern.
+# A look at the first character spares most places the longer tests.
+ANY = "|".join((rf"(?=\d)(?:{CARD})", rf"(?=[Pp]){PASSWORD}", EMAIL, rf"(?=[\d(])(?:{ADDRESS}|{LOCAL}|{DATE})", rf"(?=\+){PHONE}",
+                rf"(?=[\da-fA-F]){SECRET}", rf"(?=[A-Z])(?:{ACCESS_KEY}|{IBAN})"))
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -50,24 +57,23 @@ def feistel(left: Column, right: Column, left_size: Column, right_size: Column,
     return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, step)
 
 
-def permute_digits(digits: Column, width: int, key: str) -> Column:
-    """A string of ``width`` digits mapped to another one, keyed and without collisions."""
-    half = width // 2
-    sides = F.lit(10**half), F.lit(10 ** (width - half))
-    pair = feistel(F.substring(digits, 1, half), F.substring(digits, half + 1, width - half), *sides, key)
-    return F.concat(F.lpad(pair["a"].cast("string"), half, "0"), F.lpad(pair["b"].cast("string"), width - half, "0"))
+def permute_digits(digits: Column, key: str) -> Column:
+    """A string of 2 to 34 digits mapped to another one of its length, keyed and without collisions."""
+    width = F.length(digits)
+    half = F.floor(width / 2).cast("int")
+    sides = [F.rpad(F.lit("1"), size + 1, F.lit("0")).cast("long") for size in (half, width - half)]
+    return bound(feistel(F.left(digits, half), F.right(digits, width - half), *sides, key), lambda pair: F.concat(
+        F.lpad(pair["a"].cast("string"), half, F.lit("0")), F.lpad(pair["b"].cast("string"), width - half, F.lit("0"))))
 
 
-def luhn_sum(digits: Column, width: int) -> Column:
-    """The Luhn sum, modulo 10, of ``width`` digits whose last one counts once."""
-    def counted(i: int) -> Column:
-        digit = F.substring(digits, i + 1, 1).cast("int")
-        return digit if (width - i) % 2 else digit * 2 - F.when(digit > 4, 9).otherwise(0)
+def luhn_sum(digits: Column) -> Column:
+    """The Luhn sum, modulo 10, of digits whose last one counts once."""
+    def counted(c: Column, i: Column) -> Column:
+        digit = c.cast("int")
+        return F.when(i % 2 == 0, digit).otherwise(digit * 2 - F.when(digit > 4, 9).otherwise(0))
 
-    total = counted(0)
-    for i in range(1, width):
-        total = total + counted(i)
-    return F.pmod(total, F.lit(10))
+    backwards = F.split(F.reverse(digits), "(?<=.)(?=.)")
+    return F.aggregate(F.transform(backwards, counted), F.lit(0), lambda total, digit: total + digit) % 10
 
 
 def _refill(value: Column, digits: Column) -> Column:
@@ -83,52 +89,84 @@ def _refill(value: Column, digits: Column) -> Column:
     return F.aggregate(places, start, put)["text"]
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
 def _card(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, r"\D", "")
-    body = permute_digits(F.substring(digits, 1, 15), 15, key)
-    check = F.pmod(10 - luhn_sum(F.concat(body, F.lit("0")), 16), F.lit(10)).cast("string")
-    return F.when(luhn_sum(digits, 16) == 0, _refill(value, F.concat(body, check))).otherwise(value)
+    digits = _digits(value)
+    permuted = permute_digits(F.left(digits, F.length(digits) - 1), key)
+    new = bound(permuted, lambda body: F.concat(body, F.pmod(10 - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")))
+    return F.when(luhn_sum(digits) == 0, _refill(value, new)).otherwise(value)
+
+
+def _account_remainder(account: Column, check: Column) -> Column:
+    """The remainder by 97 of an IBAN whose country and check digits were moved to its end; letters count from A = 10."""
+    def add(rest: Column, c: Column) -> Column:
+        letter = F.ascii(c) - 55
+        return F.when(c.between("0", "9"), rest * 10 + c.cast("int")).otherwise(rest * 100 + letter) % 97
+
+    moved = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(2)), check)
+    return F.aggregate(F.split(moved, "(?<=.)(?=.)"), F.lit(0), add)
+
+
+def _account(value: Column, key: str) -> Column:
+    """An IBAN with its digits permuted and its check digits computed again; its letters, such as the bank's, stay."""
+    account = F.translate(value, " ", "")
+    new = F.concat(F.left(value, F.lit(4)), _refill(F.substr(value, F.lit(5)), permute_digits(_digits(F.substr(value, F.lit(5))), key)))
+
+    def checked(new: Column) -> Column:
+        check = F.lpad((98 - _account_remainder(F.translate(new, " ", ""), F.lit("00"))).cast("string"), 2, "0")
+        return F.concat(F.left(value, F.lit(2)), check, F.substr(new, F.lit(5)))
+
+    valid = (_account_remainder(account, F.substring(account, 3, 2)) == 1) & (F.length(_digits(account)) >= 4)
+    return F.when(valid, bound(new, checked)).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
-    local = F.right(value, F.length(value) - F.instr(F.translate(value, "-", " "), " "))
-    country = F.left(value, F.instr(F.translate(value, "-", " "), " "))
-    return F.concat(country, _refill(local, permute_digits(F.regexp_replace(local, r"\D", ""), 10, key)))
+    """The country code stays, where there is one."""
+    code = F.when(F.startswith(value, F.lit("+")), F.instr(F.translate(value, "-", " "), " ")).otherwise(0)
+    local = F.right(value, F.length(value) - code)
+    return F.concat(F.left(value, code), _refill(local, permute_digits(_digits(local), key)))
 
 
 def _address(value: Column, key: str) -> Column:
     part = F.split(value, r"\.")
     high, low = (part[i].cast("long") * 256 + part[i + 1].cast("long") for i in (0, 2))
-    pair = feistel(high, low, F.lit(65536), F.lit(65536), key)
-    numbers = (n for side in (pair["a"], pair["b"]) for n in (F.floor(side / 256), side % 256))
-    return F.concat_ws(".", *(n.cast("string") for n in numbers))
+
+    def written(pair: Column) -> Column:
+        numbers = (n for side in (pair["a"], pair["b"]) for n in (F.floor(side / 256), side % 256))
+        return F.concat_ws(".", *(n.cast("string") for n in numbers))
+
+    return bound(feistel(high, low, F.lit(65536), F.lit(65536), key), written)
 
 
 def _date(value: Column, key: str) -> Column:
-    form = F.when(F.contains(value, F.lit("/")), "dd/MM/yyyy").otherwise("yyyy-MM-dd")
-    day = F.when(F.contains(value, F.lit("/")), F.try_to_date(value, "dd/MM/yyyy")).otherwise(F.try_to_date(value, "yyyy-MM-dd"))
-    since = F.datediff(day, F.lit(FIRST_DATE).cast("date"))
-    side = F.lit(DATE_SIDE)
-    pair = feistel(F.floor(since / DATE_SIDE), since % DATE_SIDE, side, side, key)
-    moved = F.date_add(F.lit(FIRST_DATE).cast("date"), (pair["a"] * DATE_SIDE + pair["b"]).cast("int"))
-    written = F.when(form == "dd/MM/yyyy", F.date_format(moved, "dd/MM/yyyy")).otherwise(F.date_format(moved, "yyyy-MM-dd"))
-    return F.when(since.between(0, DATE_SIDE**2 - 1), written).otherwise(value)
+    rows, columns = DATE_SIDES
+
+    def moved(form: str) -> Column:
+        since = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DATE).cast("date"))
+        days = bound(feistel(F.floor(since / columns), since % columns, F.lit(rows), F.lit(columns), key), lambda pair: pair["a"] * columns + pair["b"])
+        return F.date_format(F.date_add(F.lit(FIRST_DATE).cast("date"), days.cast("int")), form)
+
+    return F.coalesce(F.when(F.contains(value, F.lit("/")), moved("dd/MM/yyyy")).otherwise(moved("yyyy-MM-dd")), value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that matches ``ANY``; a value that fails its validation stays as it is.
 
-    Card numbers must pass the Luhn check and dates must exist.  E-mail addresses, passwords, access keys
+    Card numbers must pass the Luhn check, IBANs that of their check digits, and dates must exist.  E-mail addresses, passwords, access keys
     and long hexadecimal secrets have no number to permute: a keyed hash in the same format replaces them.
     """
     hashed = F.sha2(F.concat(F.lit(f"{key}:"), F.lower(value)), 256)
     secret = F.left(hashed, F.length(value))
     return (
-        F.when(F.startswith(value, F.lit("password=")), F.concat(F.lit("password="), F.left(hashed, F.length(value) - 9)))
+        F.when(F.lower(F.left(value, F.lit(9))) == "password=", F.concat(F.left(value, F.lit(9)), F.left(hashed, F.length(value) - 9)))
         .when(F.contains(value, F.lit("@")), F.concat(F.lit("user-"), F.left(hashed, F.lit(16)), F.lit("@example.com")))
-        .when(F.startswith(value, F.lit("+")), _phone(value, key))
+        .when(F.startswith(value, F.lit("+")) | value.rlike(f"^(?:{LOCAL})$"), _phone(value, key))
         .when(value.rlike(f"^(?:{SECRET})$"), F.when(value == F.upper(value), F.upper(secret)).otherwise(secret))
         .when(F.startswith(value, F.lit("AKIA")), F.concat(F.lit("AKIA"), F.upper(F.left(hashed, F.lit(16)))))
+        .when(value.rlike("^[A-Z]"), _account(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(F.contains(value, F.lit(".")), _address(value, key))
         .otherwise(_card(value, key))
@@ -138,8 +176,10 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced by pseudonyms; all else stays to the letter.
 
-    Found are e-mail and IPv4 addresses, international phone numbers, valid card numbers,
-    dates from 1900 to 2099, ``password=`` settings, access keys and long hexadecimal secrets.  Null texts stay null.
+    Found are e-mail and IPv4 addresses, phone and social security numbers in their usual groups, valid numbers of
+    payment cards and bank accounts (IBAN), dates from 1900 to 2099, ``password=`` settings, access keys and long
+    hexadecimal secrets.  Null texts stay null and empty ones empty; texts of any length are searched to their end.
+    Repeated rows get the same text, and other columns pass through.
     """
     text = F.col(text_col)
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from neogrowth.llm.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 40
+PSEUDONYM_KEY = "spark.neogrowth.pseudonym.key"
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +77,13 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, folder, "conversations"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "set your own key") -> DataFrame:
-    """All documents with personal data replaced by keyed pseudonyms of the same format."""
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by keyed pseudonyms of the same format.
+
+    The key comes from the session's setting ``spark.neogrowth.pseudonym.key``.  Without it, each call draws a key of
+    its own: nobody can undo the pseudonyms, but they link no documents of different runs.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or token_hex(16)
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 
