@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from neogrowth.functions.binding import computed_once
 from neogrowth.functions.dates import age_in_days, epoch_millis, epoch_millis_text, millis_to_timestamp, parse_epoch_date
 from neogrowth.functions.missing import first_missing, is_missing
 from neogrowth.operators.audit import drop_nulls_audited
@@ -264,10 +265,8 @@ def build_measurements(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     Computed in one pass over the documents: the birth slot is put in front of
     the visit list and the combined list is exploded once, so the documents
-    are scanned once and no union or join is planned.  Ages are plain
-    epoch-millisecond arithmetic, cheap enough that the optimizer may repeat
-    them in pushed-down filters.  Repeated visits and repeated visit numbers
-    stay; nothing is range-checked.
+    are scanned once and no union or join is planned.  Repeated visits and
+    repeated visit numbers stay; nothing is range-checked.
     """
     f = document_fields(docs)
     slots = F.concat(F.array(F.lit(None).cast(VISIT)),
@@ -287,7 +286,7 @@ def build_measurements(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     is_birth = F.col("_slot") == 0
     rows = exploded.withColumn("_ms", _visit_millis(v)).filter(
         F.when(is_birth, F.col("_identified")).otherwise(_visit_complete(v, F.col("_ms"))))
-    return rows.select(
+    return computed_once(rows.select(
         "Paciente_ID",
         F.when(is_birth, F.lit(0).cast("long")).otherwise(v.getField("V_id")).alias("AC_Num"),
         F.when(is_birth, F.when(F.col("_newborn_ok"), F.col("ERN_Talla"))).otherwise(v.getField("AN_Talla"))
@@ -298,7 +297,7 @@ def build_measurements(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.when(is_birth, F.col("_ga")).otherwise(age_in_days(F.col("_ms"), F.col("_birth_ms"), F.col("_ga")))
         .alias("AC_EG_Dias"),
         *carry,
-    )
+    ))
 
 
 def visit_spans(docs: DataFrame, before: datetime) -> DataFrame:

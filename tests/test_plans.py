@@ -41,3 +41,8 @@ def test_measurements_scan_documents_once(pipeline):
 def test_flags_scan_documents_few_times(pipeline):
     plan = pipeline.patient_flags._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ReadSchema: struct<_id:struct<$oid:string>,Identificacion") <= 3
+
+
+def test_filters_on_measurements_do_not_repeat_their_dates(pipeline):
+    parsed = [df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") for df in (pipeline.measurements, pipeline.valid)]
+    assert parsed[0] == parsed[1] > 0
