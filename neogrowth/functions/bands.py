@@ -62,50 +62,45 @@ def _line(curve: Column, name: str) -> Column:
     return {"outlier_neg": low, "outlier_pos": high}.get(name, curve.getField(name))
 
 
+def _all_lines(thresholds: Thresholds) -> list[str]:
+    """The band lines of every standard, lowest first: the longest list, which holds the lines of the others in the same order."""
+    return max(thresholds.values(), key=len)
+
+
 def band_position(value: Column, curve: Column, standard: Column, thresholds: Thresholds = BAND_THRESHOLDS) -> Column:
-    """Index of the first band line strictly above ``value`` (0 is below the first line).
+    """Index, among the lines of all standards, of the first line of ``standard`` strictly above ``value``.
 
     Equals the number of lines for points at or over the last line and for a
-    missing curve row (every comparison is unknown).  Null for a standard
-    other than 'fenton' or 'who'.  Kept as a small integer so that a plan can
-    compute it once and look up labels and colours from it.
+    missing curve row (every comparison is unknown).  Kept as a small integer
+    so that a plan can compute it once and look up labels and colours from it.
     """
-    result = None
-    for name, lines in thresholds.items():
-        chain = None
-        for i, line in enumerate(lines):
-            test = value < _line(curve, line)
-            chain = F.when(test, F.lit(i)) if chain is None else chain.when(test, F.lit(i))
-        chain = chain.otherwise(F.lit(len(lines)))
-        result = (F.when(standard == F.lit(name), chain) if result is None
-                  else result.when(standard == F.lit(name), chain))
-    return result
-
-
-def _labels(standard: str, lines: list[str]) -> tuple[list, list, list]:
-    palette = BAND_PALETTE[standard]
-    lows = ["outlier_neg"] + lines[:-1] + [None]
-    highs = [None] + lines[1:] + ["outlier_pos"]
-    colors = ([palette["outlier_neg"]] + [palette.get(f"{lo}_{hi}") for lo, hi in zip(lines, lines[1:])]
-              + [palette["outlier_pos"]])
-    return colors, lows, highs
-
-
-def _lookup(position: Column, standard: Column, thresholds: Thresholds, which: int) -> Column:
-    result = None
-    for name, lines in thresholds.items():
-        table = F.array(*[F.lit(v).cast("string") for v in _labels(name, lines)[which]])
-        branch = F.get(table, position)
-        result = (F.when(standard == F.lit(name), branch) if result is None
-                  else result.when(standard == F.lit(name), branch))
-    return result
+    lines = _all_lines(thresholds)
+    position = None
+    for i, line in enumerate(lines):
+        above = value < _line(curve, line)
+        users = [name for name, used in thresholds.items() if line in used]
+        if len(users) < len(thresholds):
+            above = standard.isin(users) & above
+        position = F.when(above, F.lit(i)) if position is None else position.when(above, F.lit(i))
+    return position.otherwise(F.lit(len(lines)))
+
+
+def _label_table(standard: str, thresholds: Thresholds) -> Column:
+    """The band of each position, as an array; positions that ``standard`` never takes have null fields."""
+    palette, lines = BAND_PALETTE[standard], thresholds[standard]
+    bands = {lines[0]: (palette["outlier_neg"], "outlier_neg", None)}
+    bands |= {high: (palette.get(f"{low}_{high}"), low, high) for low, high in zip(lines, lines[1:])}
+    rows = [*(bands.get(line, (None,) * 3) for line in _all_lines(thresholds)), (palette["outlier_pos"], None, "outlier_pos")]
+    return F.array(*[F.struct(*[F.lit(v).cast("string").alias(n) for n, v in zip(("color", "band_min", "band_max"), row)]) for row in rows])
 
 
 def band_labels(position: Column, standard: Column, thresholds: Thresholds = BAND_THRESHOLDS) -> Column:
-    """``struct(color, band_min, band_max)`` of a band position found with the same ``thresholds``."""
-    return F.struct(_lookup(position, standard, thresholds, 0).alias("color"),
-                    _lookup(position, standard, thresholds, 1).alias("band_min"),
-                    _lookup(position, standard, thresholds, 2).alias("band_max"))
+    """``struct(color, band_min, band_max)`` of a band position found with the same ``thresholds``; null fields for an unknown standard."""
+    tables = F
+    for name in thresholds:
+        tables = tables.when(standard == F.lit(name), _label_table(name, thresholds))
+    band = F.get(tables, position)
+    return F.struct(*[band.getField(n).alias(n) for n in ("color", "band_min", "band_max")])
 
 
 def band_struct(value: Column, curve: Column, standard: Column) -> Column:

@@ -1,10 +1,14 @@
 """Physical plans: built-in expressions only, pruned scans, and a broadcast curve join."""
 
 import os
+import re
 
 import pytest
 
+from neogrowth.plans.annotate import attach_bands
 from neogrowth.plans.pipeline import Pipeline
+from neogrowth.sources.curves import MEASURES
+from neogrowth.sources.schemas import CURVE_LINES
 
 
 def _plan(df) -> str:
@@ -46,3 +50,12 @@ def test_flags_scan_documents_few_times(pipeline):
 def test_filters_on_measurements_do_not_repeat_their_dates(pipeline):
     parsed = [df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") for df in (pipeline.measurements, pipeline.valid)]
     assert parsed[0] == parsed[1] > 0
+
+
+def test_banding_code_is_small_enough_for_the_jit_compiler(spark, capsys):
+    lines = ", ".join(f"{c}: double" for c in [*CURVE_LINES, "p10"])
+    values = "Paciente_ID string, Semana long, AC_Peso double, AC_PC double, AC_Talla double, AC_EG_Dias long, AC_Num long"
+    schema = f"{values}, standard string, sex long, " + ", ".join(f"{m} struct<{lines}>" for m in MEASURES.values())
+    attach_bands(spark.createDataFrame([(None,) * 12], schema)).explain(mode="codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 5000  # methods over 8000 are only interpreted, and the steps around need room
