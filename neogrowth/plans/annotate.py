@@ -34,6 +34,9 @@ CURVE_SEXES = (1, 2)
 # Measurement columns in the order of the weekly series.
 SERIES_VALUES = ["AC_Peso", "AC_PC", "AC_Talla"]
 
+# Order in which the weekly series is written.
+SERIES_ORDER = ["Paciente_ID", "AC_EG_Dias"]
+
 # Measurement columns in the order their band columns are written.
 BANDED_MEASURES = ["AC_Peso", "AC_Talla", "AC_PC"]
 
@@ -121,17 +124,20 @@ def weekly_series(cohort: DataFrame) -> DataFrame:
     return series_from_grid(weekly_grid(weekly_mean(cohort)))
 
 
-def weekly_series_with_sex(valid: DataFrame, patients: DataFrame) -> DataFrame:
+def weekly_series_with_sex(valid: DataFrame, patients: DataFrame, in_ranges: bool = False) -> DataFrame:
     """Weekly series of the given patients, with their curve sex in ``_sex``.
 
     ``valid`` may hold measurements of other patients too: rows are averaged
     per (patient, week) first and restricted to ``patients`` afterwards, which
     gives the same series as restricting first but shuffles far fewer rows.
     The sex is carried through the gap fill, which reuses the join's patient
-    partitioning.
+    partitioning.  With ``in_ranges`` each task gets a range of patients
+    instead, so that sorting by patient later moves no rows between tasks.
     """
     observed = weekly_mean(valid).join(
         patients.select("Paciente_ID", curve_sex(F.col("Iden_Sexo")).alias("_sex")), "Paciente_ID")
+    if in_ranges:
+        observed = observed.repartitionByRange("Paciente_ID")
     grid = gap_fill(observed, "Paciente_ID", "Semana", SERIES_VALUES, carry=["_sex"])
     return series_from_grid(grid, "_sex")
 
@@ -192,6 +198,15 @@ def attach_bands(banded: DataFrame, missing_curve: str = "outlier_pos") -> DataF
     )
 
 
+def sorted_bands(valid: DataFrame, patients: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The weekly-bands table of the given patients, ordered by patient and age.
+
+    The observed weeks are put in order of patient, not the filled and banded rows, which are many times larger.
+    """
+    series = weekly_series_with_sex(valid, patients, in_ranges=True)
+    return attach_bands(banded_series(series, catalogue)).orderBy(*SERIES_ORDER)
+
+
 def annotate_bands_long(banded: DataFrame, missing_curve: str = "outlier_pos",
                         thresholds: Thresholds = BAND_THRESHOLDS, carry: Sequence[str] = ()) -> DataFrame:
     """One row per weekly point and measure: ``Paciente_ID, Semana, measure, standard, value, color, band_min, band_max``.

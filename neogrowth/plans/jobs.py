@@ -21,8 +21,6 @@ from neogrowth.plans.pipeline import Pipeline
 from neogrowth.sources.inputs import Inputs
 from neogrowth.sources.staging import read_stage_tables, write_stage_tables
 
-SERIES_ORDER = ["Paciente_ID", "AC_EG_Dias"]
-
 
 def run_normalise_stage(spark: SparkSession, tables: str | Inputs, out_folder: str) -> dict[str, str]:
     """Stage 1: read the raw ``tables`` (their folder, or loaded inputs) and write the four stage-1 tables under ``out_folder``.
@@ -74,12 +72,10 @@ def run_annotate_stage(spark: SparkSession, stage_folder: str, catalogue: DataFr
     audit = spark.read.parquet(paths["validation_audit"])
     paths |= write_stage_tables({"rule_counts": validate.rule_counts(audit)}, out_folder)
 
-    series = annotate.weekly_series_with_sex(valid, eligible_read)
-    bands = annotate.attach_bands(annotate.banded_series(series, catalogue)).orderBy(*SERIES_ORDER)
-    paths |= write_stage_tables({"weekly_bands": bands}, out_folder)
+    paths |= write_stage_tables({"weekly_bands": annotate.sorted_bands(valid, eligible_read, catalogue)}, out_folder)
     return paths
 
 
 def read_weekly_bands(spark: SparkSession, out_folder: str) -> DataFrame:
     """The written weekly bands, in patient and age order."""
-    return read_stage_tables(spark, out_folder, ["weekly_bands"])["weekly_bands"].orderBy(*SERIES_ORDER)
+    return read_stage_tables(spark, out_folder, ["weekly_bands"])["weekly_bands"].orderBy(*annotate.SERIES_ORDER)

@@ -331,7 +331,8 @@ def attach_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sort_series(spark: SparkSession, folder: str) -> DataFrame:
-    return _p(spark, folder).weekly_bands.orderBy("Paciente_ID", "AC_EG_Dias")
+    p = _p(spark, folder)
+    return annotate.sorted_bands(p.valid, p.eligible, p.catalogue)
 
 
 def annotate_stage(spark: SparkSession, folder: str) -> DataFrame:

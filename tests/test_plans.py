@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from neogrowth.plans.annotate import attach_bands
+from neogrowth.plans.annotate import attach_bands, sorted_bands
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.sources.curves import MEASURES
 from neogrowth.sources.schemas import CURVE_LINES
@@ -59,3 +59,9 @@ def test_banding_code_is_small_enough_for_the_jit_compiler(spark, capsys):
     attach_bands(spark.createDataFrame([(None,) * 12], schema)).explain(mode="codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) < 5000  # methods over 8000 are only interpreted, and the steps around need room
+
+
+def test_bands_are_sorted_before_weeks_are_filled(pipeline):
+    plan = _plan(sorted_bands(pipeline.valid, pipeline.eligible, pipeline.catalogue))
+    assert plan.count("rangepartitioning") == 1
+    assert plan.index("explode(sequence") < plan.index("rangepartitioning")  # the sort comes below the filling
