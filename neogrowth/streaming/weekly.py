@@ -3,6 +3,9 @@
 The state of a patient is one sum and count per observed week, so no measurement is ever too late.  Those of
 a batch reopen only the weeks up to their observed neighbours; the new values of these weeks are
 appended to a log, and readers take the latest value of each week.
+
+Patients are spread over a fixed number of groups.  The weeks of a group's patients lie end to end on one axis,
+``AXIS`` apart, so that a batch updates them together.
 """
 
 from __future__ import annotations
@@ -24,6 +27,14 @@ LOG_SCHEMA = "Paciente_ID string, revision long, Semana long, " + ", ".join(f"{v
 # One entry per observed week: the number of measurements and the sum of each value.
 WEEK = np.dtype([("week", "<i8"), ("n", "<i8"), ("sums", "<f8", len(VALUES))])
 
+GROUPS = 512
+AXIS = 1 << 24
+
+
+def owner(weeks: np.ndarray) -> np.ndarray:
+    """The place in its group of the patient whom each of ``weeks`` on the common axis belongs to."""
+    return (weeks + AXIS // 2) // AXIS
+
 
 def add_measurements(known: np.ndarray, weeks: np.ndarray, values: np.ndarray) -> np.ndarray:
     """``known`` observed weeks with further measurements, each a week and a row of ``values``."""
@@ -39,23 +50,27 @@ def add_measurements(known: np.ndarray, weeks: np.ndarray, values: np.ndarray) -
 
 def reopened_weeks(observed: np.ndarray, changed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The weeks whose values depend on a ``changed`` week, and their values: means, and lines between them."""
-    at = np.searchsorted(observed["week"], np.unique(changed))
-    around = np.unique(np.concatenate([at, np.maximum(at - 1, 0)]))
-    spans = [np.arange(observed["week"][i], observed["week"][min(i + 1, len(observed) - 1)] + 1) for i in around]
-    weeks = np.unique(np.concatenate(spans))
+    axis = observed["week"]
+    at = np.searchsorted(axis, np.unique(changed))
+    before = np.maximum(at - 1, 0)
+    around = np.unique(np.concatenate([at, before[owner(axis[before]) == owner(axis[at])]]))
+    start, end = axis[around], axis[np.minimum(around + 1, len(axis) - 1)]
+    lengths = np.where(owner(start) == owner(end), end - start, 0) + 1
+    weeks = np.unique(np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()))
     means = observed["sums"] / observed["n"][:, None]
-    return weeks, np.column_stack([np.interp(weeks, observed["week"], means[:, i]) for i in range(len(VALUES))])
+    return weeks, np.column_stack([np.interp(weeks, axis, means[:, i]) for i in range(len(VALUES))])
 
 
 def _update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    revision, stored = state.get if state.exists else (0, b"")
-    observed, changed = np.frombuffer(stored, WEEK), []
-    for frame in frames:
-        changed.append(frame["week"].to_numpy())
-        observed = add_measurements(observed, changed[-1], frame[VALUES].to_numpy())
-    state.update((revision + 1, observed.tobytes()))
-    weeks, values = reopened_weeks(observed, np.concatenate(changed))
-    yield pd.DataFrame({"Paciente_ID": key[0], "revision": revision + 1, "Semana": weeks} | dict(zip(VALUES, values.T)))
+    revision, known, stored = state.get if state.exists else (0, [], b"")
+    batch = pd.concat(frames)
+    places, patients = pd.factorize(np.concatenate([np.array(known, object), batch["Paciente_ID"].to_numpy(object)]))  # known ones keep their place
+    changed = places[len(known):] * AXIS + batch["week"].to_numpy()
+    observed = add_measurements(np.frombuffer(stored, WEEK), changed, batch[VALUES].to_numpy())
+    state.update((revision + 1, patients.tolist(), observed.tobytes()))
+    weeks, values = reopened_weeks(observed, changed)
+    place = owner(weeks)
+    yield pd.DataFrame({"Paciente_ID": patients[place], "revision": revision + 1, "Semana": weeks - place * AXIS} | dict(zip(VALUES, values.T)))
 
 
 def start_weekly_stream(measurements: DataFrame, log_folder: str, checkpoint_folder: str, available_now: bool = True) -> StreamingQuery:
@@ -66,8 +81,9 @@ def start_weekly_stream(measurements: DataFrame, log_folder: str, checkpoint_fol
     """
     rows = measurements.filter("Paciente_ID IS NOT NULL AND AC_EG_Dias IS NOT NULL").select(
         "Paciente_ID", week_bucket(F.col("AC_EG_Dias")).alias("week"), *VALUES)
-    log = rows.groupBy("Paciente_ID").applyInPandasWithState(
-        _update, LOG_SCHEMA, "revision long, weeks binary", "append", GroupStateTimeout.NoTimeout)
+    grouped = rows.withColumn("part", F.pmod(F.xxhash64("Paciente_ID"), F.lit(GROUPS))).groupBy("part")
+    log = grouped.applyInPandasWithState(
+        _update, LOG_SCHEMA, "revision long, patients array<string>, weeks binary", "append", GroupStateTimeout.NoTimeout)
     writer = log.writeStream.format("parquet").outputMode("append").option("path", log_folder).option("checkpointLocation", checkpoint_folder)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -85,8 +101,8 @@ def run_weekly_stream(spark: SparkSession, source_folder: str, schema: StructTyp
 def read_weekly_series(spark: SparkSession, log_folder: str) -> DataFrame:
     """The series as of now, like ``weekly_series`` over all measurements so far (weight in grams)."""
     log = spark.read.schema(LOG_SCHEMA).parquet(log_folder)
-    weeks = log.groupBy("Paciente_ID", "Semana").agg(F.max_by(F.struct(*VALUES), "revision").alias("latest"))
+    weeks = log.groupBy("Paciente_ID", "Semana").agg(*[F.max_by(v, "revision").alias(v) for v in VALUES])
     firsts = log.groupBy("Paciente_ID").agg(F.min("Semana").alias("first_week"))
     return weeks.join(firsts, "Paciente_ID").select(
-        "Paciente_ID", "Semana", *[f"latest.{v}" for v in VALUES],
+        "Paciente_ID", "Semana", *VALUES,
         week_start_day(F.col("Semana")).alias("AC_EG_Dias"), (F.col("Semana") - F.col("first_week")).alias("AC_Num"))

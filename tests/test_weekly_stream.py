@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 from neogrowth.plans.annotate import weekly_series
-from neogrowth.streaming.weekly import add_measurements, read_weekly_series, reopened_weeks, run_weekly_stream, WEEK
+from neogrowth.streaming.weekly import AXIS, add_measurements, read_weekly_series, reopened_weeks, run_weekly_stream, WEEK
 
 SCHEMA = "Paciente_ID string, AC_EG_Dias long, AC_Peso double, AC_PC double, AC_Talla double"
 
@@ -30,3 +30,11 @@ def test_only_the_weeks_between_neighbours_are_reopened():
     weeks, values = reopened_weeks(observed, np.array([36]))
     assert weeks.tolist() == [34, 35, 36, 37, 38, 39, 40]
     assert values[:, 0].tolist() == [1, 2, 3, 2.5, 2, 1.5, 1]
+
+
+def test_patients_of_a_group_are_updated_together_but_never_mixed():
+    weeks = np.array([30, 32, AXIS + 28, AXIS + 30, 2 * AXIS + 5])
+    observed = add_measurements(np.zeros(0, WEEK), weeks, np.arange(15.0).reshape(5, 3))
+    weeks, values = reopened_weeks(observed, np.array([32, AXIS + 28]))
+    assert weeks.tolist() == [30, 31, 32, AXIS + 28, AXIS + 29, AXIS + 30]
+    assert values[:, 0].tolist() == [0, 1.5, 3, 6, 7.5, 9]
