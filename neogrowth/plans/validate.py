@@ -116,11 +116,11 @@ def validation_audit(measurements: DataFrame, patients: DataFrame, eligible: Dat
     """Every failing (row, rule) pair: ``source_table, rule, Paciente_ID, AC_Num`` (AC_Num null for patient rows).
 
     Rules are evaluated on the unfiltered inputs, so a row appears once per
-    rule it fails and repeated rows repeat.
+    rule it fails and repeated rows repeat.  Measurements that fail none, which
+    are most, go before the rules are listed.
     """
     patient_rows = existence_flags(patients, filter_valid_measurements(measurements), ["Iden_Sexo"])
-    patient_fails = F.array_compact(F.array(*[
-        F.when(_holds(cond), F.lit(name)) for name, cond in patient_rule_failures()]))
+    patient_fails = F.array(*[F.when(_holds(cond), F.lit(name)) for name, cond in patient_rule_failures()])
     by_patient = patient_rows.select(
         F.lit(PATIENT_SOURCE).alias("source_table"), F.explode(patient_fails).alias("rule"),
         "Paciente_ID", F.lit(None).cast("long").alias("AC_Num"))
@@ -128,12 +128,11 @@ def validation_audit(measurements: DataFrame, patients: DataFrame, eligible: Dat
     marked = measurements.join(
         eligible.select("Paciente_ID", F.lit(True).alias("_eligible")), "Paciente_ID", "left")
     rules = measurement_rules() + [(NO_PATIENT_RULE, F.col("_eligible"))]
-    measurement_fails = F.array_compact(F.array(*[
-        F.when(~_holds(cond), F.lit(name)) for name, cond in rules]))
-    by_measurement = marked.select(
+    measurement_fails = F.array(*[F.when(~_holds(cond), F.lit(name)) for name, cond in rules])
+    by_measurement = marked.filter(~(is_valid_measurement() & _holds(F.col("_eligible")))).select(
         F.lit(MEASUREMENT_SOURCE).alias("source_table"), F.explode(measurement_fails).alias("rule"),
         "Paciente_ID", "AC_Num")
-    return by_patient.unionByName(by_measurement)
+    return by_patient.unionByName(by_measurement).filter(F.col("rule").isNotNull())
 
 
 def rule_counts(audit: DataFrame) -> DataFrame:

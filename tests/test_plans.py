@@ -65,3 +65,7 @@ def test_bands_are_sorted_before_weeks_are_filled(pipeline):
     plan = _plan(sorted_bands(pipeline.valid, pipeline.eligible, pipeline.catalogue))
     assert plan.count("rangepartitioning") == 1
     assert plan.index("explode(sequence") < plan.index("rangepartitioning")  # the sort comes below the filling
+
+
+def test_validation_audit_does_not_interpret_functions_per_row(pipeline):
+    assert "lambdafunction" not in _plan(pipeline.validation_audit)
