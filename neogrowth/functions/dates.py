@@ -34,8 +34,10 @@ def epoch_millis(raw: Column) -> Column:
     +-MAX_EPOCH_MILLIS.  Empty text, ``NaN``, ISO dates, decimals, scientific
     notation and out-of-range values give null instead of failing the job.
     """
-    millis = F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast("long"))
-    return F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
+    millis = raw.try_cast("long")
+    # Nearly all texts are the number's own notation, which is cheaper to compare than to match; zeros may lead in others.
+    whole = (millis.cast("string") == raw) | raw.rlike(r"^-?[0-9]+\z")
+    return F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS) & whole, millis)
 
 
 def millis_to_timestamp(millis: Column) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # The cell text spreadsheet tools write for a missing value.
 SHEET_NULL_SENTINEL = "#NULL!"
 
-# A decimal number: optional sign, digits, optional point and digits, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# A decimal number: optional sign, digits, optional point and digits, optional exponent.  White space
+# (space, tab, line feed, vertical tab, form feed, return) may surround it.
+DECIMAL_PATTERN = r"^[ \t\n\x0B\f\r]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*\z"
 
 DAYS_PER_WEEK = 7
 
@@ -19,18 +20,9 @@ def sentinel_to_null(cell: Column) -> Column:
     return F.when(cell != F.lit(SHEET_NULL_SENTINEL), cell)
 
 
-# Characters removed around a cell before parsing: space, tab, line feed, vertical tab, form feed, return.
-WHITE_SPACE = " \t\n\u000b\f\r"
-
-
-def _clean(cell: Column) -> Column:
-    return F.btrim(cell, F.lit(WHITE_SPACE))
-
-
 def parse_decimal(cell: Column) -> Column:
     """Cell text to double: surrounding white space is ignored; anything but a decimal number gives null."""
-    text = _clean(cell)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(cell.rlike(DECIMAL_PATTERN), cell.try_cast("double"))
 
 
 def parse_integer(cell: Column) -> Column:
@@ -39,10 +31,9 @@ def parse_integer(cell: Column) -> Column:
     Whole numbers are converted exactly; decimals go through double.  Text that
     is not a decimal number, or that does not fit, gives null.
     """
-    text = _clean(cell)
-    exact = text.try_cast("long")
-    truncated = text.try_cast("double").try_cast("long")
-    return F.when(text.rlike(DECIMAL_PATTERN), F.coalesce(exact, truncated))
+    exact = cell.try_cast("long")
+    truncated = cell.try_cast("double").try_cast("long")
+    return F.when(cell.rlike(DECIMAL_PATTERN), F.coalesce(exact, truncated))
 
 
 def grams_to_kg(grams: Column) -> Column:

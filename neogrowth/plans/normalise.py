@@ -360,16 +360,15 @@ def join_sheet(patients: DataFrame, sheet: DataFrame) -> DataFrame:
 
     The sheet is reduced to one row per key, with its row count, before the
     join, so the join never multiplies rows and a repeated key cannot skew it.
-    A null key matches nothing (``sheet_rows`` 0, variables null).
+    A null key matches nothing (``sheet_rows`` 0, variables null).  With several
+    sheet rows, each variable is that of any of them.
     """
-    per_key = (sheet.filter(F.col("Iden_Codigo").isNotNull() & F.col("Iden_Sede").isNotNull())
+    per_key = (computed_once(sheet.select(*SHEET_KEYS, *SHEET_VARIABLES)).filter(F.col("Iden_Codigo").isNotNull() & F.col("Iden_Sede").isNotNull())
                .groupBy(*SHEET_KEYS)
                .agg(F.count(F.lit(1)).alias("_sheet_rows"),
-                    F.any_value(F.struct(*SHEET_VARIABLES)).alias("_vars")))
+                    *[F.any_value(c).alias(c) for c in SHEET_VARIABLES]))
     joined = patients.join(per_key, SHEET_KEYS, "left")
-    return joined.select(*[
-        F.col("_vars").getField(c).alias(c) if c in SHEET_VARIABLES else F.col(c) for c in ENRICHED_COLUMNS
-    ], F.coalesce(F.col("_sheet_rows"), F.lit(0)).alias("sheet_rows"))
+    return joined.select(*ENRICHED_COLUMNS, F.coalesce(F.col("_sheet_rows"), F.lit(0)).alias("sheet_rows"))
 
 
 def split_sheet_join(joined: DataFrame) -> EnrichedTables:

@@ -25,6 +25,12 @@ def test_epoch_text_parsing(spark):
     assert got[8:] == [None] * 7
 
 
+def test_epoch_text_may_have_leading_zeros(spark):
+    raws = ["007", "-0", "7 ", "7.0", "-"]
+    got = _one(spark, parse_epoch_date(F.col("raw")), [(r,) for r in raws], "raw string")
+    assert got == [dt.datetime(1970, 1, 1, 0, 0, 0, 7000), dt.datetime(1970, 1, 1), None, None, None]
+
+
 def test_parsing_ignores_session_time_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from neogrowth.plans.annotate import attach_bands, sorted_bands
+from neogrowth.plans.normalise import join_sheet
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.sources.curves import MEASURES
 from neogrowth.sources.schemas import CURVE_LINES
@@ -69,3 +70,7 @@ def test_bands_are_sorted_before_weeks_are_filled(pipeline):
 
 def test_validation_audit_does_not_interpret_functions_per_row(pipeline):
     assert "lambdafunction" not in _plan(pipeline.validation_audit)
+
+
+def test_sheet_rows_are_counted_without_sorting(pipeline):
+    assert "SortAggregate" not in _plan(join_sheet(pipeline.patients, pipeline.sheet))
