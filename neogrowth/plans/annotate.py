@@ -187,9 +187,14 @@ def _band(measure_col: str) -> Column:
     return band_labels(F.col(f"_pos_{measure_col}"), F.col("standard"))
 
 
-def attach_bands(banded: DataFrame, missing_curve: str = "outlier_pos") -> DataFrame:
-    """The wide weekly-bands table: the series and ``_color, _min, _max`` for weight, length and head size."""
+def attach_bands(banded: DataFrame, missing_curve: str = "outlier_pos", order: Sequence[str] = ()) -> DataFrame:
+    """The wide weekly-bands table: the series and ``_color, _min, _max`` for weight, length and head size.
+
+    With ``order`` the rows are sorted by these columns, before the nine labels make them several times wider.
+    """
     positioned = with_band_positions(banded, missing_curve=missing_curve)
+    if order:
+        positioned = positioned.orderBy(*order)
     bands = {m: _band(m) for m in BANDED_MEASURES}
     return positioned.select(
         "Paciente_ID", "Semana", "AC_Peso", "AC_PC", "AC_Talla", "AC_EG_Dias", "AC_Num",
@@ -204,7 +209,7 @@ def sorted_bands(valid: DataFrame, patients: DataFrame, catalogue: DataFrame) ->
     The observed weeks are put in order of patient, not the filled and banded rows, which are many times larger.
     """
     series = weekly_series_with_sex(valid, patients, in_ranges=True)
-    return attach_bands(banded_series(series, catalogue)).orderBy(*SERIES_ORDER)
+    return attach_bands(banded_series(series, catalogue), order=SERIES_ORDER)
 
 
 def annotate_bands_long(banded: DataFrame, missing_curve: str = "outlier_pos",

@@ -412,33 +412,31 @@ def _audit_entry(table: str, column: Column) -> Column:
 def document_null_audit(docs: DataFrame, with_hospital: bool = True) -> DataFrame:
     """Null-audit rows of the per-document extractions and of the visits, in one pass over the documents.
 
-    Each document yields an array of its failures (one per failing extraction,
-    one per incomplete visit, and one blamed on ``V_id`` when the visit list is
-    null or empty), which is exploded: ``source_table, column_name, Paciente_ID``.
+    Each failing extraction, each incomplete visit and, blamed on ``V_id``, a visit list that is null or empty
+    gives a row: ``source_table, column_name, Paciente_ID``.  A slot for the document itself is put in front of its
+    visits, and complete visits go before any failure is listed.
     """
-    f = document_fields(docs)
     per_doc = [(NEWBORN[0], "newborn_missing")]
     if with_hospital:
         per_doc.append((HOSPITAL[0], "hospital_missing"))
     per_doc += [(GESTATION[0], "gestation_missing"), (IDENTITY[0], "identity_missing")]
-    doc_entries = F.array(*[F.when(F.col(c).isNotNull(), _audit_entry(t, F.col(c))) for t, c in per_doc])
-
-    def visit_entry(v: Column) -> Column:
-        reason = first_missing([
-            ("V_id", v.getField("V_id").isNull()),
-            ("AN_timestamp", _visit_millis(v).isNull()),
-            ("AN_Talla", _double(v.getField("AN_Talla"))),
-            ("AN_Peso", _double(v.getField("AN_Peso"))),
-            ("AN_PC", _double(v.getField("AN_PC"))),
-        ])
-        return F.when(reason.isNotNull(), _audit_entry(VISITS[0], reason))
-
-    visits = F.col("Antropometria")
-    visit_entries = F.when(F.coalesce(F.size(visits), F.lit(0)) > 0, F.transform(visits, visit_entry)).otherwise(
-        F.array(_audit_entry(VISITS[0], F.lit(VISITS[1][0]))))
-    entries = F.array_compact(F.concat(doc_entries, visit_entries))
-    return f.select("Paciente_ID", F.explode(entries).alias("e")).select(
-        F.col("e.source_table").alias("source_table"), F.col("e.column_name").alias("column_name"), "Paciente_ID")
+    visits, v = F.col("Antropometria"), F.col("visit")
+    slots = document_fields(docs).select(
+        "Paciente_ID", *[c for _, c in per_doc], (F.coalesce(F.size(visits), F.lit(0)) <= 0).alias("_no_visits"),
+        F.posexplode(F.concat(F.array(F.lit(None).cast(VISIT)), F.coalesce(visits, F.array().cast(ArrayType(VISIT))))).alias("_slot", "visit"))
+    is_document = F.col("_slot") == 0
+    reason = first_missing([
+        ("V_id", v.getField("V_id").isNull()),
+        ("AN_timestamp", _visit_millis(v).isNull()),
+        ("AN_Talla", _double(v.getField("AN_Talla"))),
+        ("AN_Peso", _double(v.getField("AN_Peso"))),
+        ("AN_PC", _double(v.getField("AN_PC"))),
+    ])
+    no_visits = F.when(F.col("_no_visits"), F.lit(VISITS[1][0]))
+    entries = F.array(*[_audit_entry(t, F.when(is_document, F.col(c))) for t, c in per_doc],
+                      _audit_entry(VISITS[0], F.when(is_document, no_visits).otherwise(reason)))
+    failures = slots.filter(is_document | ~_visit_complete(v, _visit_millis(v))).select("Paciente_ID", F.inline(entries))
+    return failures.filter(F.col("column_name").isNotNull()).select("source_table", "column_name", "Paciente_ID")
 
 
 def dropped_for_nulls(docs: DataFrame, code_docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from neogrowth.plans.annotate import attach_bands, sorted_bands
-from neogrowth.plans.normalise import join_sheet
+from neogrowth.plans.normalise import document_null_audit, join_sheet
 from neogrowth.plans.pipeline import Pipeline
 from neogrowth.sources.curves import MEASURES
 from neogrowth.sources.schemas import CURVE_LINES
@@ -68,6 +68,15 @@ def test_bands_are_sorted_before_weeks_are_filled(pipeline):
     assert plan.index("explode(sequence") < plan.index("rangepartitioning")  # the sort comes below the filling
 
 
+def test_bands_are_sorted_before_they_are_labelled(pipeline):
+    plan = _plan(sorted_bands(pipeline.valid, pipeline.eligible, pipeline.catalogue))
+    assert plan.index("AC_PC_color") < plan.index("Sort [")  # the wide labelled rows come above the sort
+
+
+def test_null_audit_does_not_interpret_functions_per_visit(pipeline):
+    assert "lambdafunction" not in _plan(document_null_audit(pipeline.docs))
+
+
 def test_validation_audit_does_not_interpret_functions_per_row(pipeline):
     assert "lambdafunction" not in _plan(pipeline.validation_audit)
 
