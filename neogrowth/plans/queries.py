@@ -349,7 +349,7 @@ def annotate_stage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def band_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.band_distribution(annotate.annotate_bands_long(_p(spark, folder).banded, carry=["sex"]))
+    return reports.band_distribution(_p(spark, folder).banded)
 
 
 def restriction_prevalence_by_site(spark: SparkSession, folder: str) -> DataFrame:

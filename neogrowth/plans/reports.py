@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from neogrowth.functions.bands import band_labels
 from neogrowth.plans import normalise, validate
-from neogrowth.plans.annotate import BANDED_MEASURES, FLAG_COLUMNS
+from neogrowth.plans.annotate import BANDED_MEASURES, FLAG_COLUMNS, with_band_positions
 from neogrowth.sources.schemas import CURVE_LINES, SHEET_VARIABLES
 
 # Week of term-equivalent age (40 weeks, day 280).
@@ -21,13 +22,22 @@ COHORT_QUANTILES = (0.1, 0.5, 0.9)
 PERCENTILE_ACCURACY = 10_000
 
 
-def band_distribution(bands_long: DataFrame) -> DataFrame:
+def band_distribution(banded: DataFrame) -> DataFrame:
     """Weekly points per (standard, sex, measure, week, band) for patients with sex 1 or 2; null labels form groups.
 
-    ``bands_long`` carries ``sex``.  A patient has one point per week and measure, so points count patients too.
+    ``banded`` comes from ``banded_series``.  Weeks are first counted per combination of the bands of all measures,
+    and only these few counts are unfolded per measure and labelled.  A patient has one point per week and measure,
+    so points count patients too.
     """
-    groups = bands_long.filter("sex IS NOT NULL").groupBy("standard", "sex", "measure", "Semana", "band_min", "band_max")
-    return groups.agg(F.count("*").alias("points")).withColumn("patients", F.col("points"))
+    positions = {m: f"_pos_{m}" for m in BANDED_MEASURES}
+    combos = (with_band_positions(banded.filter("sex IS NOT NULL"))
+              .groupBy("standard", "sex", "Semana", *positions.values()).agg(F.count(F.lit(1)).alias("n")))
+    points = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(pos).alias("pos")) for m, pos in positions.items()])
+    unfolded = combos.select("standard", "sex", "Semana", "n", F.inline(points))
+    counts = unfolded.groupBy("standard", "sex", "measure", "Semana", "pos").agg(F.sum("n").alias("points"))
+    band = band_labels(F.col("pos"), F.col("standard"))
+    return counts.select("standard", "sex", "measure", "Semana", band.getField("band_min").alias("band_min"),
+                         band.getField("band_max").alias("band_max"), "points", F.col("points").alias("patients"))
 
 
 def restriction_prevalence_by_site(flags: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from neogrowth.plans.annotate import attach_bands, sorted_bands
 from neogrowth.plans.normalise import document_null_audit, join_sheet
 from neogrowth.plans.pipeline import Pipeline
+from neogrowth.plans.reports import band_distribution
 from neogrowth.sources.curves import MEASURES
 from neogrowth.sources.schemas import CURVE_LINES
 
@@ -83,3 +84,8 @@ def test_validation_audit_does_not_interpret_functions_per_row(pipeline):
 
 def test_sheet_rows_are_counted_without_sorting(pipeline):
     assert "SortAggregate" not in _plan(join_sheet(pipeline.patients, pipeline.sheet))
+
+
+def test_weeks_are_counted_before_they_are_unfolded_per_measure(pipeline):
+    plan = _plan(band_distribution(pipeline.banded))
+    assert "HashAggregate" in plan[plan.index("Generate inline(array(struct(measure"):plan.index("explode(sequence")]
