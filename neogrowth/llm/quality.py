@@ -247,7 +247,8 @@ def _packed_margins(views: Broadcast) -> Column:
         found = ([w[np.frombuffer(f.as_buffer(), "<u4")].sum() + w[-1] for f in view] for w, view in zip([v.dense() for v in views.value], (text, page)))
         return pa.StructArray.from_arrays([pa.array(m, pa.float64()) for m in found], ["text", "page"])
 
-    return of("text", "page")
+    # Otherwise a filter on the result would be moved below it and compute it a second time.
+    return of.asNondeterministic()("text", "page")
 
 
 def train_quality_model(
@@ -271,6 +272,8 @@ def train_quality_model(
     learnt = marked.filter(~held).select("doc_id", F.col("target").alias("for_text"), F.col("target").alias("for_page"))
     inputs, shared = _features(docs, text_col), docs.sparkSession.sparkContext.broadcast
     known = docs.join(F.broadcast(learnt), "doc_id").select("for_text", _packed_features(inputs).alias("views")).select("for_text", "views.text")
+    # Written first: computing and counting features in one stage would keep two Python workers for every task in memory.
+    known = written(known)
     taken = np.zeros(BUCKETS, bool)
     taken[telling_features(known, "text", "for_text", PROMISING)] = True
     # Texts are read once for all rounds.
