@@ -258,10 +258,11 @@ def union_measurements(docs: DataFrame) -> DataFrame:
             .unionByName(birth_measurements(docs).withColumn("source", F.lit("birth"))))
 
 
-def build_measurements(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def build_measurements(docs: DataFrame, carry: Sequence[str] = (), visits: Sequence[int] | None = None) -> DataFrame:
     """Measurement table: every complete visit with corrected age, plus one birth row per identified patient.
 
-    The document's fields ``carry``, as ``document_fields`` names them, follow.
+    The document's fields ``carry``, as ``document_fields`` names them, follow.  With ``visits`` only the rows of
+    these visit numbers are built; the others go before their dates and values are looked at.
 
     Computed in one pass over the documents: the birth slot is put in front of
     the visit list and the combined list is exploded once, so the documents
@@ -284,11 +285,14 @@ def build_measurements(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
     v = F.col("visit")
     is_birth = F.col("_slot") == 0
+    number = F.when(is_birth, F.lit(0).cast("long")).otherwise(v.getField("V_id"))
+    if visits is not None:
+        exploded = exploded.filter(number.isin(*visits))
     rows = exploded.withColumn("_ms", _visit_millis(v)).filter(
         F.when(is_birth, F.col("_identified")).otherwise(_visit_complete(v, F.col("_ms"))))
     return computed_once(rows.select(
         "Paciente_ID",
-        F.when(is_birth, F.lit(0).cast("long")).otherwise(v.getField("V_id")).alias("AC_Num"),
+        number.alias("AC_Num"),
         F.when(is_birth, F.when(F.col("_newborn_ok"), F.col("ERN_Talla"))).otherwise(v.getField("AN_Talla"))
         .alias("AC_Talla"),
         F.when(is_birth, F.col("Iden_PesoParto")).otherwise(v.getField("AN_Peso")).alias("AC_Peso"),

@@ -85,9 +85,14 @@ class Pipeline:
     def valid(self) -> DataFrame:
         return validate.filter_valid_measurements(self.measurements)
 
+    @cached_property
+    def valid_key_visits(self) -> DataFrame:
+        """The rows of ``valid`` at birth and admission, without the cost of building those of later visits."""
+        return validate.filter_valid_measurements(normalise.build_measurements(self.docs, visits=validate.KEY_VISITS))
+
     @cached_property
     def eligible(self) -> DataFrame:
-        return validate.filter_eligible_patients(self.patients_enriched, self.valid)
+        return validate.filter_eligible_patients(self.patients_enriched, self.valid_key_visits)
 
     @cached_property
     def cohort(self) -> DataFrame:

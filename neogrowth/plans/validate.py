@@ -22,6 +22,9 @@ MIN_LENGTH_CM = 25
 BIRTH_VISIT = 0
 ADMISSION_VISIT = 1
 
+# The visits that decide on eligibility.
+KEY_VISITS = (BIRTH_VISIT, ADMISSION_VISIT)
+
 # Source names in the validation audit.
 PATIENT_SOURCE = "patients"
 MEASUREMENT_SOURCE = "measurements"
@@ -96,8 +99,11 @@ def patient_rule_failures() -> list[tuple[str, Column]]:
 
 
 def filter_eligible_patients(patients: DataFrame, valid: DataFrame) -> DataFrame:
-    """Patients whose sex is not 3 (null and other codes pass) with both a valid birth and a valid admission measurement."""
-    visits = valid.filter(F.col("AC_Num").isin(BIRTH_VISIT, ADMISSION_VISIT)).groupBy("Paciente_ID")
+    """Patients whose sex is not 3 (null and other codes pass) with both a valid birth and a valid admission measurement.
+
+    Of ``valid`` only the rows of ``KEY_VISITS`` matter.
+    """
+    visits = valid.filter(F.col("AC_Num").isin(*KEY_VISITS)).groupBy("Paciente_ID")
     both = visits.agg(F.min("AC_Num").alias("first"), F.max("AC_Num").alias("last")).filter("first < last")
     return patients.filter(~F.col("Iden_Sexo").eqNullSafe(F.lit(3))).join(both, "Paciente_ID", "left_semi").select(*patients.columns)
 

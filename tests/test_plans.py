@@ -89,3 +89,11 @@ def test_sheet_rows_are_counted_without_sorting(pipeline):
 def test_weeks_are_counted_before_they_are_unfolded_per_measure(pipeline):
     plan = _plan(band_distribution(pipeline.banded))
     assert "HashAggregate" in plan[plan.index("Generate inline(array(struct(measure"):plan.index("explode(sequence")]
+
+
+def test_eligibility_looks_only_at_birth_and_admission(pipeline):
+    plan = pipeline.eligible._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "V_id" in line]
+    assert filters and all(line.index("V_id") < line.index("RLIKE") for line in filters if "RLIKE" in line)  # before dates are parsed
+    key_visits = pipeline.valid.filter("AC_Num IN (0, 1)")
+    assert sorted(pipeline.valid_key_visits.collect()) == sorted(key_visits.collect())
