@@ -91,10 +91,10 @@ def patient_flags(valid: DataFrame, eligible: DataFrame, catalogue: DataFrame) -
         value = grams_to_kg(F.col(measure_col)) if measure_col == "AC_Peso" else F.col(measure_col)
         return value < F.col(MEASURES[measure_col]).getField("p10")
 
-    about = F.first(F.struct(*eligible.columns)).alias("about")  # the same on all rows of a patient
+    about = [F.first(c).alias(c) for c in eligible.columns if c != "Paciente_ID"]  # the same on all rows of a patient
     flags = [F.bool_or(F.coalesce((F.col("AC_Num") == F.lit(visit)) & below_p10(col), F.lit(False))).alias(f"{prefix}_{suffix}")
              for prefix, visit in FLAG_VISITS.items() for suffix, col in FLAG_MEASURES.items()]
-    return rows.groupBy("Paciente_ID").agg(about, *flags).select("about.*", *FLAG_COLUMNS)
+    return rows.groupBy("Paciente_ID").agg(*about, *flags).select(*eligible.columns, *FLAG_COLUMNS)
 
 
 # ---------------------------------------------------------------- weekly series

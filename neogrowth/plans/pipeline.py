@@ -104,7 +104,7 @@ class Pipeline:
 
     @cached_property
     def patient_flags(self) -> DataFrame:
-        return annotate.patient_flags(self.valid, self.eligible, self.catalogue)
+        return annotate.patient_flags(self.valid_key_visits, self.eligible, self.catalogue)
 
     @cached_property
     def weekly_grid(self) -> DataFrame:

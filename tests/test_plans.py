@@ -8,7 +8,7 @@ import pytest
 from neogrowth.plans.annotate import attach_bands, sorted_bands
 from neogrowth.plans.normalise import document_null_audit, join_sheet
 from neogrowth.plans.pipeline import Pipeline
-from neogrowth.plans.reports import band_distribution
+from neogrowth.plans.reports import band_distribution, restriction_prevalence_by_site
 from neogrowth.sources.curves import MEASURES
 from neogrowth.sources.schemas import CURVE_LINES
 
@@ -97,3 +97,7 @@ def test_eligibility_looks_only_at_birth_and_admission(pipeline):
     assert filters and all(line.index("V_id") < line.index("RLIKE") for line in filters if "RLIKE" in line)  # before dates are parsed
     key_visits = pipeline.valid.filter("AC_Num IN (0, 1)")
     assert sorted(pipeline.valid_key_visits.collect()) == sorted(key_visits.collect())
+
+
+def test_flags_are_counted_per_site_without_sorting_patients(pipeline):
+    assert "SortAggregate(key=[Paciente_ID" not in _plan(restriction_prevalence_by_site(pipeline.patient_flags))
