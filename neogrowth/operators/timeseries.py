@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 
 def period_mean(df: DataFrame, id_col: str, period: Column, period_col: str,
-                value_cols: Sequence[str]) -> DataFrame:
-    """Arithmetic mean of each value column per entity and period; repeated rows count each time."""
+                value_cols: Sequence[str], count_col: str | None = None) -> DataFrame:
+    """Arithmetic mean of each value column per entity and period; repeated rows count each time.
+
+    With ``count_col`` a column of this name holds the number of rows.
+    """
+    counts = [F.count(F.lit(1)).alias(count_col)] if count_col else []
     return (df.withColumn(period_col, period)
             .groupBy(id_col, period_col)
-            .agg(*[F.avg(c).alias(c) for c in value_cols]))
+            .agg(*[F.avg(c).alias(c) for c in value_cols], *counts))
 
 
 def gap_fill(observed: DataFrame, id_col: str, step_col: str, value_cols: Sequence[str],
@@ -22,7 +26,7 @@ def gap_fill(observed: DataFrame, id_col: str, step_col: str, value_cols: Sequen
 
     ``observed`` has one row per ``(id_col, step_col)`` (integer steps).  The
     result has ``id_col, step_col, observed, first_step``, the value columns
-    and the ``carry`` columns (per-entity constants copied to every step).
+    and the ``carry`` columns (copied to every step from the last observed one).
     Observed steps pass through untouched; a missing step ``s`` between
     observations ``(s0, v0)`` and ``(s1, v1)`` gets
     ``(v1 - v0) / (s1 - s0) * (s - s0) + v0``.  Nothing is extrapolated.

@@ -99,9 +99,9 @@ def patient_flags(valid: DataFrame, eligible: DataFrame, catalogue: DataFrame) -
 
 # ---------------------------------------------------------------- weekly series
 
-def weekly_mean(cohort: DataFrame) -> DataFrame:
-    """Mean weight (g), head size and length per patient and week of corrected age."""
-    return period_mean(cohort, "Paciente_ID", week_bucket(F.col("AC_EG_Dias")), "Semana", SERIES_VALUES)
+def weekly_mean(cohort: DataFrame, count: str | None = None) -> DataFrame:
+    """Mean weight (g), head size and length per patient and week of corrected age; ``count`` names a column for their number."""
+    return period_mean(cohort, "Paciente_ID", week_bucket(F.col("AC_EG_Dias")), "Semana", SERIES_VALUES, count)
 
 
 def weekly_grid(observed_weeks: DataFrame) -> DataFrame:

@@ -108,11 +108,14 @@ class Pipeline:
 
     @cached_property
     def weekly_grid(self) -> DataFrame:
-        """Gap-filled weeks of eligible patients with ``observed``, ``first_step`` and ``_sex``."""
-        observed = annotate.weekly_mean(self.valid).join(
+        """Gap-filled weeks of eligible patients with ``observed``, ``first_step``, ``_sex`` and ``measurements``.
+
+        The latter is the number of measurements in the last observed week up to the row's own.
+        """
+        observed = annotate.weekly_mean(self.valid, count="measurements").join(
             self.eligible.select("Paciente_ID", annotate.curve_sex(F.col("Iden_Sexo")).alias("_sex")),
             "Paciente_ID")
-        return gap_fill(observed, "Paciente_ID", "Semana", annotate.SERIES_VALUES, carry=["_sex"])
+        return gap_fill(observed, "Paciente_ID", "Semana", annotate.SERIES_VALUES, carry=["_sex", "measurements"])
 
     @cached_property
     def series_with_sex(self) -> DataFrame:

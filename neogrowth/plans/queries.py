@@ -371,9 +371,8 @@ def bands_in_curve_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_growth_summary(spark: SparkSession, folder: str) -> DataFrame:
-    p = _p(spark, folder)
-    grid = annotate.series_from_grid(p.weekly_grid, "observed")
-    return reports.patient_growth_summary(grid, p.cohort)
+    grid = annotate.series_from_grid(_p(spark, folder).weekly_grid, "observed", "measurements")
+    return reports.patient_growth_summary(grid)
 
 
 def bands_at_term_week(spark: SparkSession, folder: str) -> DataFrame:

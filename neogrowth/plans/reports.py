@@ -64,24 +64,20 @@ def missing_curve_days(lookup_long: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("points")))
 
 
-def patient_growth_summary(grid_series: DataFrame, cohort: DataFrame) -> DataFrame:
+def patient_growth_summary(grid_series: DataFrame) -> DataFrame:
     """Follow-up extent per patient: first/last week, weeks, observed weeks, measurements, first/last weight (g).
 
-    ``grid_series`` is the weekly series with the ``observed`` marker.
+    ``grid_series`` is the weekly series with the ``observed`` marker and, on observed weeks, their number of ``measurements``.
     """
-    per_patient = grid_series.groupBy("Paciente_ID").agg(
+    return grid_series.groupBy("Paciente_ID").agg(
         F.min("Semana").alias("first_week"),
         F.max("Semana").alias("last_week"),
         F.count(F.lit(1)).alias("weeks"),
         F.count_if(F.col("observed")).alias("observed_weeks"),
+        F.sum(F.when(F.col("observed"), F.col("measurements"))).alias("measurements"),
         F.min_by("AC_Peso", "Semana").alias("first_weight_g"),
         F.max_by("AC_Peso", "Semana").alias("last_weight_g"),
     )
-    counts = cohort.groupBy("Paciente_ID").agg(F.count(F.lit(1)).alias("measurements"))
-    joined = per_patient.join(counts, "Paciente_ID", "left")
-    return joined.select("Paciente_ID", "first_week", "last_week", "weeks", "observed_weeks",
-                         F.coalesce(F.col("measurements"), F.lit(0)).alias("measurements"),
-                         "first_weight_g", "last_weight_g")
 
 
 def bands_at_term_week(bands_long: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from neogrowth.plans.annotate import attach_bands, sorted_bands
 from neogrowth.plans.normalise import document_null_audit, join_sheet
 from neogrowth.plans.pipeline import Pipeline
+from neogrowth.plans.queries import patient_growth_summary
 from neogrowth.plans.reports import band_distribution, restriction_prevalence_by_site
 from neogrowth.sources.curves import MEASURES
 from neogrowth.sources.schemas import CURVE_LINES
@@ -101,3 +102,8 @@ def test_eligibility_looks_only_at_birth_and_admission(pipeline):
 
 def test_flags_are_counted_per_site_without_sorting_patients(pipeline):
     assert "SortAggregate(key=[Paciente_ID" not in _plan(restriction_prevalence_by_site(pipeline.patient_flags))
+
+
+def test_growth_summary_reads_the_visits_twice(spark, data_dir):
+    plan = _plan(patient_growth_summary(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("Generate posexplode") == 2  # for eligibility and for the weeks, which also count the measurements
