@@ -359,26 +359,29 @@ class EnrichedTables:
     dropped: DataFrame
 
 
-def join_sheet(patients: DataFrame, sheet: DataFrame) -> DataFrame:
+def join_sheet(patients: DataFrame, sheet: DataFrame, variables: Sequence[str] = SHEET_VARIABLES) -> DataFrame:
     """Patients left-joined to the sheet row of their key, with ``sheet_rows``: how many sheet rows carry the key.
 
+    Of the sheet's columns only ``variables`` are read and joined.
+
     The sheet is reduced to one row per key, with its row count, before the
     join, so the join never multiplies rows and a repeated key cannot skew it.
     A null key matches nothing (``sheet_rows`` 0, variables null).  With several
     sheet rows, each variable is that of any of them.
     """
-    per_key = (computed_once(sheet.select(*SHEET_KEYS, *SHEET_VARIABLES)).filter(F.col("Iden_Codigo").isNotNull() & F.col("Iden_Sede").isNotNull())
+    per_key = (computed_once(sheet.select(*SHEET_KEYS, *variables)).filter(F.col("Iden_Codigo").isNotNull() & F.col("Iden_Sede").isNotNull())
                .groupBy(*SHEET_KEYS)
                .agg(F.count(F.lit(1)).alias("_sheet_rows"),
-                    *[F.any_value(c).alias(c) for c in SHEET_VARIABLES]))
+                    *[F.any_value(c).alias(c) for c in variables]))
     joined = patients.join(per_key, SHEET_KEYS, "left")
-    return joined.select(*ENRICHED_COLUMNS, F.coalesce(F.col("_sheet_rows"), F.lit(0)).alias("sheet_rows"))
+    columns = [c for c in ENRICHED_COLUMNS if c in variables or c not in SHEET_VARIABLES]
+    return joined.select(*columns, F.coalesce(F.col("_sheet_rows"), F.lit(0)).alias("sheet_rows"))
 
 
 def split_sheet_join(joined: DataFrame) -> EnrichedTables:
     """Second key pass over ``join_sheet`` rows: a patient whose key is on several sheet rows would appear
     that many times, so it is dropped and audited once per such joined row."""
-    kept = joined.filter(F.col("sheet_rows") <= 1).select(*ENRICHED_COLUMNS)
+    kept = joined.filter(F.col("sheet_rows") <= 1).drop("sheet_rows")
     dropped = joined.filter(F.col("sheet_rows") > 1).select(
         "Paciente_ID", "Iden_Sede", "Iden_Codigo",
         F.explode(F.sequence(F.lit(1), F.col("sheet_rows"))).alias("_copy"),
@@ -386,8 +389,8 @@ def split_sheet_join(joined: DataFrame) -> EnrichedTables:
     return EnrichedTables(kept, dropped)
 
 
-def enrich_patients(patients: DataFrame, sheet: DataFrame) -> EnrichedTables:
-    """Join the nine weaning and feeding variables onto patients by site and code.
+def enrich_patients(patients: DataFrame, sheet: DataFrame, variables: Sequence[str] = SHEET_VARIABLES) -> EnrichedTables:
+    """Join the nine weaning and feeding variables, or only ``variables``, onto patients by site and code.
 
     ``patients`` must have unique business keys, as ``build_patients`` leaves
     them; ``sheet`` is the typed sheet.  A key on several sheet rows would give
@@ -395,7 +398,7 @@ def enrich_patients(patients: DataFrame, sheet: DataFrame) -> EnrichedTables:
     rows agree or not) and audited once per joined row.  A null key matches
     nothing and keeps null variables.
     """
-    return split_sheet_join(join_sheet(patients, sheet))
+    return split_sheet_join(join_sheet(patients, sheet, variables))
 
 
 def dropped_for_keys(patient_tables: PatientTables, enriched: EnrichedTables) -> DataFrame:

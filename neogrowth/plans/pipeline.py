@@ -106,16 +106,28 @@ class Pipeline:
     def patient_flags(self) -> DataFrame:
         return annotate.patient_flags(self.valid_key_visits, self.eligible, self.catalogue)
 
+    @cached_property
+    def observed_weeks(self) -> DataFrame:
+        """Weekly means of eligible patients with ``_sex`` and the number of ``measurements``, each patient in one task.
+
+        The patients are joined once and without their sheet variables, so they are not kept in the shared folder first.
+        """
+        enriched = normalise.enrich_patients(self.patients, self.sheet, variables=()).patients
+        eligible = validate.filter_eligible_patients(enriched, self.valid_key_visits)
+        sexes = eligible.select("Paciente_ID", annotate.curve_sex(F.col("Iden_Sexo")).alias("_sex"))
+        # A patient's visits lie in one document, so no patient can crowd a task.  As many tasks as the session asks for
+        # share the weeks, which take far more room once they are filled.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        by_patient = self.valid.repartition(tasks, "Paciente_ID")
+        return annotate.weekly_mean(by_patient, count="measurements").join(sexes, "Paciente_ID")
+
     @cached_property
     def weekly_grid(self) -> DataFrame:
         """Gap-filled weeks of eligible patients with ``observed``, ``first_step``, ``_sex`` and ``measurements``.
 
         The latter is the number of measurements in the last observed week up to the row's own.
         """
-        observed = annotate.weekly_mean(self.valid, count="measurements").join(
-            self.eligible.select("Paciente_ID", annotate.curve_sex(F.col("Iden_Sexo")).alias("_sex")),
-            "Paciente_ID")
-        return gap_fill(observed, "Paciente_ID", "Semana", annotate.SERIES_VALUES, carry=["_sex", "measurements"])
+        return gap_fill(self.observed_weeks, "Paciente_ID", "Semana", annotate.SERIES_VALUES, carry=["_sex", "measurements"])
 
     @cached_property
     def series_with_sex(self) -> DataFrame:

@@ -107,3 +107,12 @@ def test_flags_are_counted_per_site_without_sorting_patients(pipeline):
 def test_growth_summary_reads_the_visits_twice(spark, data_dir):
     plan = _plan(patient_growth_summary(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("Generate posexplode") == 2  # for eligibility and for the weeks, which also count the measurements
+
+
+def test_visits_are_shuffled_once_for_the_weekly_series(pipeline):
+    plan = _plan(pipeline.weekly_grid)
+    assert "explode(sequence(_s0" in plan and not re.search(r"hashpartitioning\(Paciente_ID#\d+, Semana", plan)
+
+
+def test_weekly_series_reads_no_sheet_variables(pipeline):
+    assert "edaddestete" not in _plan(pipeline.weekly_grid)
