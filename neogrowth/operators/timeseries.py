@@ -21,9 +21,11 @@ def period_mean(df: DataFrame, id_col: str, period: Column, period_col: str,
 
 
 def gap_fill(observed: DataFrame, id_col: str, step_col: str, value_cols: Sequence[str],
-             carry: Sequence[str] = ()) -> DataFrame:
+             carry: Sequence[str] = (), only: int | None = None) -> DataFrame:
     """Every step from each entity's first to last observed step, with linear fill between observations.
 
+    With ``only`` just this step is built, for the entities whose steps reach it.
+
     ``observed`` has one row per ``(id_col, step_col)`` (integer steps).  The
     result has ``id_col, step_col, observed, first_step``, the value columns
     and the ``carry`` columns (copied to every step from the last observed one).
@@ -46,7 +48,11 @@ def gap_fill(observed: DataFrame, id_col: str, step_col: str, value_cols: Sequen
         *[F.col(v).alias(f"_v0_{v}") for v in value_cols],
         *[F.lead(v).over(ordered).alias(f"_v1_{v}") for v in value_cols],
     )
-    grid = nxt.withColumn(step_col, F.explode(F.sequence(F.col("_s0"), F.coalesce(F.col("_s1") - 1, F.col("_s0")))))
+    last = F.coalesce(F.col("_s1") - 1, F.col("_s0"))
+    if only is None:
+        grid = nxt.withColumn(step_col, F.explode(F.sequence(F.col("_s0"), last)))
+    else:
+        grid = nxt.filter(F.lit(only).between(F.col("_s0"), last)).withColumn(step_col, F.lit(only).cast("long"))
     is_observed = F.col(step_col) == F.col("_s0")
 
     def filled(v: str) -> Column:

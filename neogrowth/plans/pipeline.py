@@ -121,13 +121,16 @@ class Pipeline:
         by_patient = self.valid.repartition(tasks, "Paciente_ID")
         return annotate.weekly_mean(by_patient, count="measurements").join(sexes, "Paciente_ID")
 
+    def _grid(self, only: int | None = None) -> DataFrame:
+        return gap_fill(self.observed_weeks, "Paciente_ID", "Semana", annotate.SERIES_VALUES, carry=["_sex", "measurements"], only=only)
+
     @cached_property
     def weekly_grid(self) -> DataFrame:
         """Gap-filled weeks of eligible patients with ``observed``, ``first_step``, ``_sex`` and ``measurements``.
 
         The latter is the number of measurements in the last observed week up to the row's own.
         """
-        return gap_fill(self.observed_weeks, "Paciente_ID", "Semana", annotate.SERIES_VALUES, carry=["_sex", "measurements"])
+        return self._grid()
 
     @cached_property
     def series_with_sex(self) -> DataFrame:
@@ -141,6 +144,10 @@ class Pipeline:
     def banded(self) -> DataFrame:
         return annotate.banded_series(self.series_with_sex, self.catalogue)
 
+    def banded_week(self, week: int) -> DataFrame:
+        """The rows of ``banded`` for one week, without the cost of filling and banding the others."""
+        return annotate.banded_series(annotate.series_from_grid(self._grid(week), "_sex"), self.catalogue)
+
     @cached_property
     def weekly_bands(self) -> DataFrame:
         return annotate.attach_bands(self.banded)

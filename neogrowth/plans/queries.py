@@ -376,7 +376,7 @@ def patient_growth_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bands_at_term_week(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bands_at_term_week(_p(spark, folder).bands_long)
+    return reports.bands_at_term_week(annotate.annotate_bands_long(_p(spark, folder).banded_week(reports.TERM_WEEK)))
 
 
 def feeding_by_restriction(spark: SparkSession, folder: str) -> DataFrame:

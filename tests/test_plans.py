@@ -116,3 +116,11 @@ def test_visits_are_shuffled_once_for_the_weekly_series(pipeline):
 
 def test_weekly_series_reads_no_sheet_variables(pipeline):
     assert "edaddestete" not in _plan(pipeline.weekly_grid)
+
+
+def test_one_banded_week_is_built_without_the_others(pipeline):
+    week = pipeline.banded_week(40)
+    assert "explode(sequence(_s0" not in _plan(week)
+    columns = ["Paciente_ID", "AC_Num", "AC_Peso", "AC_PC", "AC_Talla", "standard", "sex"]
+    rows = [sorted(map(str, df.select(columns).collect())) for df in (week, pipeline.banded.filter("Semana = 40"))]
+    assert rows[0] == rows[1] != []
